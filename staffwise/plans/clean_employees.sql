@@ -1,0 +1,112 @@
+-- Clean employee table, written row by row in plain SQL (DuckDB dialect) as an
+-- independent statement of the cleaning rules: copies are ranked with
+-- ROW_NUMBER and medians are read off ranked rows. {as_of} is the run's clock.
+WITH stripped AS (
+  SELECT *,
+    regexp_replace(eta, '^[{blank}]+|[{blank}]+$', '', 'g') AS eta_s,
+    regexp_replace(data_assunzione, '^[{blank}]+|[{blank}]+$', '', 'g') AS d_s
+  FROM dipendenti_grezzi
+),
+parsed AS (
+  SELECT riga, id, nome, cognome, reparto,
+    CASE WHEN NOT isnan(stipendio) AND stipendio >= 0 THEN stipendio END AS sal,
+    CASE WHEN regexp_full_match(eta_s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(TRY_CAST(eta_s AS DOUBLE)) THEN TRY_CAST(eta_s AS DOUBLE) END AS age,
+    CASE WHEN regexp_full_match(d_s, '{ts_pattern}')
+          AND TRY_CAST(nullif(regexp_extract(d_s, '{ts_pattern}', 4), '') AS INTEGER) IS DISTINCT FROM 24
+      THEN try_strptime(
+        regexp_extract(d_s, '{ts_pattern}', 1) || '-' ||
+        lpad(regexp_extract(d_s, '{ts_pattern}', 2), 2, '0') || '-' ||
+        lpad(regexp_extract(d_s, '{ts_pattern}', 3), 2, '0') || ' ' ||
+        lpad(coalesce(nullif(regexp_extract(d_s, '{ts_pattern}', 4), ''), '0'), 2, '0') || ':' ||
+        lpad(coalesce(nullif(regexp_extract(d_s, '{ts_pattern}', 5), ''), '0'), 2, '0') || ':' ||
+        lpad(coalesce(nullif(regexp_extract(d_s, '{ts_pattern}', 6), ''), '0'), 2, '0') || '.' ||
+        rpad(coalesce(nullif(substr(regexp_extract(d_s, '{ts_pattern}', 7), 2), ''), '0'), 6, '0'),
+        '%Y-%m-%d %H:%M:%S.%f')
+    END AS parsed_date
+  FROM stripped
+),
+checked AS (
+  SELECT *,
+    CASE WHEN parsed_date <= TIMESTAMP '{as_of}' THEN parsed_date END AS dt,
+    CASE
+      WHEN NOT coalesce(age BETWEEN 16 AND 70, false) THEN 'eta'
+      WHEN NOT coalesce(regexp_matches(nome, '[^{blank}]'), false) THEN 'nome'
+      WHEN NOT coalesce(regexp_matches(cognome, '[^{blank}]'), false) THEN 'cognome'
+      WHEN NOT coalesce(regexp_matches(reparto, '[^{blank}]'), false) THEN 'reparto'
+    END AS motivo
+  FROM parsed
+),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY nome, cognome, reparto, age, sal, dt ORDER BY riga) AS copy_rank
+  FROM checked WHERE motivo IS NULL
+),
+survivors AS (SELECT * FROM ranked WHERE copy_rank = 1),
+dept_mean AS (SELECT reparto, avg(sal) AS m FROM survivors GROUP BY reparto),
+all_mean AS (SELECT avg(sal) AS m FROM survivors),
+dated AS (
+  SELECT reparto, epoch_us(dt) AS us,
+    row_number() OVER (PARTITION BY reparto ORDER BY dt) - 1 AS k_dept,
+    count(*) OVER (PARTITION BY reparto) AS n_dept,
+    row_number() OVER (ORDER BY dt) - 1 AS k_all,
+    count(*) OVER () AS n_all
+  FROM survivors WHERE dt IS NOT NULL
+),
+dept_median AS (
+  SELECT reparto,
+    min(us) FILTER (WHERE k_dept = floor((n_dept - 1) / 2)) AS lo,
+    max(us) FILTER (WHERE k_dept = ceil((n_dept - 1) / 2)) AS hi
+  FROM dated GROUP BY reparto
+),
+all_median AS (
+  SELECT min(us) FILTER (WHERE k_all = floor((n_all - 1) / 2)) AS lo,
+         max(us) FILTER (WHERE k_all = ceil((n_all - 1) / 2)) AS hi
+  FROM dated
+),
+imputed AS (
+  SELECT s.riga, s.id, s.nome, s.cognome, s.reparto, s.age,
+    coalesce(s.sal, dm.m, am.m) AS stipendio,
+    coalesce(s.dt,
+      make_timestamp(CAST(dmed.lo + floor((dmed.hi - dmed.lo) / 2) AS BIGINT)),
+      make_timestamp(CAST(amed.lo + floor((amed.hi - amed.lo) / 2) AS BIGINT))) AS data_assunzione
+  FROM survivors s
+  LEFT JOIN dept_mean dm ON s.reparto = dm.reparto
+  LEFT JOIN dept_median dmed ON s.reparto = dmed.reparto
+  CROSS JOIN all_mean am CROSS JOIN all_median amed
+),
+years AS (
+  SELECT *,
+    CAST(trunc(age) AS BIGINT) AS eta,
+    round_even(CAST(floor((epoch_us(TIMESTAMP '{as_of}') - epoch_us(data_assunzione)) / 86400000000.0) AS DOUBLE)
+               / CAST(365.25 AS DOUBLE) * 10, 0) / 10 AS y
+  FROM imputed
+),
+derived AS (
+  SELECT riga, id, nome, cognome, eta, stipendio, data_assunzione, reparto,
+    CASE WHEN y <= 0 THEN 0.0 ELSE y END AS anni_di_servizio,
+    round_even(stipendio / 2080 * 100, 0) / 100 AS stipendio_orario,
+    CASE WHEN eta >= 0 AND eta < 30 THEN '20-30' WHEN eta >= 30 AND eta < 40 THEN '31-40'
+         WHEN eta >= 40 AND eta < 50 THEN '41-50' WHEN eta >= 50 THEN '50+' END AS fascia_eta,
+    CASE WHEN stipendio >= 0 AND stipendio < 40000 THEN 'Basso'
+         WHEN stipendio >= 40000 AND stipendio < 50000 THEN 'Medio'
+         WHEN stipendio >= 50000 AND stipendio < 'inf'::DOUBLE THEN 'Alto' END AS fascia_stipendio
+  FROM years
+),
+tiered AS (
+  SELECT *,
+    CAST(CASE WHEN anni_di_servizio < 2 THEN 500 WHEN anni_di_servizio < 5 THEN 1000 ELSE 2000 END AS BIGINT) AS bonus,
+    CASE WHEN anni_di_servizio >= -1 AND anni_di_servizio < 2 THEN 'Junior'
+         WHEN anni_di_servizio >= 2 AND anni_di_servizio < 5 THEN 'Mid'
+         WHEN anni_di_servizio >= 5 AND anni_di_servizio < 8 THEN 'Senior'
+         WHEN anni_di_servizio >= 8 THEN 'Expert' END AS anzianita,
+    avg(stipendio) OVER (PARTITION BY reparto) AS dept_after
+  FROM derived
+)
+SELECT id, nome, cognome, eta, stipendio, data_assunzione, reparto, anni_di_servizio, stipendio_orario,
+  fascia_eta, fascia_stipendio, bonus, anzianita,
+  CASE WHEN stipendio > dept_after * 1.1 THEN 'Sopra Media'
+       WHEN stipendio < dept_after * 0.9 THEN 'Sotto Media'
+       ELSE 'Nella Media' END AS valutazione_stipendio,
+  riga
+FROM tiered

@@ -1,0 +1,33 @@
+"""Plain-SQL statements of what the jobs compute, for checking them with another engine.
+
+Each statement is DuckDB SQL over the raw tables registered as views under
+their own names. They restate the rules row by row (window ranking, no
+partial aggregates), so agreement with the Spark jobs is a real check.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import os
+
+from staffwise.functions.dates import TIMESTAMP_PATTERN
+from staffwise.rules import BLANK_CLASS, DEFAULT_AS_OF
+
+_HERE = os.path.dirname(__file__)
+
+
+def _fill(text: str, as_of: _dt.datetime) -> str:
+    return (text.replace("{as_of}", as_of.isoformat(sep=" "))
+                .replace("{blank}", BLANK_CLASS)
+                .replace("{ts_pattern}", TIMESTAMP_PATTERN.strip("^$")))
+
+
+def statement(name: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> str:
+    """The SQL file ``name``.sql of this folder, with the clock filled in."""
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
+        return _fill(f.read(), as_of)
+
+
+def over_clean(select: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> str:
+    """``select`` run over the clean table, which it names ``clean``."""
+    return f"WITH clean AS ({statement('clean_employees', as_of)})\n{select}"

@@ -41,6 +41,20 @@ AUDIT_COLUMNS = (
 REQUIRED_COLUMNS = ("eta", "stipendio", "data_assunzione", "reparto")
 
 
+def count_checks(checked: DataFrame) -> DataFrame:
+    """The audit counters taken over raw rows, from rows tagged by ``check_rows``."""
+    reason = F.col("motivo")
+    return checked.agg(
+        F.count(F.lit(1)).alias("initial_rows"),
+        F.count_if(F.col("negativo")).alias("negative_salaries_handled"),
+        F.count_if(F.col("futura")).alias("future_hire_dates_handled"),
+        F.count_if(reason == REASON_AGE).alias("invalid_ages_removed"),
+        F.count_if(reason == REASON_NAME).alias("invalid_names_removed"),
+        F.count_if(reason == REASON_SURNAME).alias("invalid_surnames_removed"),
+        F.count_if(reason == REASON_DEPARTMENT).alias("invalid_departments_removed"),
+    )
+
+
 class Cleaning:
     """One cleaning run over a raw table; every stage is built once, lazily.
 
@@ -70,6 +84,31 @@ class Cleaning:
         keep = [*RAW_COLUMNS, *self.order_cols]
         self.raw = raw.select(*keep, *[c for c in raw.columns if c.startswith("_has_")])
 
+    @classmethod
+    def from_survivors(
+        cls, survivors: DataFrame, rules: Rules | None = None, order_cols: tuple[str, ...] = ("riga",)
+    ) -> "Cleaning":
+        """Continue a run from already de-duplicated rows (as a stream keeps them)."""
+        run = cls.__new__(cls)
+        run.rules = rules or Rules()
+        run.order_cols = list(order_cols)
+        run.skip_text_checks = None
+        run.__dict__["survivors"] = survivors
+        return run
+
+    def raw_counts(self) -> DataFrame:
+        """The counters taken over raw rows (additive across parts of the input)."""
+        return count_checks(self.checked)
+
+    def survivor_counts(self) -> DataFrame:
+        """The counters taken over de-duplicated rows."""
+        return self.survivors.agg(
+            F.count(F.lit(1)).alias("rows_after_validation_and_cleaning"),
+            F.coalesce(F.sum(F.col("copie") - 1), F.lit(0)).cast("bigint").alias("duplicati_rimossi"),
+            F.count_if(F.col("stipendio").isNull()).alias("missing_stipendio_imputed_total"),
+            F.count_if(F.col("data_assunzione").isNull()).alias("missing_data_assunzione_imputed_total"),
+        )
+
     @cached_property
     def checked(self) -> DataFrame:
         """Every raw row with nulled salary/date, coerced age and its first failed check."""
@@ -106,24 +145,11 @@ class Cleaning:
         derived = add_derived(self.normalized, self.rules)
         return pay_position(derived, self.rules).select(*CLEAN_COLUMNS, *self.order_cols)
 
-    def audit(self) -> DataFrame:
-        """One row of the eleven cleaning counters."""
-        reason = F.col("motivo")
-        raw_counts = self.checked.agg(
-            F.count(F.lit(1)).alias("initial_rows"),
-            F.count_if(F.col("negativo")).alias("negative_salaries_handled"),
-            F.count_if(F.col("futura")).alias("future_hire_dates_handled"),
-            F.count_if(reason == REASON_AGE).alias("invalid_ages_removed"),
-            F.count_if(reason == REASON_NAME).alias("invalid_names_removed"),
-            F.count_if(reason == REASON_SURNAME).alias("invalid_surnames_removed"),
-            F.count_if(reason == REASON_DEPARTMENT).alias("invalid_departments_removed"),
-        ).withColumn("_one", F.lit(1))
-        kept = self.survivors.agg(
-            F.count(F.lit(1)).alias("rows_after_validation_and_cleaning"),
-            F.coalesce(F.sum(F.col("copie") - 1), F.lit(0)).cast("bigint").alias("duplicati_rimossi"),
-            F.count_if(F.col("stipendio").isNull()).alias("missing_stipendio_imputed_total"),
-            F.count_if(F.col("data_assunzione").isNull()).alias("missing_data_assunzione_imputed_total"),
-        ).withColumn("_one", F.lit(1))
+    def audit(self, raw_counts: DataFrame | None = None) -> DataFrame:
+        """One row of the eleven cleaning counters (``raw_counts`` may be given
+        when the raw rows are no longer at hand)."""
+        raw_counts = (raw_counts if raw_counts is not None else self.raw_counts()).withColumn("_one", F.lit(1))
+        kept = self.survivor_counts().withColumn("_one", F.lit(1))
         both = raw_counts.join(F.broadcast(kept), "_one")
         return both.select(*[F.col(c).cast("bigint").alias(c) for c in AUDIT_COLUMNS])
 

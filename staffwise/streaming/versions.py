@@ -1,0 +1,64 @@
+"""Versioned tables kept by streaming jobs, one version per micro-batch.
+
+A stream that maintains a table which depends on *all* rows seen so far
+(a clean table, a current-state table) writes the new contents of the table
+for batch ``N`` from the contents at batch ``N - 1`` and the batch's rows,
+into ``<root>/version=N``. A batch that runs again after a failure reads the
+same previous version and overwrites its own folder, so the result is
+exactly-once whatever stops the job. Only versions whose write finished
+(Spark's ``_SUCCESS`` marker) are ever read.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def version_path(root: str, version: int) -> str:
+    return os.path.join(root, f"version={version}")
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose write completed, ascending."""
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
+    """The newest complete version older than ``version``, or None."""
+    older = [v for v in complete_versions(spark, root) if v < version]
+    return older[-1] if older else None
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, version))
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(root, version))
+
+
+def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The newest complete version (an empty table of ``schema`` if there is none)."""
+    versions = complete_versions(spark, root)
+    if not versions:
+        if schema is None:
+            raise FileNotFoundError(f"no complete version under {root}")
+        return spark.createDataFrame([], schema)
+    return read_version(spark, root, versions[-1])

@@ -48,3 +48,26 @@ def round_half_even(c: Column, decimals: int) -> Column:
 def nan_to_null(c: Column) -> Column:
     """NaN becomes null; other values pass."""
     return F.when(~F.isnan(c), c)
+
+
+def rounded_exact_mean(c: Column, value_decimals: int, decimals: int = 2) -> Column:
+    """Mean of values that are exact decimals, rounded half to even with no float error.
+
+    Tenure is rounded to one decimal and ages are whole, so their means often
+    fall exactly on a two-decimal tie (four values averaging 2.325). In
+    DOUBLE, which side of the tie a mean lands on depends on the order rows
+    are added in, i.e. on partitioning. Here the values are summed as
+    integers (``value_decimals`` places) and the quotient is rounded in
+    integer arithmetic, so a tie is exact and always goes to the even digit.
+    Null values are left out; no values give null.
+    """
+    if decimals < value_decimals:
+        raise ValueError("decimals must be at least value_decimals")
+    scaled = F.rint(c * F.lit(float(10 ** value_decimals))).cast("bigint")
+    num = F.sum(scaled) * F.lit(10 ** (decimals - value_decimals))
+    den = F.count(scaled)
+    rem = F.pmod(num, den)
+    q = (num - rem).cast("bigint") / den
+    q = q.cast("bigint")
+    up = F.when(rem * 2 > den, 1).when((rem * 2 == den) & (F.pmod(q, F.lit(2)) == 1), 1).otherwise(0)
+    return F.when(den > 0, (q + up) / F.lit(float(10 ** decimals)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.bands import band_domain
-from staffwise.functions.numbers import round_half_even
+from staffwise.functions.numbers import round_half_even, rounded_exact_mean
 from staffwise.rules import PAY_ABOVE, PAY_BELOW, PAY_WITHIN, Bands, Rules
 
 
@@ -57,8 +57,8 @@ def report_by_department(clean: DataFrame) -> DataFrame:
     """Per department, in name order: non-null ids counted, rounded salary, age and tenure statistics."""
     agg = clean.groupBy("reparto").agg(
         *_salary_stats(F.count("id")),
-        F.avg("eta").alias("eta_media"),
-        F.avg("anni_di_servizio").alias("media_anni_servizio"),
+        rounded_exact_mean(F.col("eta"), 0).alias("eta_media"),
+        rounded_exact_mean(F.col("anni_di_servizio"), 1).alias("media_anni_servizio"),
         F.sum("bonus").cast("bigint").alias("totale_bonus"),
     )
     agg = _rounded(agg, ["stipendio_medio", "stipendio_min", "stipendio_max", "eta_media", "media_anni_servizio"])
@@ -81,7 +81,7 @@ def report_by_age_band(clean: DataFrame, rules: Rules | None = None) -> DataFram
     """All four age bands in band order, empty ones included; ids counted; rounded."""
     rules = rules or Rules()
     agg = clean.where(F.col("fascia_eta").isNotNull()).groupBy("fascia_eta").agg(
-        *_salary_stats(F.count("id")), F.avg("anni_di_servizio").alias("media_anni_servizio")
+        *_salary_stats(F.count("id")), rounded_exact_mean(F.col("anni_di_servizio"), 1).alias("media_anni_servizio")
     )
     agg = _rounded(agg, ["stipendio_medio", "stipendio_min", "stipendio_max", "media_anni_servizio"])
     return _over_domain(agg, "fascia_eta", rules.age_bands, "numero_dipendenti")

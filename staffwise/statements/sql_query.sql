@@ -1,0 +1 @@
+SELECT * FROM ({view_by_department})

@@ -11,6 +11,7 @@ tables write them in the session's table folder (see
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -424,15 +425,26 @@ def dedup_personnel_events(spark: SparkSession, folder: str) -> DataFrame:
     return _firsts(spark, folder)
 
 
-def apply_personnel_events(spark: SparkSession, folder: str, al: _dt.datetime | None = None,
-                           table: str = "organico_corrente") -> DataFrame:
-    """Current state per employee, upserted into the keyed table ``organico_corrente``."""
-    updates = ev.current_state(_firsts(spark, folder), al)
+def upsert_employee_state(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
+    """Merge stamped employee states into the keyed table ``table`` (created if absent).
+
+    Each field keeps its latest-stamped value, so applying the same events
+    again leaves the table unchanged. Returns the stored stamped state.
+    """
     if spark.catalog.tableExists(table):
-        merged = materialize(ev.merge_states(spark.table(table), updates))
-    else:
-        merged = updates
-    stored = catalog.write_table(merged, table)
+        updates = materialize(ev.merge_states(spark.table(table), updates))
+    return catalog.write_table(updates, table)
+
+
+def apply_personnel_events(spark: SparkSession, folder: str, al: _dt.datetime | None = None,
+                           table: str | None = None) -> DataFrame:
+    """Current state per employee from the event feed, upserted into a table keyed by employee.
+
+    ``table`` names the target to upsert into; by default a new one is made
+    for the run, so the result reflects exactly the events of ``folder``.
+    """
+    table = table or f"organico_corrente_{uuid.uuid4().hex[:8]}"
+    stored = upsert_employee_state(spark, ev.current_state(_firsts(spark, folder), al), table)
     return ev.finish_state(stored)
 
 

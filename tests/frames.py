@@ -44,7 +44,8 @@ def same_value(a, b, rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
     return a == b
 
 
-def diff(got: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False, limit: int = 5) -> list[str]:
+def diff(got: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False, limit: int = 5,
+         abs_tol: float = 1e-9) -> list[str]:
     """Differences between two tables (empty when they agree)."""
     problems = []
     if list(got.columns) != list(expected.columns):
@@ -58,7 +59,7 @@ def diff(got: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False, limit
     else:
         g, e = rows_of(got), rows_of(expected)
     for i, (a, b) in enumerate(zip(g, e)):
-        if not all(same_value(x, y) for x, y in zip(a, b)):
+        if not all(same_value(x, y, abs_tol=abs_tol) for x, y in zip(a, b)):
             problems.append(f"row {i}: {a} != {b}")
             if len(problems) >= limit:
                 break

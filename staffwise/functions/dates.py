@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.text import strip_blanks
@@ -24,28 +24,49 @@ def ts_literal(value: _dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def timestamp_parts(text: Column) -> Column:
+    """The numeric parts of a well-formed date-time text as ARRAY<STRING>, null otherwise."""
+    t = strip_blanks(text)
+    return F.when(t.rlike(TIMESTAMP_PATTERN), F.split(t, "[-T :.]"))
+
+
+def timestamp_from_parts(parts: Column) -> Column:
+    """TIMESTAMP_NTZ from ``timestamp_parts``, null when it names no real date and time."""
+
+    def part(i: int, default: str | None = None) -> Column:
+        p = F.try_element_at(parts, F.lit(i))
+        return p if default is None else F.coalesce(p, F.lit(default))
+
+    hour = part(4, "0").try_cast("int")
+    minute = part(5, "0").try_cast("int")
+    second = F.concat(part(6, "0"), F.lit("."), part(7, "0")).try_cast("decimal(16,6)")
+    ts = F.try_make_timestamp_ntz(
+        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"), hour, minute, second
+    )
+    return F.when((hour < 24) & (minute < 60) & (second < 60), ts)
+
+
 def parse_timestamp(text: Column) -> Column:
     """Hire-date text to TIMESTAMP_NTZ, null when it is not a real date and time.
 
     Accepts ``2020-1-5``, ``2020-01-05 08:30`` and ``2020-01-05T08:30:15.25``;
-    rejects ``31/12/2019``, ``2021-02-30``, ``25:00`` and words.
+    rejects ``31/12/2019``, ``2021-02-30``, ``25:00`` and words. For whole
+    tables prefer ``with_parsed_timestamp``, which splits each text once.
     """
-    t = strip_blanks(text)
+    return timestamp_from_parts(timestamp_parts(text))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_PATTERN, i)
 
-    matched = t.rlike(TIMESTAMP_PATTERN)
-    hour = F.when(part(4) != "", part(4)).otherwise("0").cast("int")
-    minute = F.when(part(5) != "", part(5)).otherwise("0").cast("int")
-    second = F.concat(
-        F.when(part(6) != "", part(6)).otherwise("0"), part(7)
-    ).cast("decimal(16,6)")
-    valid_time = (hour < 24) & (minute < 60) & (second < 60)
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second
-    )
-    return F.when(matched & valid_time, ts)
+def with_parsed_timestamp(df: DataFrame, source: str, target: str) -> DataFrame:
+    """``df`` with ``target`` = ``source`` parsed as by ``parse_timestamp``.
+
+    The text is stripped and split in a projection of its own: the optimizer
+    keeps a projection whose result is used several times, so every row is
+    split once rather than once per date part.
+    """
+    parts = f"_{target}_parts"
+    return (df.withColumn(parts, timestamp_parts(F.col(source)))
+              .withColumn(target, timestamp_from_parts(F.col(parts)))
+              .drop(parts))
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

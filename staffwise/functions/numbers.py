@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.text import strip_blanks
@@ -23,13 +23,29 @@ def parse_decimal(text: Column, strip: bool = True) -> Column:
 
     ``' 35 '`` → 35, ``'3e1'`` → 30, ``'29.9'`` → 29.9; ``'35d'``, ``'NaN'``,
     ``'inf'``, words and empty text → null. Plain ``try_cast`` would accept
-    ``'35d'`` and ``'NaN'``, hence the pattern guard.
+    ``'35d'`` and ``'NaN'``, hence the pattern guard. For whole tables prefer
+    ``with_parsed_decimal``, which reads each text once.
     """
     t = strip_blanks(text) if strip else text
     v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return F.when(is_finite(v), v)
 
 
+def with_parsed_decimal(df: DataFrame, source: str, target: str, strip: bool = True) -> DataFrame:
+    """``df`` with ``target`` = ``source`` read as by ``parse_decimal``, in stages.
+
+    Each stage is its own projection (the optimizer keeps a projection whose
+    result is used several times), so a text is stripped and cast once per
+    row instead of once per place it is used.
+    """
+    text, value = f"_{target}_text", f"_{target}_value"
+    t = strip_blanks(F.col(source)) if strip else F.col(source)
+    return (df.withColumn(text, t)
+              .withColumn(value, F.when(F.col(text).rlike(DECIMAL_PATTERN), F.col(text).try_cast("double")))
+              .withColumn(target, F.when(is_finite(F.col(value)), F.col(value)))
+              .drop(text, value))
+
+
 def parse_long(text: Column) -> Column:
     """Text to BIGINT when it is an optional sign and digits fitting 64 bits, else null."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))

@@ -16,13 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.functions.dates import parse_timestamp
-from staffwise.functions.numbers import parse_decimal
+from staffwise.functions.dates import with_parsed_timestamp
+from staffwise.functions.numbers import with_parsed_decimal
 from staffwise.operators import distributions as dist
 from staffwise.operators import events as ev
 from staffwise.operators import profiling as prof
 from staffwise.operators import summaries as summ
-from staffwise.operators import validation
 from staffwise.operators.validation import (
     age_in_range, negative_salary, nullify_after, require_text, valid_salary,
 )
@@ -57,31 +56,33 @@ def nullify_negative_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_hire_date(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row with its hire date parsed to a timestamp (null when it does not parse)."""
-    return raw_employees(spark, folder).select("riga", parse_timestamp(F.col("data_assunzione")).alias("data_assunzione"))
+    raw = raw_employees(spark, folder).select("riga", "data_assunzione")
+    return with_parsed_timestamp(raw, "data_assunzione", "data_assunzione")
 
 
 def nullify_future_date(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every raw row with hire dates after the clock blanked and flagged."""
-    raw = raw_employees(spark, folder).select("riga", parse_timestamp(F.col("data_assunzione")).alias("data_assunzione"))
+    raw = with_parsed_timestamp(raw_employees(spark, folder).select("riga", "data_assunzione"),
+                                "data_assunzione", "data_assunzione")
     return nullify_after(raw, "data_assunzione", as_of).select("riga", "data_assunzione", "futura")
 
 
 def coerce_age(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row with its age text read as a finite number (null otherwise)."""
-    return validation.coerce_age(raw_employees(spark, folder)).select("riga", "eta")
+    return with_parsed_decimal(raw_employees(spark, folder).select("riga", "eta"), "eta", "eta")
 
 
 def filter_age_range(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Raw rows whose numeric age lies in the valid range, with that age."""
     rules = Rules(as_of=as_of)
-    age = parse_decimal(F.col("eta"))
-    return raw_employees(spark, folder).where(age_in_range(age, rules)).select("riga", age.alias("eta"))
+    raw = with_parsed_decimal(raw_employees(spark, folder).select("riga", "eta"), "eta", "eta")
+    return raw.where(age_in_range(F.col("eta"), rules))
 
 
 def filter_required_strings(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rows with a valid age whose name, surname and department all hold text (not trimmed)."""
     rules = Rules(as_of=as_of)
-    raw = raw_employees(spark, folder).where(age_in_range(parse_decimal(F.col("eta")), rules))
+    raw = with_parsed_decimal(raw_employees(spark, folder), "eta", "_age").where(age_in_range(F.col("_age"), rules))
     return require_text(raw, rules.required_text).select("riga", "nome", "cognome", "reparto")
 
 

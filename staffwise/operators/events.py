@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.dates import ts_literal
-from staffwise.functions.numbers import parse_decimal
+from staffwise.functions.numbers import with_parsed_decimal
 from staffwise.functions.text import has_text
 from staffwise.rules import Rules
 from staffwise.session import materialize
@@ -213,13 +213,14 @@ def delivery_report(events: DataFrame, firsts: DataFrame, late_hours: float = 48
 def check_hires(firsts: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Hire events checked with the employee-table rules; ``motivo`` is the first failure or null."""
     rules = rules or Rules()
-    age = parse_decimal(F.col("eta"))
+    hires = with_parsed_decimal(firsts.where(F.col("tipo") == HIRE), "eta", "_age")
+    age = F.col("_age")
     age_ok = F.coalesce(age.between(F.lit(float(rules.age_min)), F.lit(float(rules.age_max))), F.lit(False))
     reason = F.when(~age_ok, F.lit("eta"))
     for c in rules.required_text:
         reason = reason.when(~has_text(F.col(c)), F.lit(c))
     s = F.col("stipendio")
-    return firsts.where(F.col("tipo") == HIRE).select(
+    return hires.select(
         "evento_id", "dipendente_id", reason.alias("motivo"),
         F.coalesce(~F.isnan(s) & (s >= 0), F.lit(False)).alias("stipendio_valido"),
     )

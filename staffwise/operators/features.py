@@ -51,15 +51,17 @@ def add_derived(df: DataFrame, rules: Rules) -> DataFrame:
     })
 
 
-def pay_position(df: DataFrame, rules: Rules, by: str = "reparto", salary: str = "stipendio") -> DataFrame:
+def pay_position(df: DataFrame, rules: Rules, by: str = "reparto", salary: str = "stipendio",
+                 rows: int | None = None) -> DataFrame:
     """Label each row's salary against the mean of its group, taken over ``df`` itself.
 
     Above ``mean × pay_high``: 'Sopra Media'; below ``mean × pay_low``:
     'Sotto Media'; otherwise, unknown salary or mean included: 'Nella Media'.
-    The group means form a table of one row per group, broadcast back when small.
+    The group means form a table of one row per group, broadcast back when
+    small; ``rows`` is a known bound on the number of groups, if any.
     """
     means = df.groupBy(by).agg(F.avg(salary).alias("_group_mean"))
-    out = lookup_join(df, means, [by], how="left", null_safe=True)
+    out = lookup_join(df, means, [by], how="left", null_safe=True, rows=rows)
     s, m = F.col(salary), F.col("_group_mean")
     label = (F.when(s > m * F.lit(rules.pay_high), F.lit(PAY_ABOVE))
               .when(s < m * F.lit(rules.pay_low), F.lit(PAY_BELOW))

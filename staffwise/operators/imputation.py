@@ -52,11 +52,12 @@ def fill_values(
 
 
 def impute(
-    rows: DataFrame,
+    survivors: DataFrame,
     fills: DataFrame,
     by: str = "reparto",
     salary: str = "stipendio",
     date: str = "data_assunzione",
+    rows: int | None = None,
 ) -> DataFrame:
     """Fill missing salaries and dates: department value first, global fallback second.
 
@@ -71,7 +72,7 @@ def impute(
         F.col(by), F.col("stipendio_medio").alias("_d_sal"), F.col("data_mediana").alias("_d_date"),
         F.lit(1).alias("_one"),
     ).join(F.broadcast(glob), "_one").drop("_one")
-    out = lookup_join(rows, per_group, [by], how="left", null_safe=True)
+    out = lookup_join(survivors, per_group, [by], how="left", null_safe=True, rows=rows)
     s, d = F.col(salary), F.col(date)
     return out.withColumns({
         "stipendio_riempito": F.when(s.isNull() & F.col("_d_sal").isNotNull(), F.lit("reparto"))

@@ -14,8 +14,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.dates import parse_timestamp, ts_literal
-from staffwise.functions.numbers import parse_decimal
+from staffwise.functions.dates import parse_timestamp, ts_literal, with_parsed_timestamp
+from staffwise.functions.numbers import parse_decimal, with_parsed_decimal
 from staffwise.functions.text import has_text
 from staffwise.rules import Rules
 
@@ -81,24 +81,24 @@ def check_rows(raw: DataFrame, rules: Rules, skip_text_checks: dict[str, Column]
     to a number, plus ``negativo``, ``futura`` and ``motivo`` (null when the
     row passes every check). ``skip_text_checks`` maps a text column to a
     boolean column that, when true, skips that column's check for the row
-    (used when an export lacks the column).
+    (used when an export lacks the column). Parsing happens in projections of
+    its own, so each text is read once per row.
     """
     skip = skip_text_checks or {}
-    s = F.col("stipendio")
-    parsed = parse_timestamp(F.col("data_assunzione"))
+    staged = with_parsed_decimal(with_parsed_timestamp(raw, "data_assunzione", "_parsed"), "eta", "_age")
+    s, parsed, age = F.col("stipendio"), F.col("_parsed"), F.col("_age")
     limit = ts_literal(rules.as_of)
-    age = parse_decimal(F.col("eta"))
     reason = F.when(~age_in_range(age, rules), F.lit(REASON_AGE))
     for c in rules.required_text:
         ok = has_text(F.col(c))
         if c in skip:
             ok = ok | F.coalesce(skip[c], F.lit(False))
         reason = reason.when(~ok, F.lit(c))
-    return raw.withColumns({
+    return staged.withColumns({
         "negativo": negative_salary(s),
         "stipendio": valid_salary(s),
         "futura": F.coalesce(parsed > limit, F.lit(False)),
         "data_assunzione": F.when(parsed <= limit, parsed),
         "eta": age,
         "motivo": reason,
-    })
+    }).drop("_parsed", "_age")

@@ -131,9 +131,17 @@ class Cleaning:
         """Department and global fill values, taken before any filling."""
         return fill_values(self.survivors)
 
+    @cached_property
+    def group_rows(self) -> int:
+        """Rows of the fill-value table: one per department plus the global row.
+
+        Bounds every per-department table of the run, so later lookups need
+        no further counting to decide on a broadcast."""
+        return self.fills.count()
+
     @cached_property
     def imputed(self) -> DataFrame:
-        return impute(self.survivors, self.fills)
+        return impute(self.survivors, self.fills, rows=self.group_rows)
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -143,7 +151,7 @@ class Cleaning:
     def clean(self) -> DataFrame:
         """The clean table: the fourteen columns plus the load-order columns."""
         derived = add_derived(self.normalized, self.rules)
-        return pay_position(derived, self.rules).select(*CLEAN_COLUMNS, *self.order_cols)
+        return pay_position(derived, self.rules, rows=self.group_rows).select(*CLEAN_COLUMNS, *self.order_cols)
 
     def audit(self, raw_counts: DataFrame | None = None) -> DataFrame:
         """One row of the eleven cleaning counters (``raw_counts`` may be given

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +65,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
 
     Used where a result feeds several later steps, or where later steps
-    depend on how it was partitioned. Reliable: a lost executor does not
-    force the upstream shuffles to run again.
+    depend on how it was partitioned. The rows are written as Parquet
+    (columnar and compressed, unlike the row-by-row serialised RDD
+    checkpoint), which cuts the lineage: a lost executor never forces the
+    upstream shuffles to run again.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
@@ -78,17 +84,25 @@ def broadcast_max_rows(spark: SparkSession) -> int:
 
 
 def lookup_join(
-    big: DataFrame, small: DataFrame, on: list[str], how: str = "left", null_safe: bool = False
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "left",
+    null_safe: bool = False,
+    rows: int | None = None,
 ) -> DataFrame:
     """Join a per-group statistics table onto a large table.
 
-    The statistics table is materialised and counted first. Under the row
-    bound it is broadcast, so the large side is not shuffled at all; above it
-    the join falls back to a shuffle join, where adaptive execution splits
-    hot keys.
+    The statistics table's row count decides the plan: under the bound it is
+    broadcast, so the large side is not shuffled at all; above it the join
+    falls back to a shuffle join, where adaptive execution splits hot keys.
+    ``rows`` is an upper bound the caller has already established (say, the
+    number of departments); without it the table is materialised and counted.
     """
-    small = materialize(small)
-    side = F.broadcast(small) if small.count() <= broadcast_max_rows(big.sparkSession) else small
+    if rows is None:
+        small = materialize(small)
+        rows = small.count()
+    side = F.broadcast(small) if rows <= broadcast_max_rows(big.sparkSession) else small
     if not null_safe:
         return big.join(side, on=on, how=how)
     renamed = side.select(*[F.col(c).alias(f"_lk_{c}") for c in on],

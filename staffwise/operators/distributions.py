@@ -55,19 +55,20 @@ def box_stats(
     values = clean.where(F.col(value).isNotNull()).select(by, value)
     quart = _quartiles_exact(values, by, value) if exact else _quartiles_approx(values, by, value, accuracy)
     iqr = F.col("q3") - F.col("q1")
-    quart = quart.withColumns({
+    quart = materialize(quart.withColumns({
         "_lo_fence": F.col("q1") - F.lit(1.5) * iqr,
         "_hi_fence": F.col("q3") + F.lit(1.5) * iqr,
-    })
+    }))
+    groups = quart.count()
     counts = values.groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
     v = F.col(value)
-    fenced = lookup_join(counts, quart, [by], how="inner", null_safe=True).groupBy(by).agg(
+    fenced = lookup_join(counts, quart, [by], how="inner", null_safe=True, rows=groups).groupBy(by).agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_min_in"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_max_in"),
         F.sum(F.when((v < F.col("_lo_fence")) | (v > F.col("_hi_fence")), F.col("_c")).otherwise(0))
          .cast("bigint").alias("numero_outlier"),
     )
-    out = lookup_join(quart, fenced, [by], how="left", null_safe=True)
+    out = lookup_join(quart, fenced, [by], how="left", null_safe=True, rows=groups)
     return out.select(
         by, "numero", "q1", "mediana", "q3",
         F.least(F.col("q1"), F.col("_min_in")).alias("baffo_inferiore"),
@@ -91,7 +92,6 @@ def box_outliers(clean: DataFrame, stats: DataFrame, by: str = "reparto", value:
 def shares(clean: DataFrame, col: str = "fascia_stipendio") -> DataFrame:
     """Each present value's row count and percentage of the non-null rows, to one decimal."""
     counts = clean.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("numero_dipendenti"))
-    counts = materialize(counts)
     total = counts.agg(F.sum("numero_dipendenti").alias("_total")).withColumn("_one", F.lit(1))
     out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     pct = F.rint(F.lit(1000.0) * F.col("numero_dipendenti") / F.col("_total")) / F.lit(10.0)
@@ -137,7 +137,6 @@ def histogram(clean: DataFrame, value: str = "stipendio", bins: int = 20) -> Dat
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
         F.lit(1).alias("_one"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    rng = materialize(rng)
 
     def edge(i):
         return F.col("_lo") + i * F.col("_w")

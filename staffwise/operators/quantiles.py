@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwise.session import lookup_join, materialize
+from staffwise.session import materialize
 
 
 def order_statistics(
@@ -55,8 +55,16 @@ def order_statistics(
         F.coalesce(F.sum("_slice_n").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_slice_n").over(over_group).alias("n"),
     )
+    # The offsets join back on (slice, group) as a shuffle join; the running sum
+    # below is partitioned the same way, so the join's exchange serves it too.
     within = Window.partitionBy("_slice", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (lookup_join(sliced, offsets, ["_slice", *by], how="inner", null_safe=True)
+    keys = ["_slice", *by]
+    cond = None
+    for c in keys:
+        term = sliced[c].eqNullSafe(offsets[c])
+        cond = term if cond is None else cond & term
+    joined = sliced.join(offsets, cond, "inner").select(sliced["*"], "_before", "n")
+    ranked = (joined
               .withColumn("_end", F.col("_before") + F.sum("_c").over(within))
               .withColumn("_start", F.col("_end") - F.col("_c")))
     aggs = [F.max("n").alias("n")]

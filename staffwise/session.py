@@ -31,6 +31,9 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Generated methods larger than this are not JIT-compiled by HotSpot;
+        # keep whole-stage code under it so the row checks run compiled.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staffwise.session import materialize
 
 RAW_EMPLOYEES = "dipendenti_grezzi"
 CSV_LINES = "righe_csv"
@@ -15,10 +18,31 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table stored in a few large splits one split per core.
+
+    A table written as one big file is scanned by one task, which then also
+    runs every per-row check before the first shuffle. When the scan yields
+    fewer splits than the session's default parallelism (so the table is
+    small), its rows are hash-partitioned on their whole content over that
+    many parts and written once to the checkpoint folder; later scans then
+    have one split per core. Writing them (rather than only repartitioning)
+    keeps the optimizer from moving the per-row filters back below the
+    shuffle into the single scan task. Tables stored in many splits, as
+    large inputs are, are read as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return materialize(df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns])))
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder``; columns are pruned and filters
-    pushed into the scan by the optimizer as later steps need."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table ``name`` of ``folder``, spread over the cores if stored in few splits.
+
+    Columns are pruned and filters pushed into the scan by the optimizer as
+    later steps need."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def raw_employees(spark: SparkSession, folder: str) -> DataFrame:

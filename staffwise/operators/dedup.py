@@ -29,14 +29,26 @@ def keep_first(
     key: tuple[str, ...] = COPY_KEY,
     order_cols: list[str] = ("riga",),
     carry: tuple[str, ...] = ("id",),
+    where: Column | None = None,
 ) -> DataFrame:
     """One row per group of copies: the key, the first row's order columns and
-    ``carry`` columns, and ``copie``, the size of the group."""
+    ``carry`` columns, and ``copie``, the size of the group.
+
+    With ``where``, only rows where it holds take part. They are selected
+    inside the aggregate rather than by a filter in front of it, so the
+    optimizer cannot move the (possibly costly) condition to an earlier,
+    less parallel stage; groups with no such row are dropped afterwards.
+    """
     order_cols = list(order_cols)
     first = order_value(order_cols)
-    aggs = [F.min(first).alias("_first"), F.count(F.lit(1)).alias("copie")]
+    if where is not None:
+        first = F.when(where, first)
+    aggs = [F.min(first).alias("_first"),
+            (F.count(F.lit(1)) if where is None else F.count_if(where)).alias("copie")]
     aggs += [F.min_by(F.col(c), first).alias(c) for c in carry]
     out = df.groupBy(*key).agg(*aggs)
+    if where is not None:
+        out = out.where(F.col("copie") > 0)
     if len(order_cols) == 1:
         out = out.withColumnRenamed("_first", order_cols[0])
     else:

@@ -124,7 +124,8 @@ class Cleaning:
     @cached_property
     def survivors(self) -> DataFrame:
         """One row per group of copies: the first in load order, with ``copie``."""
-        return materialize(keep_first(self.validated, COPY_KEY, self.order_cols, ("id",)))
+        rows = self.checked.select("id", *COPY_KEY, *self.order_cols, "motivo")
+        return materialize(keep_first(rows, COPY_KEY, self.order_cols, ("id",), where=F.col("motivo").isNull()))
 
     @cached_property
     def fills(self) -> DataFrame:

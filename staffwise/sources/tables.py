@@ -7,8 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.session import materialize
-
 RAW_EMPLOYEES = "dipendenti_grezzi"
 CSV_LINES = "righe_csv"
 PERSONNEL_EVENTS = "movimenti_personale"
@@ -25,15 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     runs every per-row check before the first shuffle. When the scan yields
     fewer splits than the session's default parallelism (so the table is
     small), its rows are hash-partitioned on their whole content over that
-    many parts and written once to the checkpoint folder; later scans then
-    have one split per core. Writing them (rather than only repartitioning)
-    keeps the optimizer from moving the per-row filters back below the
-    shuffle into the single scan task. Tables stored in many splits, as
-    large inputs are, are read as they are.
+    many parts (deterministic, and unlike a round-robin deal it needs no
+    sort). Tables stored in many splits, as large inputs are, are read as
+    they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return materialize(df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns])))
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
 

@@ -445,7 +445,7 @@ def apply_personnel_events(spark: SparkSession, folder: str, al: _dt.datetime |
     for the run, so the result reflects exactly the events of ``folder``.
     """
     table = table or f"organico_corrente_{uuid.uuid4().hex[:8]}"
-    stored = upsert_employee_state(spark, ev.current_state(_firsts(spark, folder), al), table)
+    stored = upsert_employee_state(spark, ev.current_state(_firsts_until(spark, folder, al), al), table)
     return ev.finish_state(stored)
 
 
@@ -454,9 +454,21 @@ def employee_history_intervals(spark: SparkSession, folder: str, table: str = "s
     return catalog.write_table(ev.history_intervals(_firsts(spark, folder)), table)
 
 
+def _firsts_until(spark: SparkSession, folder: str, al: _dt.datetime | None) -> DataFrame:
+    """First deliveries of the events effective up to ``al``.
+
+    Deliveries of one event carry the same content, so the cut on effective
+    time runs before de-duplication, right in the scan.
+    """
+    events = personnel_events(spark, folder)
+    if al is not None:
+        events = events.where(F.col("valido_dal") <= F.lit(al).cast("timestamp_ntz"))
+    return ev.first_deliveries(events)
+
+
 def headcount_as_of(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Employed people per department at instant ``al``."""
-    return ev.headcount_at(_firsts(spark, folder), al)
+    return ev.headcount_at(_firsts_until(spark, folder, al), al)
 
 
 def monthly_movements_by_department(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RAW_EMPLOYEES = "dipendenti_grezzi"
 CSV_LINES = "righe_csv"
@@ -22,14 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
     A table written as one big file is scanned by one task, which then also
     runs every per-row check before the first shuffle. When the scan yields
     fewer splits than the session's default parallelism (so the table is
-    small), its rows are hash-partitioned on their whole content over that
-    many parts (deterministic, and unlike a round-robin deal it needs no
-    sort). Tables stored in many splits, as large inputs are, are read as
-    they are.
+    small), its rows are dealt round-robin over that many parts. The deal
+    names no column, so later steps still read only the columns they use.
+    Tables stored in many splits, as large inputs are, are read as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.repartition(cores)
     return df
 
 

@@ -186,10 +186,10 @@ def test_date_forms(spark):
                    None, None, None, None, None, None, dt.datetime(2024, 2, 29)]
 
 
-@pytest.mark.parametrize("blank", ["\t", " ", "　", "   ", ""])
+@pytest.mark.parametrize("blank", ["\t", "\u00a0", "\u3000", "   ", ""])
 def test_blank_names_are_dropped(spark, blank):
     rows = [(1, blank, "B", "30", 1000.0, "2020-01-01", "X"), (2, "NA", "null", "30", 1000.0, "2020-01-01", "X"),
-            (3, "​", "B", "30", 1000.0, "2020-01-01", "X")]
+            (3, "\u200b", "B", "30", 1000.0, "2020-01-01", "X")]
     c = Cleaning(raw_frame(spark, rows), RULES)
     assert sorted(r.id for r in c.clean.collect()) == [2, 3]
     assert c.audit().first().invalid_names_removed == 1

@@ -143,7 +143,7 @@ def export(name: str, body: list[str], header: str = HEADER):
 def test_csv_ingest_stream_processes_each_file_once(spark, tmp_path):
     files = [
         export("a.csv", ["1,Ada,Neri,30,100,2020-01-01,IT", "", '2,"B, b",NA,31,x,2020-01-02,HR']),
-        export("b.csv", ["3,Cia,Bo,40,200,2020-01-03,IT\r"], header="﻿reparto,id,eta,stipendio,data_assunzione,cognome"),
+        export("b.csv", ["3,Cia,Bo,40,200,2020-01-03,IT\r"], header="\ufeffreparto,id,eta,stipendio,data_assunzione,cognome"),
         export("c.csv", ["4,Dan,Sio,50", "5,Eli,Tau,22,300,2020-01-05,HR,extra"]),
     ]
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")

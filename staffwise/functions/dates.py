@@ -19,9 +19,14 @@ TIMESTAMP_PATTERN = (
 MICROS_PER_DAY = 86_400_000_000
 
 
-def ts_literal(value: _dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal (no time zone)."""
-    return F.lit(value).cast("timestamp_ntz")
+def ts_literal(value: _dt.datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal (no time zone), null for None.
+
+    Built from the ISO text, so the value does not depend on the time zone of
+    the Python process or the session."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def timestamp_parts(text: Column) -> Column:

@@ -8,7 +8,7 @@ tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.bands import band_domain
@@ -91,11 +91,12 @@ def box_outliers(clean: DataFrame, stats: DataFrame, by: str = "reparto", value:
 
 def shares(clean: DataFrame, col: str = "fascia_stipendio") -> DataFrame:
     """Each present value's row count and percentage of the non-null rows, to one decimal."""
-    counts = clean.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("numero_dipendenti"))
-    total = counts.agg(F.sum("numero_dipendenti").alias("_total")).withColumn("_one", F.lit(1))
-    out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    pct = F.rint(F.lit(1000.0) * F.col("numero_dipendenti") / F.col("_total")) / F.lit(10.0)
-    return out.select(col, "numero_dipendenti", pct.alias("percentuale"))
+    counts = materialize(
+        clean.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("numero_dipendenti"))
+    )
+    total = counts.agg(F.sum("numero_dipendenti")).first()[0] or 0
+    pct = F.rint(F.lit(1000.0) * F.col("numero_dipendenti") / F.lit(total)) / F.lit(10.0)
+    return counts.select(col, "numero_dipendenti", pct.alias("percentuale"))
 
 
 def group_mean_over_bands(clean: DataFrame, rules: Rules | None = None, key: str = "fascia_eta",
@@ -131,27 +132,26 @@ def histogram(clean: DataFrame, value: str = "stipendio", bins: int = 20) -> Dat
     column is widened by 0.5 on each side. Empty bins are listed with 0.
     """
     values = clean.where(F.col(value).isNotNull()).select(value)
-    rng = values.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    rng = rng.where(F.col("_lo").isNotNull()).select(
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
-        F.lit(1).alias("_one"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    lo, hi = values.agg(F.min(value), F.max(value)).first()
+    spark = clean.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "bin INT, inizio DOUBLE, fine DOUBLE, conteggio BIGINT")
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
 
-    def edge(i):
-        return F.col("_lo") + i * F.col("_w")
+    def edge(i: Column) -> Column:
+        return F.lit(lo) + i * F.lit(width)
 
     v = F.col(value)
     index = sum((F.when(edge(F.lit(float(i))) <= v, 1).otherwise(0) for i in range(1, bins)), F.lit(0))
-    counts = (values.withColumn("_one", F.lit(1)).join(F.broadcast(rng), "_one")
-              .groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("conteggio")))
-    slots = clean.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"), F.lit(1).alias("_one"))
-    frame = slots.join(F.broadcast(rng), "_one")
+    counts = values.groupBy(index.alias("bin")).agg(F.count(F.lit(1)).alias("conteggio"))
     b = F.col("bin").cast("double")
-    out = frame.join(counts, "bin", "left").select(
+    slots = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    out = slots.join(F.broadcast(counts), "bin", "left").select(
         "bin",
-        F.when(F.col("bin") == 0, F.col("_lo")).otherwise(edge(b)).alias("inizio"),
-        F.when(F.col("bin") == bins - 1, F.col("_hi")).otherwise(edge(b + 1)).alias("fine"),
+        F.when(F.col("bin") == 0, F.lit(lo)).otherwise(edge(b)).alias("inizio"),
+        F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise(edge(b + 1)).alias("fine"),
         F.coalesce(F.col("conteggio"), F.lit(0)).cast("bigint").alias("conteggio"),
     )
     return out.orderBy("bin")

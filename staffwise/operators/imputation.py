@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffwise.functions.dates import from_micros, to_micros
+from staffwise.functions.dates import from_micros, to_micros, ts_literal
 from staffwise.operators.quantiles import floor_lerp_long, order_statistics
 from staffwise.session import lookup_join, materialize
 
@@ -65,13 +65,13 @@ def impute(
     ``data_riempita`` with ``'reparto'``, ``'globale'`` or null, telling which
     step filled the value.
     """
-    glob = fills.where("globale").select(
-        F.col("stipendio_medio").alias("_g_sal"), F.col("data_mediana").alias("_g_date"), F.lit(1).alias("_one")
-    )
+    # The global fallbacks are one row: read them as two literal values.
+    glob = fills.where("globale").select("stipendio_medio", "data_mediana").first()
+    g_sal = F.lit(glob.stipendio_medio if glob else None).cast("double")
+    g_date = ts_literal(glob.data_mediana if glob else None)
     per_group = fills.where(~F.col("globale")).select(
         F.col(by), F.col("stipendio_medio").alias("_d_sal"), F.col("data_mediana").alias("_d_date"),
-        F.lit(1).alias("_one"),
-    ).join(F.broadcast(glob), "_one").drop("_one")
+    ).withColumns({"_g_sal": g_sal, "_g_date": g_date})
     out = lookup_join(survivors, per_group, [by], how="left", null_safe=True, rows=rows)
     s, d = F.col(salary), F.col(date)
     return out.withColumns({

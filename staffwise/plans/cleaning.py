@@ -157,10 +157,10 @@ class Cleaning:
     def audit(self, raw_counts: DataFrame | None = None) -> DataFrame:
         """One row of the eleven cleaning counters (``raw_counts`` may be given
         when the raw rows are no longer at hand)."""
-        raw_counts = (raw_counts if raw_counts is not None else self.raw_counts()).withColumn("_one", F.lit(1))
-        kept = self.survivor_counts().withColumn("_one", F.lit(1))
-        both = raw_counts.join(F.broadcast(kept), "_one")
-        return both.select(*[F.col(c).cast("bigint").alias(c) for c in AUDIT_COLUMNS])
+        raw_counts = raw_counts if raw_counts is not None else self.raw_counts()
+        # Two one-row tables with disjoint columns: stack them and keep each column's value.
+        both = raw_counts.unionByName(self.survivor_counts(), allowMissingColumns=True)
+        return both.agg(*[F.max(c).cast("bigint").alias(c) for c in AUDIT_COLUMNS])
 
     def duplicates(self) -> DataFrame:
         """Each validated row dropped as a copy, next to the row kept in its place."""

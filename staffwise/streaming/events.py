@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from staffwise.operators.events import (
     EVENT_COLUMNS, HIRE, current_state, finish_state, first_deliveries, merge_states,
 )
-from staffwise.streaming.versions import latest_before, read_latest, read_version, write_version
+from staffwise.streaming.versions import (
+    latest_before, read_latest, read_parts, read_version, write_part, write_version,
+)
 
 EVENT_SCHEMA = (
     "evento_id BIGINT, dipendente_id BIGINT, tipo STRING, valido_dal TIMESTAMP_NTZ, ricevuto_il TIMESTAMP_NTZ, "
@@ -83,13 +85,12 @@ def start_monthly_hires(
         firsts = first_deliveries(batch)
         prev = latest_before(s, counts_root, batch_id)
         if prev is not None:
-            seen = s.read.parquet(seen_root).where(F.col("batch") < batch_id).select("evento_id")
+            seen = read_parts(s, seen_root, "evento_id BIGINT", prefix="batch", below=batch_id)
             firsts = firsts.join(seen, "evento_id", "left_anti")
         delay = F.timestamp_diff("MICROSECOND", F.col("valido_dal"), F.col("ricevuto_il"))
         tagged = firsts.withColumn("_late", delay > F.lit(limit_us))
-        tagged.select("evento_id").write.mode("overwrite").parquet(os.path.join(seen_root, f"batch={batch_id}"))
-        (tagged.where("_late").drop("_late")
-               .write.mode("overwrite").parquet(os.path.join(late_root, f"batch={batch_id}")))
+        write_part(tagged.select("evento_id"), seen_root, batch_id, prefix="batch")
+        write_part(tagged.where("_late").drop("_late"), late_root, batch_id, prefix="batch")
         mese = F.trunc(F.col("valido_dal").cast("date"), "month").alias("mese")
         batch_counts = tagged.groupBy(mese, "reparto").agg(
             F.count_if(~F.col("_late")).alias("assunzioni"), F.count_if(F.col("_late")).alias("in_ritardo")
@@ -110,4 +111,5 @@ def monthly_hires(spark: SparkSession, output: str) -> DataFrame:
 
 
 def late_hires(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA + ", consegne BIGINT").parquet(os.path.join(output, "late"))
+    """Hire events that arrived later than the allowed delay (the side output)."""
+    return read_parts(spark, os.path.join(output, "late"), EVENT_SCHEMA + ", consegne BIGINT", prefix="batch")

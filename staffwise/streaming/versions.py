@@ -2,42 +2,51 @@
 
 A stream that maintains a table which depends on *all* rows seen so far
 (a clean table, a current-state table) writes the new contents of the table
-for batch ``N`` from the contents at batch ``N - 1`` and the batch's rows,
-into ``<root>/version=N``. A batch that runs again after a failure reads the
-same previous version and overwrites its own folder, so the result is
-exactly-once whatever stops the job. Only versions whose write finished
-(Spark's ``_SUCCESS`` marker) are ever read.
+for batch ``N`` from the contents at batch ``N - 1`` and the batch's rows.
+Every attempt at batch ``N`` writes a folder of its own,
+``<root>/version=N/<attempt>``; only attempts whose write finished (Spark's
+``_SUCCESS`` marker) are ever read, and any finished attempt of a version
+holds the same rows, since it was built from the same previous version and
+the same input files. So a batch that runs again after a failure changes
+nothing and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"version={version}")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def complete_parts(spark: SparkSession, root: str, prefix: str = "version") -> dict[int, str]:
+    """``{n: folder}`` with one finished attempt for each ``<prefix>=n`` under ``root``."""
+    jvm, path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return {}
+    found = {}
+    for part in fs.listStatus(path):
+        name = part.getPath().getName()
+        if not (part.isDirectory() and name.startswith(f"{prefix}=")):
+            continue
+        attempts = sorted(
+            a.getPath().toString() for a in fs.listStatus(part.getPath())
+            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            found[int(name.split("=", 1)[1])] = attempts[0]
+    return found
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write completed, ascending."""
-    path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    """Versions under ``root`` with a finished attempt, ascending."""
+    return sorted(complete_parts(spark, root))
 
 
 def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
@@ -46,19 +55,32 @@ def latest_before(spark: SparkSession, root: str, version: int) -> int | None:
     return older[-1] if older else None
 
 
+def write_part(df: DataFrame, root: str, n: int, prefix: str = "version") -> None:
+    """Write ``df`` as a new attempt at ``<prefix>=n``."""
+    df.write.parquet(os.path.join(root, f"{prefix}={n}", uuid.uuid4().hex))
+
+
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    write_part(df, root, version)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
+    return spark.read.parquet(complete_parts(spark, root)[version])
+
+
+def read_parts(spark: SparkSession, root: str, schema: str, prefix: str, below: int | None = None) -> DataFrame:
+    """All rows of one finished attempt per ``<prefix>=n`` (only ``n < below`` if given)."""
+    parts = [p for n, p in sorted(complete_parts(spark, root, prefix).items()) if below is None or n < below]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
 
 
 def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """The newest complete version (an empty table of ``schema`` if there is none)."""
-    versions = complete_versions(spark, root)
-    if not versions:
+    parts = complete_parts(spark, root)
+    if not parts:
         if schema is None:
             raise FileNotFoundError(f"no complete version under {root}")
         return spark.createDataFrame([], schema)
-    return read_version(spark, root, versions[-1])
+    return spark.read.parquet(parts[max(parts)])

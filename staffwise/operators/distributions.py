@@ -8,11 +8,12 @@ tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.bands import band_domain
 from staffwise.operators.quantiles import lerp, order_statistics
+from staffwise.operators.ranking import global_rank
 from staffwise.rules import Rules
 from staffwise.session import lookup_join, materialize
 
@@ -111,9 +112,8 @@ def group_mean_over_bands(clean: DataFrame, rules: Rules | None = None, key: str
 def category_codes(clean: DataFrame, col: str = "reparto") -> DataFrame:
     """Distinct non-null values of ``col`` with their 0-based rank in code-point order."""
     distinct = clean.where(F.col(col).isNotNull()).select(col).distinct()
-    return distinct.withColumn(
-        "codice_reparto", (F.row_number().over(Window.orderBy(col)) - 1).cast("int")
-    )
+    ranked = global_rank(distinct, [col], "codice_reparto")
+    return ranked.withColumn("codice_reparto", F.col("codice_reparto").cast("int"))
 
 
 def tenure_salary_points(clean: DataFrame, order_cols: list[str] = ("riga",)) -> DataFrame:

@@ -3,7 +3,7 @@
 Every threshold, edge and label the jobs use lives in the frozen ``Rules``
 dataclass, so one object describes a run and tests can pin the clock.
 Column names and labels are the workload's own (Italian) names: they are the
-data contract of the stored table and its views.
+interface of the stored table and its views.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-# Clock used by the registered jobs when the caller gives none: the first
+# Clock used by the jobs when the caller gives none: the first
 # instant after the last valid hire date of the staged exports.
 DEFAULT_AS_OF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 

@@ -1,0 +1 @@
+"""Column expressions: number and date parsing, blank-text tests, rounding, bands and tiers."""

@@ -32,3 +32,17 @@ def test_median_of_timestamps_rounds_down(spark):
     stats = order_statistics(df, ["g"], "us", {"m": 0.5}, slices=3)
     got = {r.g: r.m for r in stats.select("g", floor_lerp_long(F.col("m_lo"), F.col("m_hi"), F.col("m_t")).alias("m")).collect()}
     assert got == {"a": 2, "b": -2}
+
+
+@pytest.mark.parametrize("bound", ["100000", "10"])
+def test_global_rank_in_one_window_and_through_slices(spark, bound):
+    from staffwise.operators.ranking import global_rank
+
+    previous = spark.conf.get("staffwise.broadcast.maxRows", "100000")
+    spark.conf.set("staffwise.broadcast.maxRows", bound)
+    try:
+        df = spark.createDataFrame([(f"d{i:03d}", i % 7) for i in range(300)], "v STRING, w INT")
+        ranks = [r.r for r in global_rank(df, ["v"], "r", slices=5).orderBy("v").collect()]
+    finally:
+        spark.conf.set("staffwise.broadcast.maxRows", previous)
+    assert ranks == list(range(300))

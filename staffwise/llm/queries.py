@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.llm.columns import hex16
+from staffwise.llm.decontamination import find_contamination
 from staffwise.llm.licenses import find_licenses
 from staffwise.llm.packing import pack_documents
 from staffwise.llm.secrets import BASE_RULES, find_secrets
 from staffwise.llm.simhash import near_duplicates
+from staffwise.llm.topk import top_k
+from staffwise.llm.toxicity import ToxicityModel, fit_toxicity
+from staffwise.llm.url_filter import judge_urls
 from staffwise.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -67,3 +71,37 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the smallest document it is linked to."""
     found = near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", hex16(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def _held_out(key: Column) -> Column:
+    """A fifth of the documents, by the CRC-32 of their id's digits, from which nothing is learned."""
+    return F.crc32(key.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> ToxicityModel:
+    """A model of ``docs`` with the labels of the folder, without those held out."""
+    return fit_toxicity(docs, _table(spark, folder, "labels").where(~_held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that its text is toxic."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity_model(spark, folder, docs)
+    scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, with the question and how much of it they cover."""
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the largest inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, whether its URL is allowed or blocked, and by which rule."""
+    return judge_urls(_table(spark, folder, "pages"))

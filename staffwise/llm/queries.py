@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from staffwise.llm.columns import hex16
 from staffwise.llm.decontamination import find_contamination
+from staffwise.llm.html_text import extracted, fit_extractor
 from staffwise.llm.licenses import find_licenses
 from staffwise.llm.packing import pack_documents
+from staffwise.llm.repeats import repeated_passages
 from staffwise.llm.secrets import BASE_RULES, find_secrets
 from staffwise.llm.simhash import near_duplicates
 from staffwise.llm.topk import top_k
@@ -105,3 +107,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, whether its URL is allowed or blocked, and by which rule."""
     return judge_urls(_table(spark, folder, "pages"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that several documents share, with one place where each recurs."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the main text of its HTML."""
+    pages = _table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", extracted(F.col("html"), fit_extractor(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -40,35 +40,44 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     """(query id, id, score) of the ``k`` best vectors of a block for each query, itself excluded."""
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order], ids[order]
-    lists = np.argsort(vectors, axis=0, kind="stable").T
     sizes, dimensions = vectors.shape
+    # Products of floating-point numbers are exact while all sums stay below 2**53.
+    largest = int(np.abs(vectors).max(initial=0)) * int(np.abs(queries).max(initial=0)) * dimensions
+    vectors, queries = (m.astype(np.float64 if largest < 2**53 else np.int64) for m in (vectors, queries))
+    rising = np.argsort(vectors.T, axis=1, kind="stable").astype(np.int32)
+    falling = np.ascontiguousarray(rising[:, ::-1])
+    every = np.arange(dimensions)
     found: list[tuple[int, int, int]] = []
     for query, query_id in zip(queries, query_ids.tolist()):
-        used = np.flatnonzero(query)
-        best_first = np.where((query[used] > 0)[:, None], lists[used, ::-1], lists[used])
+        upwards = (query < 0)[:, None]
         met = np.zeros(sizes, bool)
-        rows, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        depth, done = 0, 0
-        while done < sizes:
-            depth = min(sizes, max(FIRST_DEPTH, depth * 4)) if len(used) else sizes
-            fresh = np.zeros(sizes, bool)
-            fresh[best_first[:, done:depth].ravel()] = True
-            if depth == sizes:
-                fresh[:] = True
-            fresh = np.flatnonzero(fresh & ~met)
-            met[fresh] = True
-            done = depth
+        rows, scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
+        depth = 0
+        while depth < sizes:
+            done, depth = depth, min(sizes, max(FIRST_DEPTH, depth * 8))
+            if depth < sizes:
+                reached = np.where(upwards, rising[:, done:depth], falling[:, done:depth])
+                fresh = np.zeros(sizes, bool)
+                fresh[reached.ravel()] = True
+                fresh = np.flatnonzero(fresh & ~met)
+                met[fresh] = True
+            else:
+                fresh = np.flatnonzero(~met)
             fresh = fresh[ids[fresh] != query_id]
-            rows = np.concatenate([rows, fresh])
-            scores = np.concatenate([scores, vectors[fresh] @ query])
-            # Rows are in id order, so equal scores keep the smaller id.
-            keep = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[keep], scores[keep]
+            # Scoring all rows is cheaper than picking out more than a few of them.
+            new = (vectors @ query)[fresh] if 4 * len(fresh) > sizes else vectors[fresh] @ query
+            rows, scores = np.concatenate([rows, fresh]), np.concatenate([scores, new])
+            if len(rows) > k:
+                kept = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+                # Rows are in id order, so among equal scores the smaller id comes first.
+                kept = kept[np.lexsort((rows[kept], -scores[kept]))[:k]]
+                rows, scores = rows[kept], scores[kept]
             if depth < sizes and len(rows) == k:
-                bound = int(vectors[best_first[:, depth - 1], used] @ query[used])
-                if scores[-1] > bound:
+                bound = vectors[reached[:, -1], every] @ query
+                if scores.min() > bound:
                     break
-        found.extend((query_id, int(ids[r]), int(s)) for r, s in zip(rows, scores))
+        best = np.lexsort((rows, -scores))
+        found.extend((query_id, i, s) for i, s in zip(ids[rows[best]].tolist(), scores[best].astype(np.int64).tolist()))
     return found
 
 

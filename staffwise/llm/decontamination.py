@@ -16,11 +16,11 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.llm.columns import utf8_texts
+from staffwise.llm.words import Words, grouped, read_words, run_hashes
 from staffwise.session import materialize
 
 WINDOW_WORDS = 8
@@ -36,63 +36,22 @@ second seconds minute minutes hour hours day days week weeks month months year y
 cent cents dollar dollars euro euros percent degrees mph kmh watt watts volt volts
 """.split())
 
-EDGES = ".,;:!?\"'()[]{}<>&%#*$|@=+-_~/\\"
-NUMBER, NAME, UNIT = 4, 8, 12
-_PLACEHOLDERS = (NUMBER, NAME, UNIT)
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
 
 WINDOWS = "key bigint, position int, length int, window bigint, slots array<string>"
+_UNIT_HASHES = np.sort(read_words([u.encode() for u in sorted(UNITS)]).hashes)
 
 
-class Templates:
-    """Turns texts into template words, as 64-bit codes, and the values behind the placeholders."""
-
-    CACHED_WORDS = 200_000
-
-    def __init__(self):
-        self.cache: dict[str, int] = {}
-
-    @staticmethod
-    def _read(word: str) -> int:
-        """Code of a word; the lowest two bits tell that it ends a sentence and that it is capitalised."""
-        plain = word.strip(EDGES)
-        ends = word.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
-        if not plain:
-            return int(ends)
-        low = plain.lower()
-        if any(c.isdigit() for c in plain):
-            return NUMBER | ends
-        if low in UNITS:
-            return UNIT | ends
-        capital = plain[0].isupper() and plain[1:].islower()
-        return (xxhash.xxh64_intdigest(low) >> 1 | 16) & ~3 | capital << 1 | ends
-
-    def __call__(self, data: bytes) -> tuple[np.ndarray, list[str], np.ndarray]:
-        """Template codes, the raw words, and for each code its place among them."""
-        words = data.decode("utf-8", "replace").replace("\n", " . ").split()
-        cache = self.cache
-        if len(cache) > self.CACHED_WORDS:
-            cache.clear()
-        for word in set(words).difference(cache):
-            cache[word] = self._read(word)
-        codes = np.fromiter(map(cache.__getitem__, words), np.int64, len(words))
-        inside = np.empty(len(codes), bool)
-        inside[:1] = False
-        inside[1:] = codes[:-1] & 1 == 0
-        codes = np.where((codes & 2 > 0) & inside, NAME, codes & ~3)
-        places = np.flatnonzero(codes)
-        return codes[places], words, places
-
-
-def window_hashes(codes: np.ndarray, words: int) -> np.ndarray:
-    """A hash of every run of ``words`` codes."""
-    count = max(0, len(codes) - words + 1)
-    mixed = codes.view(np.uint64) * _FACTOR
-    mixed ^= mixed >> np.uint64(29)
-    total = np.zeros(count, np.uint64)
-    for k in range(words):
-        total = total * _FACTOR + mixed[k:k + count]
-    return (total ^ total >> np.uint64(32)).view(np.int64)
+def template_codes(words: Words) -> np.ndarray:
+    """Word hashes with placeholders: for words with a digit, for units behind a number, and for
+    capitalised words inside a sentence."""
+    codes = words.hashes.copy()
+    codes[words.capitalised_inside()] = NAME
+    numbers = np.flatnonzero(words.with_digit())
+    behind = numbers[numbers + 1 < len(codes)] + 1
+    codes[behind[np.isin(words.hashes[behind], _UNIT_HASHES)]] = UNIT
+    codes[numbers] = NUMBER
+    return codes
 
 
 def template_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_WORDS, wanted: np.ndarray | None = None) -> DataFrame:
@@ -104,36 +63,32 @@ def template_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_
     wanted = None if wanted is None else np.sort(wanted)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        templates = Templates()
         if wanted is not None:
             # A bit table answers for most windows before the exact search.
-            likely = np.zeros(1 << 22, bool)
+            likely = np.zeros(1 << 20, bool)
             likely[wanted & (len(likely) - 1)] = True
         for batch in batches:
-            rows: list[tuple] = []
-            for key_value, data in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
-                codes, raw, places = templates(data)
-                hashes = window_hashes(codes, words)
-                at = np.arange(len(hashes))
+            for keys, group in grouped(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
+                read = read_words(group)
+                codes = template_codes(read)
+                hashes = run_hashes(codes, words).view(np.int64)
+                at = read.runs(words)
                 if wanted is not None:
-                    at = np.flatnonzero(likely[hashes & (len(likely) - 1)])
+                    at = at[likely[hashes[at] & (len(likely) - 1)]]
                     at = at[np.isin(hashes[at], wanted)]
-                slot = np.isin(codes, _PLACEHOLDERS)
-                for i in at.tolist():
-                    values = [raw[places[j]].strip(EDGES).lower() for j in range(i, i + words) if slot[j]]
-                    rows.append((key_value, i, len(codes), int(hashes[i]), values))
-                if len(rows) > 50_000:
+                rows = []
+                for i, t in zip(at.tolist(), read.text[at].tolist()):
+                    slots = [read.data[read.starts[j]:read.ends[j]].decode().lower() for j in range(i, i + words) if codes[j] <= UNIT]
+                    rows.append((keys[t], i - int(read.first[t]), int(read.first[t + 1] - read.first[t]), int(hashes[i]), slots))
+                if rows:
                     yield _batch(rows)
-                    rows = []
-            yield _batch(rows)
 
     return texts.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint"), F.col(text)).mapInArrow(run, WINDOWS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())]
-    columns = list(zip(*rows)) if rows else [[]] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "position", "length", "window", "slots"])
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["key", "position", "length", "window", "slots"])
 
 
 def _covered(positions: Column, words: int) -> Column:

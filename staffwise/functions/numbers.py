@@ -61,9 +61,17 @@ def round_half_even(c: Column, decimals: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def nan_to_null(c: Column) -> Column:
-    """NaN becomes null; other values pass."""
-    return F.when(~F.isnan(c), c)
+def exact_mean(c: Column) -> Column:
+    """Mean that does not depend on the order in which rows are added.
+
+    Values are summed as decimals with eight places and divided once. Those of
+    10**20 and more do not fit; they are added to the sum as DOUBLE, so only
+    with them can the last digits depend on the order. Nulls are left out.
+    """
+    exact = c.try_cast("decimal(28,8)")
+    rest = F.coalesce(F.sum(F.when(exact.isNull(), c)), F.lit(0.0))
+    total = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + rest
+    return F.when(F.count(c) > 0, total / F.count(c))
 
 
 def rounded_exact_mean(c: Column, value_decimals: int, decimals: int = 2) -> Column:

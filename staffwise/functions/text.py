@@ -21,8 +21,3 @@ def has_text(c: Column) -> Column:
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode White_Space and U+001C..U+001F)."""
     return F.regexp_replace(c, _EDGE_BLANKS, "")
-
-
-def squeeze_blanks(c: Column) -> Column:
-    """Strip the ends and replace every inner run of white space by one space."""
-    return F.regexp_replace(strip_blanks(c), rf"[{BLANK_CLASS}]+", " ")

@@ -11,7 +11,7 @@ tables write them in the session's table folder (see
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ from staffwise.functions.numbers import with_parsed_decimal
 from staffwise.operators import distributions as dist
 from staffwise.operators import events as ev
 from staffwise.operators import profiling as prof
+from staffwise.operators import reconciliation as rec
 from staffwise.operators import summaries as summ
+from staffwise.operators import trends
 from staffwise.operators.validation import (
     age_in_range, negative_salary, nullify_after, require_text, valid_salary,
 )
@@ -180,7 +182,7 @@ def hourly_pay(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_A
 
 def age_band(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Age band of each clean row."""
-    return _derived(spark, folder, as_of, "fascia_eta")
+    return _cleaning(spark, folder, as_of).staff.select("riga", "fascia_eta")
 
 
 def salary_band(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -247,17 +249,17 @@ def pay_position_distribution(spark: SparkSession, folder: str, as_of: _dt.datet
 
 def department_headcount(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rows per department, largest first."""
-    return summ.department_headcount(_clean(spark, folder, as_of))
+    return summ.department_headcount(_cleaning(spark, folder, as_of).staff)
 
 
 def age_band_headcount(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rows per age band present, by label."""
-    return summ.age_band_headcount(_clean(spark, folder, as_of))
+    return summ.age_band_headcount(_cleaning(spark, folder, as_of).staff)
 
 
 def total_headcount(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Number of clean rows."""
-    return summ.total_headcount(_clean(spark, folder, as_of))
+    return summ.total_headcount(_cleaning(spark, folder, as_of).staff)
 
 
 def pay_position_by_department(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -374,14 +376,6 @@ def load_row_count(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAU
     return materialize(catalog.row_count(spark, table))
 
 
-def sql_query(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF,
-              sql: str = "SELECT * FROM analisi_per_reparto", table: str = TABLE) -> DataFrame:
-    """Store the clean table with its views, then run ``sql`` against them."""
-    catalog.write_table(_clean(spark, folder, as_of), table)
-    catalog.register_views(spark, table)
-    return materialize(catalog.run_sql(spark, sql, table))
-
-
 def select_columns(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                    table: str = TABLE) -> DataFrame:
     """Tenure, salary and department of every stored clean row."""
@@ -441,10 +435,10 @@ def apply_personnel_events(spark: SparkSession, folder: str, al: _dt.datetime |
                            table: str | None = None) -> DataFrame:
     """Current state per employee from the event feed, upserted into a table keyed by employee.
 
-    ``table`` names the target to upsert into; by default a new one is made
-    for the run, so the result reflects exactly the events of ``folder``.
+    ``table`` names the target to upsert into. By default each folder and
+    ``al`` have a table of their own, which later runs over them keep current.
     """
-    table = table or f"organico_corrente_{uuid.uuid4().hex[:8]}"
+    table = table or f"organico_corrente_{hashlib.sha256(f'{folder}|{al}'.encode()).hexdigest()[:12]}"
     stored = upsert_employee_state(spark, ev.current_state(_firsts_until(spark, folder, al), al), table)
     return ev.finish_state(stored)
 
@@ -487,3 +481,28 @@ def validate_hire_events(spark: SparkSession, folder: str, as_of: _dt.datetime =
     checked = materialize(ev.check_hires(_firsts(spark, folder), Rules(as_of=as_of)))
     catalog.write_table(checked.where(F.col("motivo").isNotNull()), "assunzioni_scartate")
     return checked
+
+
+# ---------------------------------------------------------------- trends and reconciliation
+
+def duplicate_id_report(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """All raw rows of ids that were reused for a different record."""
+    return rec.reused_ids(raw_employees(spark, folder), Rules(as_of=as_of))
+
+
+def export_event_reconciliation(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Department and salary of each clean row beside the event feed's; mismatches go to table ``differenze_eventi``."""
+    state = ev.apply_events(_firsts(spark, folder))
+    compared = materialize(rec.reconcile(_cleaning(spark, folder, as_of).survivors, state))
+    catalog.write_table(rec.mismatches(compared), "differenze_eventi")
+    return compared
+
+
+def salary_trend_by_department(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly mean salary per department from the event feed, beside the exported mean."""
+    return trends.salary_trend(_firsts(spark, folder), view_by_department(spark, folder, as_of), as_of)
+
+
+def hire_cohort_retention(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """For each month's new hires, how many are employed after each further month."""
+    return trends.cohort_retention(_firsts(spark, folder), al)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.bands import band_domain
+from staffwise.functions.numbers import exact_mean
 from staffwise.operators.quantiles import lerp, order_statistics
 from staffwise.operators.ranking import global_rank
 from staffwise.rules import Rules
@@ -30,7 +31,8 @@ def _quartiles_exact(values: DataFrame, by: str, value: str) -> DataFrame:
 
 
 def _quartiles_approx(values: DataFrame, by: str, value: str, accuracy: int) -> DataFrame:
-    probs = F.array(*[F.lit(p) for p in QUARTILES.values()])
+    # A sketch returns the value at rank ceil(n p); just above a quarter, that rank is never one too low.
+    probs = F.array(*[F.lit(0.2501 if p == 0.25 else p) for p in QUARTILES.values()])
     stats = values.groupBy(by).agg(
         F.count(value).alias("numero"), F.percentile_approx(value, probs, accuracy).alias("_q")
     )
@@ -104,7 +106,7 @@ def group_mean_over_bands(clean: DataFrame, rules: Rules | None = None, key: str
                           value: str = "stipendio") -> DataFrame:
     """Unrounded mean of ``value`` for every age band, null for an empty band."""
     rules = rules or Rules()
-    means = clean.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).alias("stipendio_medio"))
+    means = clean.where(F.col(key).isNotNull()).groupBy(key).agg(exact_mean(F.col(value)).alias("stipendio_medio"))
     domain = band_domain(clean.sparkSession, key, rules.age_bands)
     return domain.join(F.broadcast(means), key, "left").orderBy("_ordinal").drop("_ordinal")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffwise.functions.bands import band, tier
 from staffwise.functions.dates import ts_literal, whole_days_between
-from staffwise.functions.numbers import round_half_even
+from staffwise.functions.numbers import exact_mean, round_half_even
 from staffwise.rules import PAY_ABOVE, PAY_BELOW, PAY_WITHIN, Rules
 from staffwise.session import lookup_join
 
@@ -60,7 +60,7 @@ def pay_position(df: DataFrame, rules: Rules, by: str = "reparto", salary: str =
     The group means form a table of one row per group, broadcast back when
     small; ``rows`` is a known bound on the number of groups, if any.
     """
-    means = df.groupBy(by).agg(F.avg(salary).alias("_group_mean"))
+    means = df.groupBy(by).agg(exact_mean(F.col(salary)).alias("_group_mean"))
     out = lookup_join(df, means, [by], how="left", null_safe=True, rows=rows)
     s, m = F.col(salary), F.col("_group_mean")
     label = (F.when(s > m * F.lit(rules.pay_high), F.lit(PAY_ABOVE))

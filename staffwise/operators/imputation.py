@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.dates import from_micros, to_micros, ts_literal
+from staffwise.functions.numbers import exact_mean
 from staffwise.operators.quantiles import floor_lerp_long, order_statistics
 from staffwise.session import lookup_join, materialize
 
@@ -30,12 +31,14 @@ def fill_values(
     ``data_mediana`` (exact median of known dates, midpoint of the middle two
     rounded down to the microsecond), ``stipendio_mancanti`` and
     ``date_mancanti`` (rows missing each)."""
-    means = rows.rollup(by).agg(
-        F.avg(salary).alias("stipendio_medio"),
+    measures = [
+        exact_mean(F.col(salary)).alias("stipendio_medio"),
         F.count_if(F.col(salary).isNull()).alias("stipendio_mancanti"),
         F.count_if(F.col(date).isNull()).alias("date_mancanti"),
-        (F.grouping(by) == 1).alias("globale"),
-    )
+    ]
+    # The global row is an aggregate of its own, so it is there even when no row is.
+    overall = rows.agg(*measures).withColumns({by: F.lit(None).cast(rows.schema[by].dataType), "globale": F.lit(True)})
+    means = rows.groupBy(by).agg(*measures).withColumn("globale", F.lit(False)).unionByName(overall)
     micros = to_micros(F.col(date)).alias("_micros")
     both = rows.select(F.col(by), micros, F.lit(False).alias("globale")).unionByName(
         rows.select(F.lit(None).cast(rows.schema[by].dataType).alias(by), micros, F.lit(True).alias("globale"))

@@ -1,7 +1,6 @@
 """0-based global ranks of distinct rows.
 
-A rank over a whole table is an ordered scan. A table under the broadcast
-bound is ranked in one window. A larger one is range-partitioned
+A rank over a whole table is an ordered scan. The table is range-partitioned
 into slices on the ordering columns and materialised (which fixes each row's
 slice); a row's rank is its position inside its slice plus the number of rows
 in earlier slices. Only the per-slice counts (one row per slice) are ever
@@ -13,20 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwise.session import broadcast_max_rows, materialize
+from staffwise.session import materialize
 
 
 def global_rank(df: DataFrame, order_cols: list[str], name: str, slices: int | None = None) -> DataFrame:
-    """``df`` with ``name``: the 0-based rank of each row by ``order_cols`` (rows must be distinct on them).
-
-    The rows are materialised and counted once. Up to the broadcast bound
-    (``staffwise.broadcast.maxRows``) they are few enough to rank in one
-    window; above it they are ranked through range slices.
-    """
+    """``df`` with ``name``: the 0-based rank of each row by ``order_cols`` (rows must be distinct on them)."""
     spark = df.sparkSession
     df = materialize(df)
-    if df.count() <= broadcast_max_rows(spark):
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order_cols)) - 1).cast("bigint"))
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(df.repartitionByRange(slices, *order_cols).withColumn("_slice", F.spark_partition_id()))
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))

@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.functions.bands import band_domain
-from staffwise.functions.numbers import round_half_even, rounded_exact_mean
+from staffwise.functions.numbers import exact_mean, round_half_even, rounded_exact_mean
 from staffwise.rules import PAY_ABOVE, PAY_BELOW, PAY_WITHIN, Bands, Rules
 
 
 def _salary_stats(counted: Column) -> list[Column]:
     return [
         counted.alias("numero_dipendenti"),
-        F.avg("stipendio").alias("stipendio_medio"),
+        exact_mean(F.col("stipendio")).alias("stipendio_medio"),
         F.min("stipendio").alias("stipendio_min"),
         F.max("stipendio").alias("stipendio_max"),
     ]

@@ -22,6 +22,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffwise.functions.bands import band
 from staffwise.operators.dedup import COPY_KEY, copies_with_survivor, keep_first
 from staffwise.operators.features import add_derived, normalize_types, pay_position
 from staffwise.operators.imputation import fill_values, impute
@@ -124,8 +125,13 @@ class Cleaning:
     @cached_property
     def survivors(self) -> DataFrame:
         """One row per group of copies: the first in load order, with ``copie``."""
-        rows = self.checked.select("id", *COPY_KEY, *self.order_cols, "motivo")
-        return materialize(keep_first(rows, COPY_KEY, self.order_cols, ("id",), where=F.col("motivo").isNull()))
+        return materialize(keep_first(self.validated, COPY_KEY, self.order_cols, ("id",)))
+
+    @cached_property
+    def staff(self) -> DataFrame:
+        """The surviving rows with what needs no filling: id, department, whole age and age band."""
+        age = F.col("eta").cast("bigint")
+        return self.survivors.select("id", "reparto", age.alias("eta"), band(age, self.rules.age_bands).alias("fascia_eta"), *self.order_cols)
 
     @cached_property
     def fills(self) -> DataFrame:

@@ -61,11 +61,22 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Store ``df`` as table ``name``, replacing whatever it held; returns the stored rows."""
+    """Store ``df`` as table ``name``, replacing whatever it held; returns the stored rows.
+
+    The files are written first, into a folder that must not exist yet. Only
+    then does the table point to them, so a failed load leaves it as it was.
+    """
     spark = df.sparkSession
     location = location or fresh_location(spark, name)
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return spark.read.parquet(location)
+    df.write.parquet(location)
+    stored = spark.read.parquet(location)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source="parquet")
+    return stored
 
 
 def register_views(spark: SparkSession, table: str = "dipendenti") -> DataFrame:

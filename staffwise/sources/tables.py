@@ -15,31 +15,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a table stored in a few large splits one split per core.
-
-    A table written as one big file is scanned by one task, which then also
-    runs every per-row check before the first shuffle. When the scan yields
-    fewer splits than the session's default parallelism (so the table is
-    small), its rows are dealt round-robin over that many parts. The deal
-    names no column, so later steps still read only the columns they use.
-    Tables stored in many splits, as large inputs are, are read as they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits read tables as they are.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder``, spread over the cores if stored in few splits.
+    """The Parquet table ``name`` of ``folder``.
 
     Columns are pruned and filters pushed into the scan by the optimizer as
     later steps need."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def raw_employees(spark: SparkSession, folder: str) -> DataFrame:

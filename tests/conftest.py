@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
-import duckdb
 import pytest
 
 from staffwise.session import build_session
 
-OWN_TABLES = ("dipendenti_grezzi", "righe_csv", "movimenti_personale")
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     base = tmp_path_factory.mktemp("spark")
@@ -33,20 +22,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the staged tables of ``folder`` registered as views under their names."""
-    con = duckdb.connect()
-    for t in OWN_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def duck_over_frames(**tables) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the given pandas frames registered as tables."""
-    con = duckdb.connect()
-    for name, frame in tables.items():
-        con.register(f"_{name}_frame", frame)
-        con.execute(f"CREATE TABLE {name} AS SELECT * FROM _{name}_frame")
-    return con

@@ -8,7 +8,7 @@ import re
 
 import pandas as pd
 import pytest
-from conftest import data_root
+from staged import data_root
 from frames import diff
 
 from staffwise import jobs

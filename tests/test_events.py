@@ -6,7 +6,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from conftest import duck_over_frames
+from staged import duck_over_frames
 from frames import diff
 
 from staffwise.operators import events as ev

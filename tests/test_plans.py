@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_root
+from staged import data_root
 
 from staffwise import jobs
 
@@ -36,14 +36,18 @@ def test_dedup_is_a_hash_aggregate(spark, folder):
     from staffwise.plans.cleaning import Cleaning
     from staffwise.operators.dedup import COPY_KEY, keep_first
     from staffwise.sources.tables import raw_employees
-    import pyspark.sql.functions as F
 
     c = Cleaning(raw_employees(spark, folder))
-    rows = c.checked.select("id", *COPY_KEY, "riga", "motivo")
-    text = plan_text(keep_first(rows, COPY_KEY, ["riga"], ("id",), where=F.col("motivo").isNull()))
+    text = plan_text(keep_first(c.validated, COPY_KEY, ["riga"], ("id",)))
     assert "HashAggregate" in text and "SortAggregate" not in text
 
 
+@pytest.mark.parametrize("name", ["total_headcount", "department_headcount", "age_band_headcount", "age_band"])
+def test_headcounts_read_the_survivors_alone(spark, folder, name):
+    text = plan_text(getattr(jobs, name)(spark, folder))
+    assert text.count("FileScan") == 1 and "Join" not in text
+
+
 def test_profiles_read_only_the_columns_they_use(spark, folder):
     text = plan_text(jobs.profile_ranges(spark, folder))
     assert "ReadSchema: struct<eta:string,stipendio:double>" in text

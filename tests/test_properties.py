@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from conftest import duck_over_frames
+from staged import duck_over_frames
 from frames import diff
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st

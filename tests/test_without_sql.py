@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import data_root, duck_over
+from staged import data_root, duck_over
 from test_csv_exports import split_line
 
 from staffwise import jobs
@@ -31,9 +31,10 @@ def test_approximate_box_quartiles_are_within_rank_tolerance(spark, folder):
         for col, p in (("q1", 0.25), ("mediana", 0.5), ("q3", 0.75)):
             ranks = np.nonzero(x == row[col])[0]
             assert len(ranks) > 0, (dept, col)
-            # Below 100 rows no rank can always be within 0.01 n of (n-1)p (n = 2, p = 0.25
-            # has none); a rank-based estimate is then within one rank.
-            assert np.min(np.abs(ranks - (n - 1) * p)) <= max(0.01 * n, 1.0) + 1e-9, (dept, col)
+            # In small groups no value may lie within 0.01 n of rank (n-1)p (n = 2, p = 0.25);
+            # only there is the estimate allowed to be off by up to one rank.
+            possible = np.min(np.abs(np.arange(n) - (n - 1) * p)) <= 0.01 * n
+            assert np.min(np.abs(ranks - (n - 1) * p)) <= (0.01 * n if possible else 1.0) + 1e-9, (dept, col)
         assert row["q1"] <= row["mediana"] <= row["q3"]
         lo_fence = row["q1"] - 1.5 * (row["q3"] - row["q1"])
         hi_fence = row["q3"] + 1.5 * (row["q3"] - row["q1"])

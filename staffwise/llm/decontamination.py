@@ -122,4 +122,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark question. Rows without a key stay."""
     found = find_contamination(docs, benchmark, key, text).select(F.col(key).alias("_found")).distinct()
-    return docs.join(found, docs[key] == F.col("_found"), "left_anti")
+    return docs.join(found, docs[key] == found["_found"], "left_anti")

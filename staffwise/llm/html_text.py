@@ -294,8 +294,10 @@ def labelled(source: str) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_extractor(pages: DataFrame, key: str = "page_id", source: str = "html", most: int = TRAINING_PAGES, made: int = 1500) -> BoostedTrees:
     """Trees learned on ``made`` assembled pages, whose text comes from at most ``most`` pages of the corpus."""
-    sample = pages.where(F.col(source).isNotNull()).select(F.substring(source, 1, 20_000).alias("html"), F.xxhash64(key).alias("h"))
-    texts = [r["html"] for r in sample.orderBy("h", "html").limit(most).collect()]
+    rows = pages.where(F.col(source).isNotNull()).select(F.xxhash64(key).alias("h"), F.col(source).alias("html"))
+    # Keys are chosen first, so that only the chosen pages' texts move.
+    chosen = rows.select("h").distinct().orderBy("h").limit(most)
+    texts = sorted(r["html"] for r in rows.join(F.broadcast(chosen), "h").select("html").limit(most).collect())
     paragraphs = [p for t in texts for p in re.split(r"\s{2,}", " ".join(" " if x == " " else x for _, x in read_page(t).pieces)) if p.strip()]
     maker = PageMaker(paragraphs)
     rows, y = zip(*(labelled(maker.page()) for _ in range(made)))

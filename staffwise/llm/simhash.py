@@ -152,4 +152,4 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """The documents without those that have a near-duplicate with a smaller key. Rows without a key stay."""
     found = near_duplicates(docs, key, text, words, distance)
     extra = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_extra")).distinct()
-    return docs.join(extra, docs[key] == F.col("_extra"), "left_anti")
+    return docs.join(extra, docs[key] == extra["_extra"], "left_anti")

@@ -170,7 +170,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     letters = letter_model(docs, text)
     chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("_key"), "_key").limit(most)
-    train = docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), F.col("_label").alias("label"))
+    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("text"))
+    train = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_key")).select("text", F.col("_label").alias("label"))
     train = materialize(train.withColumn("h", F.xxhash64("text")).dropDuplicates(["h"]).drop("h").repartition(F.xxhash64("text")))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:

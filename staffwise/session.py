@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
 import uuid
@@ -74,14 +76,35 @@ def materialize(df: DataFrame) -> DataFrame:
     depend on how it was partitioned. The rows are written as Parquet
     (columnar and compressed, unlike the row-by-row serialised RDD
     checkpoint), which cuts the lineage: a lost executor never forces the
-    upstream shuffles to run again.
+    upstream shuffles to run again. The files are removed when the process ends.
     """
     spark = df.sparkSession
-    path = os.path.join(ensure_checkpoint_dir(spark), "materialized", uuid.uuid4().hex)
+    folder = os.path.join(ensure_checkpoint_dir(spark), "materialized")
+    if folder not in _intermediates:
+        _intermediates.add(folder)
+        _remove_at_exit(spark, folder)
+    path = os.path.join(folder, uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+# Folders of this process's intermediate results. Each lies in a checkpoint folder
+# that Spark made for this session alone.
+_intermediates: set[str] = set()
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def remove() -> None:
+        # The JVM may have ended before; then the files stay.
+        with contextlib.suppress(Exception):
+            files.delete(path, True)
+
+    atexit.register(remove)
+
+
 def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 

@@ -286,14 +286,19 @@ def report_bundle(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAUL
 
 # ---------------------------------------------------------------- distributions
 
+def _salaries(spark: SparkSession, folder: str, as_of: _dt.datetime) -> DataFrame:
+    """Department and salary of every clean row, stored once for the passes over them."""
+    return materialize(_clean(spark, folder, as_of).select("reparto", "stipendio"))
+
+
 def salary_box_stats(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per department: exact salary quartiles, whiskers and outlier count."""
-    return dist.box_stats(_clean(spark, folder, as_of))
+    return dist.box_stats(_salaries(spark, folder, as_of))
 
 
 def approx_salary_box_stats(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per department: box statistics from approximate quartiles (mergeable sketch)."""
-    return dist.box_stats(_clean(spark, folder, as_of), exact=False)
+    return dist.box_stats(_salaries(spark, folder, as_of), exact=False)
 
 
 def salary_box_outliers(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -319,7 +324,7 @@ def tenure_salary_points(spark: SparkSession, folder: str, as_of: _dt.datetime =
 
 def salary_histogram(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Twenty equal-width salary bins with counts."""
-    return dist.histogram(_clean(spark, folder, as_of))
+    return dist.histogram(_salaries(spark, folder, as_of))
 
 
 # ---------------------------------------------------------------- profiling

@@ -6,6 +6,7 @@ import pytest
 from frames import rows_of
 from pyspark.sql import functions as F
 
+from staffwise import jobs
 from staffwise.operators.imputation import fill_values
 from staffwise.plans.cleaning import Cleaning
 from staffwise.sources import catalog
@@ -53,3 +54,19 @@ def test_large_files_are_read_in_splits_and_equal_names_stay_apart(spark, tmp_pa
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 3002 and len({r.file_name for r in lines}) == 2
     assert all(r.line == f"{r.file_name.split('/')[-2]}{r.line_no}" for r in lines)
+
+
+def test_full_run_reports_the_stored_table(spark):
+    rows = jobs.full_run(spark, f"{data_root()}/sf0.001").toPandas()
+    stored = spark.table("dipendenti")
+    sections = rows.columns[0]
+    assert {"totale", "pulizia", "reparto_stats", "headcount_reparto", "box_stipendio"} <= set(rows[sections])
+    assert rows[rows[sections] == "totale"].iloc[0, -1] == stored.count() > 0
+    assert spark.table("dipendenti_points").count() == stored.count()
+
+
+def test_applying_events_again_changes_nothing(spark):
+    folder = f"{data_root()}/sf0.001"
+    first, again = (rows_of(jobs.apply_personnel_events(spark, folder, table="organico").toPandas()) for _ in range(2))
+    assert first == again
+    assert spark.table("organico").count() == len(first)

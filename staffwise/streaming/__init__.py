@@ -1 +1 @@
-"""Structured Streaming jobs with checkpointed progress and replay-safe versioned state."""
+"""Structured Streaming jobs with checkpointed progress and replay-safe state."""

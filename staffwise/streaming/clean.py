@@ -1,15 +1,14 @@
 """Keeping the clean employee table and department headcounts current as raw rows arrive.
 
-Clean table. De-duplication groups are kept as a versioned table: each batch
-folds its own groups in (first load position, its id, summed copy counts), so
-a copy that arrives before its original is corrected as soon as the original
-shows up. Fill values, department means and every derived column depend on
-all rows, so the clean table is re-derived from the groups after each batch;
-the raw-row counters of the audit are summed across batches.
-
-Headcount. Only the number of distinct groups per department matters, so a
-built-in streaming de-duplication on the copy key followed by a running count
-per department does it with Spark's checkpointed state store.
+Clean table. Each batch stores its groups of copies (first load position, its
+id, number of copies) and its raw-row counters. Readers merge the groups, so a
+copy that arrives before its original is corrected as soon as the original shows
+up, and derive the table from them: fill values and department means depend on
+all rows, so they are computed when the table is read, not after each batch.
+
+Headcount. Each batch stores its distinct records, and the headcount is the
+number of distinct ones over all batches. Copies collapse before every shuffle,
+so a record that arrives very often is no load for a single task.
 """
 
 from __future__ import annotations
@@ -20,34 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.operators.dedup import COPY_KEY, keep_first
+from staffwise.operators.summaries import department_headcount
 from staffwise.operators.validation import check_rows
-from staffwise.plans.cleaning import AUDIT_COLUMNS, Cleaning, count_checks
+from staffwise.plans.cleaning import Cleaning, count_checks
 from staffwise.rules import CLEAN_COLUMNS, Rules
-from staffwise.streaming.versions import latest_before, read_latest, read_version, write_version
+from staffwise.session import materialize
+from staffwise.streaming.state import append_batch, read_batches, read_landing
 
 RAW_SCHEMA = (
     "id BIGINT, nome STRING, cognome STRING, eta STRING, stipendio DOUBLE, "
     "data_assunzione STRING, reparto STRING, riga BIGINT"
 )
+RECORD_SCHEMA = "nome STRING, cognome STRING, reparto STRING, eta DOUBLE, stipendio DOUBLE, data_assunzione TIMESTAMP_NTZ"
+GROUP_SCHEMA = f"{RECORD_SCHEMA}, riga BIGINT, copie BIGINT, id BIGINT"
 RAW_COUNTERS = (
     "initial_rows", "negative_salaries_handled", "future_hire_dates_handled", "invalid_ages_removed",
     "invalid_names_removed", "invalid_surnames_removed", "invalid_departments_removed",
 )
 
 
-def merge_groups(previous: DataFrame | None, batch_groups: DataFrame) -> DataFrame:
-    """Fold new de-duplication groups into the kept ones (first row wins, copies add up)."""
-    both = batch_groups if previous is None else previous.unionByName(batch_groups)
-    return both.groupBy(*COPY_KEY).agg(
+def merge_groups(groups: DataFrame) -> DataFrame:
+    """Groups of copies from several batches as one row each (first row wins, copies add up)."""
+    return groups.groupBy(*COPY_KEY).agg(
         F.min("riga").alias("riga"),
-        F.min_by("id", "riga").alias("id"),
         F.sum("copie").cast("bigint").alias("copie"),
+        F.min_by("id", "riga").alias("id"),
     )
 
 
-def add_counts(previous: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
-    both = batch_counts if previous is None else previous.unionByName(batch_counts)
-    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in RAW_COUNTERS])
+def add_counts(counts: DataFrame) -> DataFrame:
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in RAW_COUNTERS])
+
+
+def _valid(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("motivo").isNull())
 
 
 def start_clean_employees(
@@ -56,45 +61,37 @@ def start_clean_employees(
     state: str,
     checkpoint: str,
     rules: Rules | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
-    """Start the stream that maintains ``<state>/clean``, ``<state>/audit`` and the groups."""
+    """Start the stream that ``current_clean`` and ``current_audit`` read, with its parts under ``state``."""
     rules = rules or Rules()
-    raw = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    groups_root, counts_root = os.path.join(state, "groups"), os.path.join(state, "raw_counts")
-    clean_root, audit_root = os.path.join(state, "clean"), os.path.join(state, "audit")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = latest_before(s, groups_root, batch_id)
         checked = check_rows(batch, rules)
-        validated = checked.where(F.col("motivo").isNull()).select("id", *COPY_KEY, "riga")
-        new_groups = keep_first(validated, COPY_KEY, ["riga"], ("id",))
-        groups = merge_groups(None if prev is None else read_version(s, groups_root, prev), new_groups)
-        counts = add_counts(None if prev is None else read_version(s, counts_root, prev), count_checks(checked))
-        write_version(groups, groups_root, batch_id)
-        write_version(counts, counts_root, batch_id)
-        run = Cleaning.from_survivors(read_version(s, groups_root, batch_id), rules)
-        write_version(run.clean.select(*CLEAN_COLUMNS, "riga"), clean_root, batch_id)
-        write_version(run.audit(read_version(s, counts_root, batch_id)), audit_root, batch_id)
+        groups = keep_first(_valid(checked).select("id", *COPY_KEY, "riga"), COPY_KEY, ["riga"], ("id",))
+        append_batch(count_checks(checked), os.path.join(state, "raw_counts"), batch_id, add_counts)
+        append_batch(groups, os.path.join(state, "groups"), batch_id, merge_groups)
 
+    raw = read_landing(spark, landing, RAW_SCHEMA, files_per_batch)
     return (raw.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
 
 
-CLEAN_SCHEMA = (
-    "id BIGINT, nome STRING, cognome STRING, eta BIGINT, stipendio DOUBLE, data_assunzione TIMESTAMP_NTZ, "
-    "reparto STRING, anni_di_servizio DOUBLE, stipendio_orario DOUBLE, fascia_eta STRING, "
-    "fascia_stipendio STRING, bonus BIGINT, anzianita STRING, valutazione_stipendio STRING, riga BIGINT"
-)
+def current_cleaning(spark: SparkSession, state: str, rules: Rules | None = None) -> Cleaning:
+    """The cleaning run over every row that has arrived."""
+    groups = read_batches(spark, os.path.join(state, "groups"), GROUP_SCHEMA, merge_groups)
+    return Cleaning.from_survivors(materialize(groups), rules)
 
 
-def current_clean(spark: SparkSession, state: str) -> DataFrame:
-    return read_latest(spark, os.path.join(state, "clean"), CLEAN_SCHEMA)
+def current_clean(spark: SparkSession, state: str, rules: Rules | None = None) -> DataFrame:
+    """The clean table as of the last finished batch."""
+    return current_cleaning(spark, state, rules).clean.select(*CLEAN_COLUMNS, "riga")
 
 
-def current_audit(spark: SparkSession, state: str) -> DataFrame:
-    return read_latest(spark, os.path.join(state, "audit"), ", ".join(f"{c} BIGINT" for c in AUDIT_COLUMNS))
+def current_audit(spark: SparkSession, state: str, rules: Rules | None = None) -> DataFrame:
+    """One row of the eleven cleaning counters as of the last finished batch."""
+    counts = read_batches(spark, os.path.join(state, "raw_counts"), ", ".join(f"{c} BIGINT" for c in RAW_COUNTERS))
+    return current_cleaning(spark, state, rules).audit(add_counts(counts))
 
 
 def start_department_headcount(
@@ -103,32 +100,19 @@ def start_department_headcount(
     output: str,
     checkpoint: str,
     rules: Rules | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
-    """Start the running headcount per department of distinct clean records.
-
-    Stateless checks, then ``dropDuplicates`` on the copy key (state kept in
-    the checkpointed state store), then a running count per department. The
-    full count table is rewritten per batch into ``<output>/version=N``.
-    """
+    """Start the stream of distinct clean records that ``current_headcount`` reads."""
     rules = rules or Rules()
-    raw = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    valid = check_rows(raw, rules).where(F.col("motivo").isNull())
-    # Negative zero and zero are one salary when records are compared.
-    valid = valid.withColumn("stipendio", F.col("stipendio") + F.lit(0.0))
-    counts = valid.dropDuplicates(list(COPY_KEY)).groupBy("reparto").agg(
-        F.count(F.lit(1)).alias("numero_dipendenti")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, output, batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_batch(_valid(check_rows(batch, rules)).select(*COPY_KEY).distinct(), output, batch_id, DataFrame.distinct)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
-                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    raw = read_landing(spark, landing, RAW_SCHEMA, files_per_batch)
+    return (raw.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
 
 
 def current_headcount(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, "reparto STRING, numero_dipendenti BIGINT").orderBy(
-        F.desc("numero_dipendenti"), F.asc("reparto")
-    )
-
+    """Distinct clean records per department as of the last finished batch, largest first."""
+    return department_headcount(read_batches(spark, output, RECORD_SCHEMA, DataFrame.distinct))

@@ -1,17 +1,14 @@
 """Streaming jobs over the personnel event feed.
 
-Current state. Each micro-batch turns its events into stamped partial
-states and merges them into the previous version of the state table (each
-field from its latest-stamped event). The merge is idempotent and
-order-free, so late, early and redelivered events land in the right place
-and a replayed batch changes nothing.
-
-Monthly hires. Each batch keeps the first delivery of each hire event in
-the batch, drops events already counted in earlier batches (their ids are
-kept in an append-only folder, one part per batch), classifies the rest as
-on time or late by ``ricevuto_il - valido_dal``, writes late ones to a side
-folder, and adds the counts per (month, department) into the previous
-version of the count table.
+Current state. Each batch stores its events as stamped partial states, one per
+employee, and readers merge them (each field from its latest-stamped event).
+The merge is idempotent and order-free, so late, early and redelivered events
+land in the right place.
+
+Monthly hires. Each batch stores the first delivery of every hire event in it,
+marked as on time or late by ``ricevuto_il - valido_dal``, and writes the late
+ones to a side folder too. Readers keep the first delivery over all batches, so
+a redelivery never counts, and add up the months.
 """
 
 from __future__ import annotations
@@ -22,48 +19,46 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.operators.events import (
-    EVENT_COLUMNS, HIRE, current_state, finish_state, first_deliveries, merge_states,
-)
-from staffwise.streaming.versions import (
-    latest_before, read_latest, read_parts, read_version, write_part, write_version,
-)
+from staffwise.operators.events import EVENT_COLUMNS, HIRE, combine_states, current_state, finish_state, first_deliveries
+from staffwise.streaming.state import append_batch, read_batches, read_landing
 
 EVENT_SCHEMA = (
     "evento_id BIGINT, dipendente_id BIGINT, tipo STRING, valido_dal TIMESTAMP_NTZ, ricevuto_il TIMESTAMP_NTZ, "
     "reparto STRING, stipendio DOUBLE, nome STRING, cognome STRING, eta STRING"
 )
-HIRES_SCHEMA = "mese DATE, reparto STRING, assunzioni BIGINT, in_ritardo BIGINT"
-
-
-def _event_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing).select(*EVENT_COLUMNS))
+_STAMP = "STRUCT<t: TIMESTAMP_NTZ, id: BIGINT>"
+STATE_SCHEMA = (
+    f"dipendente_id BIGINT, reparto STRING, _o_reparto {_STAMP}, stipendio DOUBLE, _o_stipendio {_STAMP}, "
+    f"data_assunzione TIMESTAMP_NTZ, _o_data_assunzione {_STAMP}, in_forza BOOLEAN, _o_in_forza {_STAMP}, "
+    f"ultimo_evento_id BIGINT, _o_ultimo_evento_id {_STAMP}"
+)
+HIRE_SCHEMA = "evento_id BIGINT, ricevuto_il TIMESTAMP_NTZ, mese DATE, reparto STRING, in_ritardo BOOLEAN"
 
 
-def start_apply_events(spark: SparkSession, landing: str, state: str, checkpoint: str, files_per_batch: int = 1):
-    """Start the stream that upserts events into the versioned current-state table at ``state``."""
-    events = _event_stream(spark, landing, files_per_batch)
+def start_apply_events(spark: SparkSession, landing: str, state: str, checkpoint: str, files_per_batch: int | None = None):
+    """Start the stream of employee states that ``current_employees`` reads."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        updates = current_state(first_deliveries(batch))
-        prev = latest_before(s, state, batch_id)
-        merged = updates if prev is None else merge_states(read_version(s, state, prev), updates)
-        write_version(merged, state, batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_batch(current_state(first_deliveries(batch)), state, batch_id, combine_states)
 
-    return (events.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
+    return (events.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
 
 
 def current_employees(spark: SparkSession, state: str) -> DataFrame:
-    """The state table as of the last finished batch (one row per employee)."""
-    try:
-        return finish_state(read_latest(spark, state))
-    except FileNotFoundError:
-        return spark.createDataFrame(
-            [], "dipendente_id BIGINT, reparto STRING, stipendio DOUBLE, data_assunzione TIMESTAMP_NTZ, "
-                "in_forza BOOLEAN, ultimo_evento_id BIGINT")
+    """One row per employee as of the last finished batch."""
+    return finish_state(read_batches(spark, state, STATE_SCHEMA, combine_states))
+
+
+def earliest_hires(hires: DataFrame) -> DataFrame:
+    """Hire events from several batches, each by its first delivery."""
+    rest = F.struct("ricevuto_il", "mese", "reparto", "in_ritardo")
+    return hires.groupBy("evento_id").agg(F.min_by(rest, "ricevuto_il").alias("_first")).select("evento_id", "_first.*")
+
+
+def _earliest_events(events: DataFrame) -> DataFrame:
+    return first_deliveries(events).select(*EVENT_COLUMNS)
 
 
 def start_monthly_hires(
@@ -72,44 +67,36 @@ def start_monthly_hires(
     output: str,
     checkpoint: str,
     max_delay: _dt.timedelta = _dt.timedelta(days=7),
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
-    """Start the monthly hire counts; ``<output>/counts`` is versioned,
-    ``<output>/late`` holds the late events and ``<output>/seen`` the counted ids."""
-    hires = _event_stream(spark, landing, files_per_batch).where(F.col("tipo") == HIRE)
-    counts_root, late_root, seen_root = (os.path.join(output, p) for p in ("counts", "late", "seen"))
+    """Start the stream of hire events that ``monthly_hires`` reads; ``<output>/late`` holds the late events."""
     limit_us = int(max_delay.total_seconds() * 1_000_000)
+    delay = F.timestamp_diff("MICROSECOND", F.col("valido_dal"), F.col("ricevuto_il"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        firsts = first_deliveries(batch)
-        prev = latest_before(s, counts_root, batch_id)
-        if prev is not None:
-            seen = read_parts(s, seen_root, "evento_id BIGINT", prefix="batch", below=batch_id)
-            firsts = firsts.join(seen, "evento_id", "left_anti")
-        delay = F.timestamp_diff("MICROSECOND", F.col("valido_dal"), F.col("ricevuto_il"))
-        tagged = firsts.withColumn("_late", delay > F.lit(limit_us))
-        write_part(tagged.select("evento_id"), seen_root, batch_id, prefix="batch")
-        write_part(tagged.where("_late").drop("_late"), late_root, batch_id, prefix="batch")
-        mese = F.trunc(F.col("valido_dal").cast("date"), "month").alias("mese")
-        batch_counts = tagged.groupBy(mese, "reparto").agg(
-            F.count_if(~F.col("_late")).alias("assunzioni"), F.count_if(F.col("_late")).alias("in_ritardo")
-        )
-        both = batch_counts if prev is None else read_version(s, counts_root, prev).unionByName(batch_counts)
-        totals = both.groupBy("mese", "reparto").agg(
-            F.sum("assunzioni").cast("bigint").alias("assunzioni"),
-            F.sum("in_ritardo").cast("bigint").alias("in_ritardo"),
-        )
-        write_version(totals, counts_root, batch_id)
-
-    return (hires.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
+        hires = _earliest_events(batch).withColumns({
+            "mese": F.trunc(F.col("valido_dal").cast("date"), "month"), "in_ritardo": delay > F.lit(limit_us)}).persist()
+        append_batch(hires.where("in_ritardo").select(*EVENT_COLUMNS), os.path.join(output, "late"), batch_id, _earliest_events)
+        append_batch(hires.select("evento_id", "ricevuto_il", "mese", "reparto", "in_ritardo"),
+                     os.path.join(output, "hires"), batch_id, earliest_hires)
+        hires.unpersist()
+
+    events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch).where(F.col("tipo") == HIRE)
+    return (events.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start())
+
+
+def _hires(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, os.path.join(output, "hires"), HIRE_SCHEMA, earliest_hires)
 
 
 def monthly_hires(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, os.path.join(output, "counts"), HIRES_SCHEMA)
+    """On-time and late hires per month and department as of the last finished batch."""
+    return _hires(spark, output).groupBy("mese", "reparto").agg(
+        F.count_if(~F.col("in_ritardo")).alias("assunzioni"), F.count_if(F.col("in_ritardo")).alias("in_ritardo"))
 
 
 def late_hires(spark: SparkSession, output: str) -> DataFrame:
-    """Hire events that arrived later than the allowed delay (the side output)."""
-    return read_parts(spark, os.path.join(output, "late"), EVENT_SCHEMA + ", consegne BIGINT", prefix="batch")
+    """Hire events whose first delivery came later than allowed; late redeliveries of others are left out."""
+    late = read_batches(spark, os.path.join(output, "late"), EVENT_SCHEMA, _earliest_events)
+    return late.join(_hires(spark, output).where("in_ritardo").select("evento_id"), "evento_id", "left_semi")

@@ -1,0 +1,80 @@
+"""Tables that a stream builds up batch by batch, at a cost that follows the batch.
+
+A batch stores its own partial result, such as groups of copies or employee
+states, and readers merge the parts. So that they meet few parts, every eighth
+batch stores its result merged with those of the seven before it, every 64th
+merges eight of these merged parts, and so on. A row is thus written once per
+level, and the levels grow with the logarithm of the number of batches.
+
+Batches ``a`` to ``b`` lie in ``<root>/batches=a-b``, where every attempt has a
+folder of its own. Only attempts that finished (Spark's ``_SUCCESS`` marker) are
+read, and any of them holds the same rows, since it comes from the same input
+and the same earlier parts. So a batch that runs again changes nothing, and
+nothing is ever overwritten.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+FAN_IN = 8
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream; a batch takes all that wait unless told otherwise."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
+
+
+def append_batch(rows: DataFrame, root: str, batch_id: int, merge: Merge | None = None, fan_in: int = FAN_IN) -> None:
+    """Store a batch's rows. ``merge`` combines the rows of several parts into the form of one;
+    without it, parts are never combined."""
+    width = 1
+    while merge and (batch_id + 1) % (width * fan_in) == 0:
+        width *= fan_in
+    first = batch_id + 1 - width
+    earlier = stored_parts(rows.sparkSession, root, first, batch_id) if width > 1 else []
+    if earlier:
+        rows = merge(rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(*earlier)))
+    rows.write.parquet(os.path.join(root, f"batches={first}-{batch_id}", uuid.uuid4().hex))
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, merge: Merge | None = None) -> DataFrame:
+    """The rows of all finished batches, merged; an empty table of ``schema`` if there are none."""
+    parts = stored_parts(spark, root)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*parts)
+    return merge(rows) if merge and len(parts) > 1 else rows
+
+
+def stored_parts(spark: SparkSession, root: str, first: int = 0, end: int | None = None) -> list[str]:
+    """Folders that together hold each finished batch from ``first`` up to ``end`` (exclusive) once."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path(root)):
+        return []
+    spans = []
+    for folder in files.listStatus(path(root)):
+        name = folder.getPath().getName()
+        if name.startswith("batches="):
+            a, b = map(int, name.removeprefix("batches=").split("-"))
+            if a >= first and (end is None or b < end):
+                spans.append((a, -b, folder.getPath()))
+    found, free = [], first
+    # The widest part that begins at a batch comes first; those inside it are skipped.
+    for a, b, folder in sorted(spans, key=lambda s: s[:2]):
+        if a >= free:
+            finished = sorted(t.getPath().toString() for t in files.listStatus(folder) if files.exists(path(t.getPath(), "_SUCCESS")))
+            if finished:
+                found.append(finished[0])
+                free = 1 - b
+    return found

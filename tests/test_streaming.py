@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from frames import diff
+from pyspark.sql import functions as F
 
 from staffwise.operators import events as ev
 from staffwise.operators import summaries as summ
@@ -21,6 +22,7 @@ from staffwise.sources.csv_lines import ingest_lines
 from staffwise.streaming import clean as sclean
 from staffwise.streaming import events as sevents
 from staffwise.streaming import ingest as singest
+from staffwise.streaming.state import append_batch, read_batches, stored_parts
 
 RULES = Rules(as_of=dt.datetime(2025, 1, 1))
 RAW_SCHEMA = pa.schema([("id", pa.int64()), ("nome", pa.string()), ("cognome", pa.string()), ("eta", pa.string()),
@@ -62,6 +64,21 @@ def drop_last_commit(checkpoint: str) -> None:
         os.remove(checksum)
 
 
+def test_parts_of_many_batches_are_merged_once(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    root = str(tmp_path / "parts")
+    assert read_batches(spark, root, "k BIGINT, n BIGINT", total).count() == 0
+    for batch in (0, 1, 2, 2, 3, 4, 5, 5, 6):  # batches 2 and 5 run twice
+        rows = spark.createDataFrame([(batch % 2, 10**batch)], "k BIGINT, n BIGINT")
+        append_batch(rows, root, batch, total, fan_in=3)
+    assert [os.path.basename(os.path.dirname(p)) for p in stored_parts(spark, root)] == ["batches=0-2", "batches=3-5", "batches=6-6"]
+    assert {tuple(r) for r in read_batches(spark, root, "k BIGINT, n BIGINT", total).collect()} == {(0, 1010101), (1, 101010)}
+    os.remove(next((tmp_path / "parts" / "batches=6-6").rglob("_SUCCESS")))  # as if its write had not finished
+    assert len(stored_parts(spark, root)) == 2
+
+
 def test_clean_stream_ends_with_batch_result(spark, tmp_path):
     landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     for i, part in enumerate(RAW_PARTS):
@@ -70,9 +87,9 @@ def test_clean_stream_ends_with_batch_result(spark, tmp_path):
         if i == 1:
             drop_last_commit(ckpt)  # the next start replays this batch
     expected = Cleaning(all_rows(spark, RAW_PARTS, RAW_DDL), RULES)
-    got = sclean.current_clean(spark, state)
+    got = sclean.current_clean(spark, state, RULES)
     assert diff(got.toPandas(), expected.clean.toPandas()) == []
-    assert diff(sclean.current_audit(spark, state).toPandas(), expected.audit().toPandas()) == []
+    assert diff(sclean.current_audit(spark, state, RULES).toPandas(), expected.audit().toPandas()) == []
     assert 5 not in {r.riga for r in got.collect()}
 
 

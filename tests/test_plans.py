@@ -42,6 +42,18 @@ def test_dedup_is_a_hash_aggregate(spark, folder):
     assert "HashAggregate" in text and "SortAggregate" not in text
 
 
+def test_export_lines_are_deduplicated_by_a_hash_aggregate(spark, folder):
+    from staffwise.operators.dedup import COPY_KEY, keep_first
+    from staffwise.plans.etl import POSITION, run_etl
+    from staffwise.sources.tables import csv_lines
+
+    result = run_etl(spark, csv_lines(spark, folder), table="righe_esportate")
+    text = plan_text(keep_first(result.cleaning.validated, COPY_KEY, [POSITION], ("id",)))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+    first = result.profile["distinct_departments"].orderBy("ordine").select("file_name", "line_no").collect()
+    assert first == sorted(first)
+
+
 @pytest.mark.parametrize("name", ["total_headcount", "department_headcount", "age_band_headcount", "age_band"])
 def test_headcounts_read_the_survivors_alone(spark, folder, name):
     text = plan_text(getattr(jobs, name)(spark, folder))

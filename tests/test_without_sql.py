@@ -8,11 +8,15 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from frames import diff
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 from staged import data_root, duck_over
 from test_csv_exports import split_line
 
 from staffwise import jobs
-from staffwise.rules import RAW_COLUMNS
+from staffwise.plans.cleaning import Cleaning
+from staffwise.rules import RAW_COLUMNS, Rules
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +87,14 @@ def test_etl_replaces_earlier_loads_and_counts_match(spark, folder):
     views = {r.vista: r.numero_righe for r in jobs.catalog.register_views(spark, "ricarica_etl").collect()}
     assert views["analisi_per_reparto"] == spark.table("ricarica_etl").select("reparto").distinct().count()
     assert math.isfinite(float(stored))
+
+
+def test_etl_cleans_exports_like_a_staged_table(spark):
+    """Lines numbered in file and line order give the same clean rows as the load itself."""
+    folder = f"{data_root()}/sf0.001"
+    stored = jobs.etl_job(spark, folder, table="esportati").toPandas()
+    raw = jobs.csv_ingest(spark, folder)
+    ordered = raw.withColumn("riga", F.row_number().over(Window.orderBy("file_name", "line_no")).cast("bigint"))
+    clean = Cleaning(ordered.drop("file_name", "line_no"), Rules()).clean
+    lines = ordered.select("riga", "file_name", "line_no")
+    assert diff(stored, clean.join(lines, "riga").select(*stored.columns).toPandas()) == []

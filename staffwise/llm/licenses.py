@@ -11,6 +11,7 @@ A null text is empty: no words, no labels, score 0.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -63,7 +64,7 @@ class LicenseFinder:
         self.patterns, seeds = [], {}
         for k, (notice, label) in enumerate(self.notices.items()):
             edits = len(notice) // CHARACTERS_PER_EDIT
-            self.patterns.append((regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={edits}}}"), notice, label, edits))
+            self.patterns.append((regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={edits}}}"), notice, label, edits, Counter(notice).items()))
             cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(notice[a:b], []).append((k, a))
@@ -91,12 +92,16 @@ class LicenseFinder:
         best: dict[tuple[int, int], tuple] = {}
         for last, (length, places) in self.seeds.iter(line):
             for k, offset in places:
-                pattern, notice, label, edits = self.patterns[k]
+                pattern, notice, label, edits, letters = self.patterns[k]
                 begins = last + 1 - length - offset
                 if begins < covered.get(k, -1) or begins == tried.get(k):
                     continue
                 tried[k] = begins
-                m = pattern.search(line, max(0, begins - edits), begins + len(notice) + edits)
+                first, end = max(0, begins - edits), begins + len(notice) + edits
+                # Every character that the place lacks costs an edit, and counting is far cheaper than matching.
+                if sum(max(0, n - line.count(c, first, end)) for c, n in letters) > edits:
+                    continue
+                m = pattern.search(line, first, end)
                 if m:
                     covered[k] = m.end() - edits
                     errors = sum(m.fuzzy_counts)

@@ -49,6 +49,12 @@ def test_license_phrases_and_near_notices():
     assert LicenseFinder()(b"a license to the apache tribe under mit")["notices"] == []
 
 
+def test_beginnings_of_notices_are_passed_over_quickly():
+    whole = "permission is hereby granted free of charge to any person obtaining a copy"
+    found = LicenseFinder()((f"{whole[:29]} " * 10_000 + whole).encode())["notices"]
+    assert [(n["first_word"], n["errors"]) for n in found] == [(40_000, 0)]
+
+
 def test_licenses_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "GENERAL Public License " * 20_000)], "doc_id BIGINT, text STRING")
     got = sorted((r.found.n_words, len(r.found.phrases)) for r in find_licenses(docs).collect())

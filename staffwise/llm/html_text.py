@@ -12,7 +12,7 @@ The trees learn from pages put together from known parts: articles and
 boilerplate in many common forms, filled with text from the corpus itself.
 
 A null or empty page has the text "". Markup may be broken: unknown end tags are
-ignored, open elements end with the page.
+ignored, open elements and tags end with the page.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -42,7 +43,8 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+# Whatever is open at the end of the page ends there, so a search never fails after reading far ahead.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""", re.S)
 _HINTS = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPLIT = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 
@@ -88,11 +90,14 @@ def _hints(attributes: str) -> frozenset[str]:
 def read_page(source: str) -> Page:
     page = Page([Element("body", -1, frozenset(), 0)])
     open_: list[tuple[str, int]] = [("body", 0)]
+    # How many elements of each tag are open: the list is searched only for those it holds.
+    held = Counter()
     hidden, links, at, length = 0, 0, 0, len(source)
 
     def close(index: int) -> None:
         nonlocal hidden, links
         for tag, _ in open_[index:]:
+            held[tag] -= 1
             hidden -= tag in UNSEEN
             links -= tag == "a"
             if tag not in INLINE:
@@ -119,7 +124,7 @@ def read_page(source: str) -> Page:
             continue
         tag = m[2].lower()
         if m[1]:
-            for k in range(len(open_) - 1, 0, -1):
+            for k in range(len(open_) - 1, 0, -1) if held[tag] else ():
                 if open_[k][0] == tag:
                     close(k)
                     break
@@ -133,13 +138,14 @@ def read_page(source: str) -> Page:
                 page.pieces.append((open_[-1][1], " "))
             continue
         ended = SIBLINGS.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else frozenset())
-        for k in range(len(open_) - 1, 0, -1) if ended else ():
+        for k in range(len(open_) - 1, 0, -1) if any(held[t] for t in ended) else ():
             if open_[k][0] in ended:
                 close(k)
                 break
             if open_[k][0] in SCOPES.get(tag, ()) or (ended == {"p"} and open_[k][0] not in INLINE):
                 break
         parent = open_[-1][1]
+        held[tag] += 1
         if tag in INLINE or tag in UNSEEN:
             open_.append((tag, parent))
         else:

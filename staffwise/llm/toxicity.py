@@ -39,7 +39,7 @@ SEPARATORS = ".-_*~'"
 LOOKALIKE, DROPPED, KEPT, SHORTENED, STRETCHED = -0.5, -0.5, -6.0, -2.0, -1.0
 
 EDGES = ".,;:!?\"'()[]{}<>&%#*$|@=+-_~/\\"
-_SUSPICIOUS = re.compile(r"[^\W\d_].*[\d@$!|+€£.\-_*~]|[\d@$!|+€£.\-_*~].*[^\W\d_]|(.)\1\1")
+_LETTER, _SIGN, _STRETCHED = re.compile(r"[^\W\d_]"), re.compile(r"[\d@$!|+€£.\-_*~]"), re.compile(r"(.)\1\1")
 # Single characters with one separator between them, at least four in a row.
 _SPACED = re.compile(r"(?<!\S)(?:\S[ .\-_*]){3,}\S(?!\S)")
 
@@ -77,9 +77,15 @@ def _code(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
 
 
+def suspicious(word: str) -> bool:
+    """Whether a word mixes letters with digits or signs, or has a character three times in a row."""
+    return bool(_SIGN.search(word) and _LETTER.search(word) or _STRETCHED.search(word))
+
+
 def restore(word: str, model: list[list[list[float]]]) -> str:
     """The likeliest letters behind a lower-case word: Viterbi over its lattice of readings."""
-    paths = {(0, 0): (0.0, "")}
+    # A path holds its last letters and the path before them, so that long words cost no copies.
+    paths = {(0, 0): (0.0, None)}
     for char, run in groupby(word):
         count = len(list(run))
         if char.isalpha():
@@ -91,7 +97,7 @@ def restore(word: str, model: list[list[list[float]]]) -> str:
             options.append((char * count, KEPT))
         else:
             options = [("", DROPPED if char in SEPARATORS else KEPT)]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, so_far) in paths.items():
             for letters, cost in options:
                 p, q, total = a, b, score + cost
@@ -99,9 +105,14 @@ def restore(word: str, model: list[list[list[float]]]) -> str:
                     total += model[p][q][c]
                     p, q = q, c
                 if (p, q) not in following or total > following[p, q][0]:
-                    following[p, q] = (total, so_far + letters)
+                    following[p, q] = (total, (so_far, letters))
         paths = following
-    return max((score + model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+    path = max(((score + model[a][b][0], so_far) for (a, b), (score, so_far) in paths.items()), key=lambda p: p[0])[1]
+    letters = []
+    while path:
+        path, last = path
+        letters.append(last)
+    return "".join(reversed(letters))
 
 
 def units(word: str) -> tuple[str, ...]:
@@ -121,7 +132,7 @@ class Reader:
 
     def _of_word(self, word: str) -> tuple:
         plain = word.strip(EDGES)
-        if _SUSPICIOUS.search(plain):
+        if suspicious(plain):
             plain = restore(plain, self.model)
         found = units(plain)
         return found if self.known is None else tuple(self.known[u] for u in found if u in self.known)

@@ -11,7 +11,7 @@ import pytest
 
 from staffwise.llm.boosting import boost
 from staffwise.llm.html_text import PageMaker, extract_pages, labelled, main_texts
-from staffwise.llm.toxicity import fit_toxicity, letter_model, restore
+from staffwise.llm.toxicity import SYMBOLS, Reader, fit_toxicity, letter_model, restore
 
 MILD = "the weather was fine and we walked along the river with friends before dinner at home".split()
 
@@ -35,6 +35,13 @@ def test_disguised_insults_are_scored_like_plain_ones(spark):
     assert all(r.s < 0.5 for r in docs.select(untrained.score(docs["text"]).alias("s")).collect())
 
 
+def test_long_words_are_read_in_linear_time():
+    # Texts without spaces are normal in some languages; reading far ahead from every letter would take hours.
+    reader = Reader(np.zeros((SYMBOLS,) * 3))
+    for text in ("語文" * 200_000, "ab" * 200_000, "a-1" * 20_000):
+        reader(text.encode())
+
+
 def test_restoring_words(spark):
     docs = spark.createDataFrame([("the idiot lost the trash " * 50,)], "text STRING")
     model = letter_model(docs).tolist()
@@ -57,6 +64,12 @@ def test_held_out_pages(extractor):
     assert wrong <= 10
 
 
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<!", "<", "<div></section>", "<b><p>"])
+def test_broken_markup_is_read_in_linear_time(extractor, part):
+    text = "We walked along the river. It was a fine day, and dinner was at home."
+    assert main_texts([f"<article><p>{text}</p></article>" + part * 20_000], extractor)[0].startswith(text)
+
+
 def test_odd_pages(spark, extractor):
     text = "We walked along the river. It was a fine day, and dinner was at home."
     pages = [(1, f"<body><nav><a href=x>Home</a></nav><article><p>{text}&nbsp;A &amp; B<p>{text}</article><script>x='<p>'</script>", "x"),

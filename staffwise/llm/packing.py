@@ -171,9 +171,13 @@ def pack(pieces: DataFrame, order: list[str], tokens: int = SEQUENCE_TOKENS) ->
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of every document with its place in a sequence; see ``token_pieces`` and ``pack``.
+    """Every piece of every document with its token ``ids`` and its place in a sequence; see ``token_pieces`` and ``pack``.
 
-    Rows that repeat a key are packed like any other document.
+    A sequence is the ``ids`` of its pieces in the order of ``offset``. Rows that
+    repeat a key are packed like any other document.
     """
-    pieces = materialize(token_pieces(docs, ranks_file, key, text, tokens))
-    return pack(pieces, ["id", "piece", "ids_crc32"], tokens).withColumnRenamed("id", key)
+    pieces = materialize(token_pieces(docs, ranks_file, key, text, tokens, with_ids=True).withColumn("_row", F.monotonically_increasing_id()))
+    # Places are found without the ids, which then move once.
+    placed = pack(pieces.drop("ids"), ["id", "piece", "ids_crc32"], tokens)
+    whole = placed.hint("shuffle_hash").join(pieces.select("_row", "ids"), "_row")
+    return whole.drop("_row").withColumnRenamed("id", key)

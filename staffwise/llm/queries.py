@@ -49,8 +49,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token pieces with their place in sequences of 2048 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+    """All documents as token pieces, each by its length and a checksum, with their place in sequences of 2048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_file()).drop("ids")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

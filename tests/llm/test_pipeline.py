@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from staffwise.llm.packing import END_ID, load_encoding
+from staffwise.llm.queries import tokenizer_file
 from staffwise.sources.tables import table_path
 
 
@@ -34,3 +36,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert rows[95].text is None
     packed = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in packed} == set(rows)
+    encoding = load_encoding(tokenizer_file())
+    for doc_id, row in rows.items():
+        ids = [i for r in sorted((r for r in packed if r.doc_id == doc_id), key=lambda r: r.piece) for i in r.ids]
+        assert ids[-1] == END_ID and encoding.decode(ids[:-1]) == (row.text or "")

@@ -87,6 +87,7 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     for r in pack_documents(docs, RANKS).collect():
         ids = np.array(tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [0], "<u4")
         assert zlib.crc32(ids[r.start:r.start + r.length].tobytes()) == r.ids_crc32
+        assert r.ids == ids[r.start:r.start + r.length].tolist()
         assert r.piece == 0 or r.length == 2048
         total[r.doc_id] += r.length
         assert len(ids) >= total[r.doc_id]

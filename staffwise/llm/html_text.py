@@ -38,6 +38,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template iframe object svg math head title select option button textarea canvas audio video".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
+# What may stand in a head. Anything else ends it, also without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # An element that a new one of the same kind ends, and where the search for it stops.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
@@ -104,7 +106,13 @@ def read_page(source: str) -> Page:
                 page.pieces.append((open_[index - 1][1], " "))
         del open_[index:]
 
+    def end_head() -> None:
+        if open_[-1][0] == "head":
+            close(len(open_) - 1)
+
     def text(raw: str) -> None:
+        if hidden and raw.strip():
+            end_head()
         if raw and not hidden:
             decoded = html.unescape(raw)
             element = page.elements[open_[-1][1]]
@@ -131,6 +139,8 @@ def read_page(source: str) -> Page:
                 if tag in INLINE and open_[k][0] not in INLINE:
                     break
             continue
+        if tag not in IN_HEAD:
+            end_head()
         if tag in ("html", "body"):
             continue
         if tag in VOID:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from staffwise.llm.boosting import boost
-from staffwise.llm.html_text import PageMaker, extract_pages, labelled, main_texts
+from staffwise.llm.html_text import PageMaker, extract_pages, labelled, main_texts, read_page
 from staffwise.llm.toxicity import SYMBOLS, Reader, fit_toxicity, letter_model, restore
 
 MILD = "the weather was fine and we walked along the river with friends before dinner at home".split()
@@ -78,3 +78,9 @@ def test_odd_pages(spark, extractor):
     got = {r.page_id: r.text for r in extract_pages(df, model=extractor).collect()}
     assert got[1] == f"{text} A & B {text}" and got[2] == got[3] == ""
     assert extract_pages(df.limit(0)).count() == 0
+
+
+def test_a_head_ends_without_an_end_tag():
+    head = "<html><head><title>Unseen</title><meta charset=utf-8><style>p {}</style>"
+    for behind in ("<body><p>All of the text.</p></body>", "<p>All of the text.</p>", "All of <b>the</b> text.", "</head><body>All of the text.", "<br>All of the text."):
+        assert "".join(text for _, text in read_page(head + behind + "</html>").pieces).split() == ["All", "of", "the", "text."]

@@ -24,13 +24,15 @@ from staffwise.llm.columns import per_text
 class Rule:
     """A kind of secret: ``lead`` then ``body``, kept if the body has ``least`` characters.
 
-    The longest lead must leave the whole body to be matched behind it.
+    The longest lead must leave the whole body to be matched behind it. Where
+    ``rest`` follows the body, it belongs to the secret too.
     """
 
     kind: str
     lead: str
     body: str
     least: int = 1
+    rest: str = ""
 
 
 BASE_RULES = (
@@ -38,8 +40,14 @@ BASE_RULES = (
     Rule("access", "", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", "", r"[0-9a-f]{24,}", 24),
 )
+# What stands between the lines of a key: line ends, also written as escapes, and marks of quoting.
+_GAP = r"""(?:[\x20\t\r\n"',>#*]|\\+[nrt])"""
+_KEY_HEADER = r"(?:(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)"
+# A key reaches to its END line. One that is cut off has its full lines and the run behind them.
+KEY_LINES = (rf"(?:(?:{_GAP}|{_KEY_HEADER}|[A-Za-z0-9+/=])*-----END [A-Z ]*PRIVATE KEY-----"
+             rf"|(?:{_GAP}+{_KEY_HEADER})*(?:{_GAP}+[A-Za-z0-9+/]{{24,}}=*)+(?:{_GAP}+[A-Za-z0-9+/]+=*)?)")
 MORE_RULES = (
-    Rule("private_key", "", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_LINES),
     Rule("web_token", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("host_token", "", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat_token", "", r"xox[abprs]-[A-Za-z0-9-]+", 15),
@@ -82,10 +90,15 @@ def _in_code_points(data: bytes, spans: list[tuple[str, int, int]]) -> list[dict
     return out
 
 
+def _parts(rules: tuple[Rule, ...]) -> list[tuple]:
+    """The automata of each rule's lead, if it has one, and of what follows."""
+    return [(compile_rules([r.lead]) if r.lead else None, compile_rules([f"{r.body}(?:{r.rest})?" if r.rest else r.body])) for r in rules]
+
+
 def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """The secrets of a text: kind, start and end, ordered by start, then as the rules are listed."""
     starts = compile_rules([r.lead + r.body for r in rules], backwards=True, anywhere=True)
-    parts = [(compile_rules([r.lead]) if r.lead else None, compile_rules([r.body])) for r in rules]
+    parts = _parts(rules)
     return per_text(lambda: Scanner(rules, starts, parts).spans, SPANS, _ARROW_SPANS)(text)
 
 
@@ -101,7 +114,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", ru
     included, are unchanged.
     """
     starts = compile_rules([r.lead + r.body for r in rules], backwards=True, anywhere=True)
-    parts = [(compile_rules([r.lead]) if r.lead else None, compile_rules([r.body])) for r in rules]
+    parts = _parts(rules)
 
     def make():
         scanner = Scanner(rules, starts, parts)

@@ -41,6 +41,19 @@ def test_secrets_of_odd_rows(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: random characters between the usual lines.
+    choose = random.Random(2)
+    lines = ["".join(choose.choice("ABCxyz019+/") for _ in range(64)) for _ in range(5)] + ["Qx9/a+=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    encrypted = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    keys = [gap.join([begin, *lines, end]) for gap in ("\n", "\r\n", " ", "\\n")] + ["\n".join([begin, *encrypted, *lines, end]), "\n".join([begin, *lines])]
+    texts = [f"é before {k}{after}" for k in keys for after in ("", "\n\n(after)")] + [f"A file with {begin} (see above) holds a key."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    masked = [r.text for r in mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == ["é before [secret]", "é before [secret]\n\n(after)"] * len(keys) + ["A file with [secret] (see above) holds a key."]
+
+
 def test_license_phrases_and_near_notices():
     found = LicenseFinder()("Ünder the MIT-License.\nLicensed under the Apache Licence, Versoin 2.0. mit license".encode())
     assert found["n_words"] == 14

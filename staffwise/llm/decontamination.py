@@ -6,13 +6,18 @@ those of the benchmark. A re-parameterised question keeps the template and
 swaps values consistently, so where windows line up, every value of the
 question must stand for the same value throughout the document's passage.
 
-Questions shorter than a window are not looked for: so few words occur by
-chance. A null text is empty. Rows without a key take no part.
+Windows of the plain words are hashed and joined too, as other capitals or
+punctuation give a copy another template. A question shorter than a window is
+looked for as a whole, in its own words only.
+
+A null text is empty. Rows without a key take no part.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +43,39 @@ cent cents dollar dollars euro euros percent degrees mph kmh watt watts volt vol
 
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
 
+# Apostrophes and invisible characters do not part a word.
+JOINING = "'\u2018\u2019\u02bc\uff07"
+
 WINDOWS = "key bigint, position int, length int, window bigint, slots array<string>"
 _UNIT_HASHES = np.sort(read_words([u.encode() for u in sorted(UNITS)]).hashes)
 
 
+@lru_cache(maxsize=1)
+def _folded() -> np.ndarray:
+    """What each character up to U+1FFFF counts as: punctuation as a blank, letters beyond ASCII in lower case."""
+    table = np.arange(0x20000, dtype="<u4")
+    for code in range(128, len(table)):
+        character = chr(code)
+        kind, lower = unicodedata.category(character), character.lower()
+        if kind == "Cf" or character in JOINING:
+            table[code] = ord("'")
+        elif kind[0] in "PSZ":
+            table[code] = ord(" ")
+        elif len(lower) == 1:
+            table[code] = ord(lower)
+    return table
+
+
+def without_marks(data: bytes) -> bytes:
+    """A text whose words do not depend on its punctuation. ASCII capitals stay, as they tell names."""
+    if not data.isascii():
+        codes = np.frombuffer(data.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+        table = _folded()
+        codes = np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], codes)
+        data = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+    return data.replace(b"'", b"")
+
+
 def template_codes(words: Words) -> np.ndarray:
     """Word hashes with placeholders: for words with a digit, for units behind a number, and for
     capitalised words inside a sentence."""
@@ -54,11 +88,14 @@ def template_codes(words: Words) -> np.ndarray:
     return codes
 
 
-def template_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_WORDS, wanted: np.ndarray | None = None) -> DataFrame:
-    """The template windows of every text, or only those whose hash is in ``wanted``.
+def text_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_WORDS, wanted: np.ndarray | None = None,
+                 shorter: list[int] | None = None) -> DataFrame:
+    """The template and plain windows of every text, or only those whose hash is in ``wanted``.
 
-    ``position`` counts template words from 0, ``length`` is how many the text
-    has, ``slots`` holds the window's numbers, names and units in order.
+    ``position`` counts words from 0, ``length`` is how many the text has,
+    ``slots`` holds a template window's numbers, names and units in order. Plain
+    windows also have the lengths in ``shorter``; without it, a text of fewer
+    than ``words`` words is one window.
     """
     wanted = None if wanted is None else np.sort(wanted)
 
@@ -69,17 +106,25 @@ def template_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_
             likely[wanted & (len(likely) - 1)] = True
         for batch in batches:
             for keys, group in grouped(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
-                read = read_words(group)
+                read = read_words([without_marks(t) for t in group])
                 codes = template_codes(read)
-                hashes = run_hashes(codes, words).view(np.int64)
+                template, plain = (run_hashes(c, words).view(np.int64) for c in (codes, read.hashes))
                 at = read.runs(words)
-                if wanted is not None:
-                    at = at[likely[hashes[at] & (len(likely) - 1)]]
-                    at = at[np.isin(hashes[at], wanted)]
+                # A window without numbers, names and units is its own template.
+                kinds = [(at, template, True), (at[template[at] != plain[at]], plain, False)]
+                for length in range(1, words) if shorter is None else shorter:
+                    at = read.runs(length)
+                    if shorter is None:
+                        at = at[np.diff(read.first)[read.text[at]] == length]
+                    kinds.append((at, run_hashes(read.hashes, length).view(np.int64), False))
                 rows = []
-                for i, t in zip(at.tolist(), read.text[at].tolist()):
-                    slots = [read.data[read.starts[j]:read.ends[j]].decode().lower() for j in range(i, i + words) if codes[j] <= UNIT]
-                    rows.append((keys[t], i - int(read.first[t]), int(read.first[t + 1] - read.first[t]), int(hashes[i]), slots))
+                for at, hashes, is_template in kinds:
+                    if wanted is not None:
+                        at = at[likely[hashes[at] & (len(likely) - 1)]]
+                        at = at[np.isin(hashes[at], wanted)]
+                    for i, t in zip(at.tolist(), read.text[at].tolist()):
+                        slots = [read.data[read.starts[j]:read.ends[j]].decode().lower() for j in range(i, i + words) if codes[j] <= UNIT] if is_template else []
+                        rows.append((keys[t], i - int(read.first[t]), int(read.first[t + 1] - read.first[t]), int(hashes[i]), slots))
                 if rows:
                     yield _batch(rows)
 
@@ -91,20 +136,21 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["key", "position", "length", "window", "slots"])
 
 
-def _covered(positions: Column, words: int) -> Column:
+def _covered(positions: Column, words: Column) -> Column:
     """How many words the windows at the given positions cover together."""
     ordered = F.array_sort(positions)
-    gaps = F.zip_with(F.slice(ordered, F.lit(2), F.size(ordered)), ordered, lambda b, a: F.least(b - a, F.lit(words)))
+    gaps = F.zip_with(F.slice(ordered, F.lit(2), F.size(ordered)), ordered, lambda b, a: F.least(b - a, words))
     # The last position has no follower: its gap is null and counts as a whole window.
-    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.coalesce(gap, F.lit(words)))
+    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.coalesce(gap, words))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                        item_text: str = "text", words: int = WINDOW_WORDS, coverage: float = COVERAGE) -> DataFrame:
     """``(key, item_key, coverage)`` for every document that holds at least ``coverage`` of a question."""
-    asked = materialize(template_windows(benchmark, item_key, item_text, words))
+    asked = materialize(text_windows(benchmark, item_key, item_text, words))
     wanted = asked.select("window").distinct().limit(FILTER_WINDOWS + 1).toPandas()["window"].to_numpy(np.int64)
-    found = template_windows(docs, key, text, words, wanted if len(wanted) <= FILTER_WINDOWS else None)
+    shorter = sorted(r["length"] for r in asked.where(F.col("length") < words).select("length").distinct().collect())
+    found = text_windows(docs, key, text, words, wanted if len(wanted) <= FILTER_WINDOWS else None, shorter)
     asked = asked.select(F.col("key").alias("item"), F.col("position").alias("at"), F.col("length").alias("item_words"), "window",
                          F.col("slots").alias("item_slots"))
     if len(wanted) <= FILTER_WINDOWS // 40:
@@ -115,7 +161,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set("swaps"))).alias("swaps"))
     consistent = F.size("swaps") == F.size(F.array_distinct("swaps.item_slots"))
     whole = aligned.where(consistent).groupBy("key", "item", "item_words").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-    share = _covered(F.col("places"), words) / F.col("item_words")
+    share = _covered(F.col("places"), F.least(F.lit(words), F.col("item_words"))) / F.col("item_words")
     return whole.select(F.col("key").alias(key), F.col("item").alias(item_key), share.alias("coverage")).where(F.col("coverage") >= coverage)
 
 

@@ -92,3 +92,14 @@ def test_questions_are_found_with_other_values(spark):
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == 4
     assert find_contamination(docs, items.limit(0)).count() == find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_questions_are_found_with_other_marks_and_capitals(spark):
+    question = "In March, Alice's brother asked: \"Why does Bob own 3 boats?\" Nobody in Élan-sur-Mer - not even Carla - could tell."
+    bare = "".join(c for c in question if c.isalnum() or c in " -").replace("-", " ")
+    copies = [bare, question.title().replace("'S", "'s"), question.upper(), question.replace("'", "’").replace('"', "“").replace(" - ", "—"), "so what is the CAPITAL of france"]
+    docs = spark.createDataFrame([(i, f"Some words first. {t} And more", "x", 1) for i, t in enumerate(copies)] + [(9, "What is the capital of Spain?", "x", 1)], DOCS)
+    items = spark.createDataFrame([(7, question), (8, "What is the capital of France?")], "item_id BIGINT, text STRING")
+    found = find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 7), (2, 7), (3, 7), (4, 8)]
+    assert all(r.coverage <= 1 for r in found)

@@ -1,24 +1,29 @@
-"""Passages that occur in several documents, found with a sparse suffix array.
+"""Passages that occur more than once, in several documents or in one, found with a sparse suffix array.
 
 Only some suffixes of a document are kept: in every eight neighbouring places,
 the one whose next words hash lowest. The choice depends on content alone, so
 two documents that share a passage keep the same places in it. The kept suffixes
 are sorted over the cluster by a hash of their first 44 words; neighbours with
 equal hashes are aligned, and their matches are extended word by word to the
-left and right in the texts themselves.
+left and right in the texts themselves. Where a document has the same start
+again, one place per document is sorted; the others are then aligned with the
+document that the first was, or else with the place before them.
 
 Every passage of 51 or more words that two documents share is found, and no
-reported passage is shorter than 44 words. Words are compared in lower case
+reported passage is shorter than 44 words. Within one document, copies lie at
+least 44 words apart, so a short phrase said over and over is none. Words are compared in lower case
 without punctuation. A null text is empty; rows without a key take no part.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.llm.columns import utf8_texts
@@ -30,13 +35,22 @@ SPACING = 8
 # Words whose hash decides which suffixes are kept.
 CHOICE_WORDS = 4
 
-SUFFIXES = "start bigint, id bigint, place int"
+SUFFIXES = "start bigint, id bigint, place int, earlier int"
 LINKS = "start bigint, id bigint, place int, before_id bigint, before_place int"
 PASSAGES = "id bigint, first bigint, last bigint, n_words int, other_id bigint, other_first bigint, other_last bigint"
 
 
+def _spread(places: list[int]) -> Iterable[tuple[int, int]]:
+    """(index, index of the one before) of the later places of one start. Where they lie close, as in a
+    phrase said over and over, some are left out, but matches from the rest still cover everything."""
+    at = 0
+    while at < len(places) - 1:
+        before, at = at, max(at + 1, bisect_left(places, places[at] + MATCH_WORDS) - 1)
+        yield at, before
+
+
 def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    """(hash of the first words, document, place) of the suffixes that are kept, each start once per document."""
+    """(hash of the first words, document, place, earlier place of the same start) of the suffixes that are kept."""
     for batch in batches:
         for keys, group in grouped(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
             words = read_words(group)
@@ -49,10 +63,18 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             lowest = np.lib.stride_tricks.sliding_window_view(order, SPACING).argmin(axis=1) + np.arange(len(order) - SPACING + 1)
             lowest = lowest[text[:len(lowest)] == text[SPACING - 1:]]
             kept = np.unique(lowest)
-            kept = kept[np.unique(np.stack([text[kept].view(np.uint64), starts[kept]]), axis=1, return_index=True)[1]] if len(kept) else kept
+            kept = kept[np.lexsort((kept, starts[kept], text[kept]))]
+            new = np.ones(len(kept), bool)
+            new[1:] = (text[kept][1:] != text[kept][:-1]) | (starts[kept][1:] != starts[kept][:-1])
+            place = (places[kept] - words.first[text[kept]]).astype(np.int32)
+            edges = np.append(np.flatnonzero(new), len(kept))
+            later = [(a + i, a + j) for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 for i, j in _spread(place[a:b].tolist())]
+            at, before = np.array(later, np.int64).reshape(-1, 2).T
+            rows = np.concatenate([edges[:-1], at])
+            earlier = np.concatenate([np.zeros(len(edges) - 1, np.int32), place[before]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(starts[kept].view(np.int64)), pa.array(np.array(keys, np.int64)[text[kept]]),
-                 pa.array((places[kept] - words.first[text[kept]]).astype(np.int32))], names=["start", "id", "place"])
+                [pa.array(starts[kept[rows]].view(np.int64)), pa.array(np.array(keys, np.int64)[text[kept[rows]]]), pa.array(place[rows]),
+                 pa.array(earlier, mask=np.arange(len(rows)) < len(edges) - 1)], names=["start", "id", "place", "earlier"])
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -77,26 +99,27 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
 
 
 def _extend(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    """Aligned places of two documents become passages, each reported for both."""
+    """Aligned places of two documents, or of one with itself, become passages, each reported for both sides."""
     for batch in batches:
         rows: list[tuple] = []
-        ids, others, shifts, places = (batch.column(k).to_pylist() for k in range(4))
-        for id_, other, shift, found, a, b in zip(ids, others, shifts, places, utf8_texts(batch.column(4)), utf8_texts(batch.column(5))):
+        ids, others, places = (batch.column(k).to_pylist() for k in range(3))
+        for id_, other, found, a, b in zip(ids, others, places, utf8_texts(batch.column(3)), utf8_texts(batch.column(4))):
             one, two = read_words([a]), read_words([b])
-            low, high = max(0, shift), min(len(one.starts), len(two.starts) + shift)
-            same = one.hashes[low:high] == two.hashes[low - shift:high - shift]
-            breaks = np.flatnonzero(~same) + low
-            done = -1
-            for place in sorted(found):
-                if place < done:
-                    continue
-                k = int(np.searchsorted(breaks, place))
-                first = int(breaks[k - 1]) + 1 if k else low
-                done = int(breaks[k]) if k < len(breaks) else high
-                if done - first >= MATCH_WORDS:
-                    spans = [_span(one, first, done), _span(two, first - shift, done - shift)]
-                    rows.append((id_, *spans[0], done - first, other, *spans[1]))
-                    rows.append((other, *spans[1], done - first, id_, *spans[0]))
+            for shift, aligned in groupby(sorted((p["shift"], p["place"]) for p in found), lambda p: p[0]):
+                low, high = max(0, shift), min(len(one.starts), len(two.starts) + shift)
+                same = one.hashes[low:high] == two.hashes[low - shift:high - shift]
+                breaks = np.flatnonzero(~same) + low
+                done = -1
+                for _, place in aligned:
+                    if place < done:
+                        continue
+                    k = int(np.searchsorted(breaks, place))
+                    first = int(breaks[k - 1]) + 1 if k else low
+                    done = int(breaks[k]) if k < len(breaks) else high
+                    if done - first >= MATCH_WORDS:
+                        spans = [_span(one, first, done), _span(two, first - shift, done - shift)]
+                        rows.append((id_, *spans[0], done - first, other, *spans[1]))
+                        rows.append((other, *spans[1], done - first, id_, *spans[0]))
         if rows:
             types = [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 3
             names = ["id", "first", "last", "n_words", "other_id", "other_first", "other_last"]
@@ -110,8 +133,21 @@ def _span(words, first: int, end: int) -> tuple[int, int]:
     return start, start + len(words.data[a:b].decode("utf-8", "replace"))
 
 
+def _later_links(later: DataFrame, links: DataFrame) -> DataFrame:
+    """Links for the later places of a start in a document: to another document that has it, or to the earlier place."""
+    def end(id_: str, place: str) -> Column:
+        return F.struct(F.col(id_).alias("id"), F.col(place).alias("place"))
+
+    both = links.select("start", "id", end("before_id", "before_place").alias("by")).union(links.select("start", "before_id", end("id", "place")))
+    by = lookup_join(both, later.select("start", "id").distinct(), ["start", "id"], how="left_semi").groupBy("start", "id").agg(F.min("by").alias("by"))
+    pairs = later.join(by, ["start", "id"], "left").select("start", end("id", "place").alias("a"), F.coalesce("by", end("id", "earlier")).alias("b"))
+    pairs = pairs.where((F.col("a.id") != F.col("b.id")) | (F.col("a.place") - F.col("b.place") >= MATCH_WORDS))
+    pairs = pairs.select("start", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return pairs.select("start", "a.id", "a.place", F.col("b.id").alias("before_id"), F.col("b.place").alias("before_place"))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's passages that another one shares, with one place where they recur.
+    """Each document's passages that occur again, there or in another one, with one place where they recur.
 
     Returns the key, ``first`` and ``last`` (code points, end exclusive),
     ``n_words``, ``other_id``, ``other_first`` and ``other_last``.
@@ -119,16 +155,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     suffixes = materialize(texts.mapInArrow(_suffixes, SUFFIXES))
     order = ["start", "id", "place"]
-    links = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, LINKS))
+    firsts = suffixes.where("earlier IS NULL").drop("earlier")
+    links = materialize(firsts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, LINKS))
     # Two rows per task of the sort are left: the ends of its range.
     ends = Window.orderBy(*order)
     ends = links.where("before_id IS NULL").select(
         *order, F.when(F.lag("start").over(ends) == F.col("start"), F.lag("id").over(ends)).alias("before_id"), F.lag("place").over(ends).alias("before_place"))
     links = links.where("before_id IS NOT NULL").unionByName(ends.where("before_id != id"))
-    aligned = materialize(links.groupBy("id", F.col("before_id").alias("other"), (F.col("place") - F.col("before_place")).alias("shift"))
-                          .agg(F.collect_set("place").alias("places")))
+    links = links.unionByName(_later_links(suffixes.where("earlier IS NOT NULL"), links))
+    aligned = materialize(links.groupBy("id", F.col("before_id").alias("other")).agg(
+        F.collect_set(F.struct((F.col("place") - F.col("before_place")).alias("shift"), "place")).alias("places")))
     involved = aligned.select("id").union(aligned.select("other")).distinct()
     shared = materialize(lookup_join(texts, involved, ["id"], how="left_semi"))
     pairs = aligned.join(shared, "id").join(shared.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
-    found = pairs.select("id", "other", "shift", "places", "text", "other_text").mapInArrow(_extend, PASSAGES)
+    found = pairs.select("id", "other", "places", "text", "other_text").mapInArrow(_extend, PASSAGES)
     return found.withColumnRenamed("id", key)

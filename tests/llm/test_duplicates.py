@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import xxhash
 
@@ -103,3 +104,14 @@ def test_questions_are_found_with_other_marks_and_capitals(spark):
     found = find_contamination(docs, items).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (1, 7), (2, 7), (3, 7), (4, 8)]
     assert all(r.coverage <= 1 for r in found)
+
+
+def test_every_place_of_a_passage_is_found(spark):
+    shared, own = " ".join(words(99, 60)), " ".join(words(98, 70))
+    gaps = [" ".join(words(s, 20)) for s in range(10)]
+    texts = {1: f"{gaps[0]} {shared} {gaps[1]} {shared} {gaps[2]}", 2: f"{gaps[3]} {shared} {gaps[4]}", 3: f"{gaps[5]} {own} {gaps[6]} {own} {gaps[7]}",
+             4: f"{gaps[8]} {shared} {gaps[9]} {shared}"}
+    found = repeated_passages(spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], DOCS)).collect()
+    assert all(texts[r.doc_id][r.first:r["last"]] == texts[r.other_id][r.other_first:r.other_last] for r in found)
+    expected = {(i, m.start()) for i, t in texts.items() for p in (shared, own) for m in re.finditer(p, t)}
+    assert {(r.doc_id, r.first) for r in found} == expected

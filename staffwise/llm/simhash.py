@@ -136,20 +136,39 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, tile_rows: int = TIL
     return rows.mapInArrow(_compare(distance), "a bigint, b bigint")
 
 
+def _first_rows(prints: DataFrame, distance: int) -> DataFrame:
+    """Per ``fingerprint`` the smallest ``row`` of its component, as ``first``."""
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min("row").alias("row")))
+    # Fingerprints are linked by themselves: two of them may have the same key.
+    parts = smallest_reachable(fingerprint_links(classes.select("fingerprint", F.col("fingerprint").alias("id")), distance))
+    linked = materialize(classes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    least = linked.groupBy("component").agg(F.min("row").alias("first"))
+    linked = lookup_join(linked, least, ["component"]).select("fingerprint", "first")
+    return classes.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("first", "row").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, distance: int = 4) -> DataFrame:
     """Per document its ``fingerprint`` (BIGINT) and ``component_id``, the smallest key it is linked to.
 
     Returns the key and these two columns.
     """
-    prints = materialize(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), simhash(F.col(text), words).alias("fingerprint")))
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    parts = smallest_reachable(fingerprint_links(classes, distance))
-    classes = classes.join(parts, classes.id == parts.node, "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(classes, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    prints = materialize(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("row"), simhash(F.col(text), words).alias("fingerprint")))
+    return prints.join(_first_rows(prints, distance), "fingerprint").select(F.col("row").alias(key), "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller key. Rows without a key stay."""
-    found = near_duplicates(docs, key, text, words, distance)
-    extra = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_extra")).distinct()
-    return docs.join(extra, docs[key] == extra["_extra"], "left_anti")
+    """One row of each group of near-duplicates: that with the smallest key, then the smallest hash of its text.
+    Rows without a key stay."""
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    prints = materialize(docs.where(F.col(key).isNotNull()).select(row.alias("row"), simhash(F.col(text), words).alias("fingerprint")))
+    found = materialize(prints.join(_first_rows(prints, distance), "fingerprint").groupBy("row", "first").agg(F.count(F.lit(1)).alias("n")))
+
+    def joined(rows: DataFrame, some: DataFrame, how: str) -> DataFrame:
+        some = some.select(F.col("row.key").alias("_key"), F.col("row.hash").alias("_hash"))
+        return rows.join(some, (rows[key] == some["_key"]) & (F.xxhash64(rows[text]) == some["_hash"]), how)
+
+    kept = joined(docs, found.where("row != first"), "left_anti")
+    repeated = found.where("row = first AND n > 1")
+    if repeated.isEmpty():
+        return kept
+    return joined(kept, repeated, "left_anti").unionByName(joined(kept, repeated, "left_semi").dropDuplicates([key, text]))

@@ -115,3 +115,11 @@ def test_every_place_of_a_passage_is_found(spark):
     assert all(texts[r.doc_id][r.first:r["last"]] == texts[r.other_id][r.other_first:r.other_last] for r in found)
     expected = {(i, m.start()) for i, t in texts.items() for p in (shared, own) for m in re.finditer(p, t)}
     assert {(r.doc_id, r.first) for r in found} == expected
+
+
+def test_copies_are_dropped_by_row(spark):
+    one, two, three, four = (" ".join(words(s, 40)) for s in range(4))
+    rows = [(1, one), (5, one), (5, two), (5, three), (6, four), (6, four), (6, four), (7, four), (None, one)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], DOCS)
+    kept = sorted((r.doc_id or 0, r.text) for r in drop_near_duplicates(docs).collect())
+    assert kept == sorted([(0, one), (1, one), (5, two), (5, three), (6, four)])

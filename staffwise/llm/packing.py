@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -36,6 +37,11 @@ PIECES = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 
+# The pattern's engine runs out of stack on very long white space, so such runs are merged without it.
+_LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
+# Pieces are handed on when they hold so many tokens.
+HELD_TOKENS = 1 << 18
+
 
 def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     """The byte-pair vocabulary held as lines of base64 token and rank."""
@@ -44,6 +50,22 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str, special: bool = True) -> np.ndarray:
+    """The ids of a text of any length; ``special`` tells whether ``<|endoftext|>`` in it is the special token."""
+    allowed = {SPECIAL} if special else set()
+
+    def plain(part: str) -> np.ndarray:
+        return encoding.encode_to_numpy(part, allowed_special=allowed, disallowed_special=())
+
+    parts, done = [], 0
+    for run in _LONG_BLANKS.finditer(text):
+        # The last white space before a word belongs to the word.
+        end = run.end() - (run.end() < len(text))
+        parts += [plain(text[done:run.start()]), np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+        done = end
+    return np.concatenate([*parts, plain(text[done:])]) if parts else plain(text)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text",
                  tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """The pieces of every document: ``id``, ``piece`` from 0, ``start`` in the document, ``length``,
@@ -56,23 +78,31 @@ def token_pieces(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: st
         encoding = load_encoding(ranks_file)
         for batch in batches:
             rows: list[tuple] = []
+            held = 0
             for key_value, data in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
-                ids = np.append(encoding.encode_to_numpy(data.decode("utf-8", "replace"), allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(encoding, data.decode("utf-8", "replace")), END_ID).astype("<u4")
                 ends = range(len(ids) % tokens or tokens, len(ids) + 1, tokens)
                 start = 0
                 for piece, end in enumerate(ends):
                     part = ids[start:end]
                     rows.append((key_value, piece, start, len(part), zlib.crc32(part.tobytes()), part if with_ids else None))
                     start = end
-            columns = list(zip(*rows)) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(columns, _PIECE_TYPES[:6 if with_ids else 5])],
-                names=["id", "piece", "start", "length", "ids_crc32", "ids"][:6 if with_ids else 5])
+                held += len(ids)
+                if held > HELD_TOKENS:
+                    yield _piece_batch(rows, with_ids)
+                    rows, held = [], 0
+            yield _piece_batch(rows, with_ids)
 
     return docs.select(F.col(key).cast("bigint"), F.col(text)).mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
 
 
-_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+_PIECE_FIELDS = [("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))]
+
+
+def _piece_batch(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
+    fields = _PIECE_FIELDS if with_ids else _PIECE_FIELDS[:-1]
+    columns = list(zip(*rows)) if rows else [[]] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, (_, t) in zip(columns, fields)], names=[name for name, _ in fields])
 
 
 @dataclass(frozen=True)
@@ -170,13 +200,18 @@ def pack(pieces: DataFrame, order: list[str], tokens: int = SEQUENCE_TOKENS) ->
     )
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of every document with its token ``ids`` and its place in a sequence; see ``token_pieces`` and ``pack``.
+def pack_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", tokens: int = SEQUENCE_TOKENS,
+                   with_ids: bool = True) -> DataFrame:
+    """Every piece of every document with its place in a sequence and, unless left out, its token ``ids``;
+    see ``token_pieces`` and ``pack``.
 
     A sequence is the ``ids`` of its pieces in the order of ``offset``. Rows that
     repeat a key are packed like any other document.
     """
-    pieces = materialize(token_pieces(docs, ranks_file, key, text, tokens, with_ids=True).withColumn("_row", F.monotonically_increasing_id()))
+    pieces = token_pieces(docs, ranks_file, key, text, tokens, with_ids)
+    if not with_ids:
+        return pack(materialize(pieces), ["id", "piece", "ids_crc32"], tokens).withColumnRenamed("id", key)
+    pieces = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
     # Places are found without the ids, which then move once.
     placed = pack(pieces.drop("ids"), ["id", "piece", "ids_crc32"], tokens)
     whole = placed.hint("shuffle_hash").join(pieces.select("_row", "ids"), "_row")

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staffwise.llm.packing import pack_documents, plan_sequences
+from staffwise.llm.packing import load_encoding, pack_documents, plan_sequences, token_ids
 from staffwise.llm.topk import top_k
 from staffwise.llm.url_filter import build_cascade, in_cascade, judge_urls
 
@@ -95,3 +95,9 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     check_sequences(places)
     assert total[4] == len(tokenizer.encode(texts[4]).ids) + 1 and total[2] == total[3] == 1
     assert pack_documents(docs.limit(0), RANKS).count() == 0
+
+
+def test_long_white_space_gives_the_ids_of_the_tokenizer():
+    encoding, plain = load_encoding(RANKS), Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    for text in ("a" + " " * 2_000_000 + "b  c", " " * 6000, "x" + " \n" * 5000 + "!", " " * 7000 + "\n" + "\t" * 6000 + "\u00e9 <|endoftext|>", "a\x1c" + " " * 6000 + "\x1cb"):
+        assert token_ids(encoding, text).tolist() == plain.encode(text, add_special_tokens=False).ids

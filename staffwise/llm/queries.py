@@ -11,6 +11,7 @@ from staffwise.llm.columns import hex16
 from staffwise.llm.decontamination import find_contamination
 from staffwise.llm.html_text import extracted, fit_extractor
 from staffwise.llm.licenses import find_licenses
+from staffwise.llm.manifest import manifest, row_digest
 from staffwise.llm.packing import pack_documents
 from staffwise.llm.repeats import repeated_passages
 from staffwise.llm.secrets import BASE_RULES, find_secrets
@@ -50,7 +51,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces, each by its length and a checksum, with their place in sequences of 2048 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), tokenizer_file()).drop("ids")
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_file(), with_ids=False)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +120,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     texts = pages.select("page_id", "url", extracted(F.col("html"), fit_extractor(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its digest, its proof up to the root of all sources, and whether it still verifies
+    after documents with an even CRC-32 of their id have lost their line breaks."""
+    docs = _table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    claimed = leaf(F.when(altered, F.translate("text", "\n", "")).otherwise(F.col("text")))
+    found = manifest(docs, F.col("doc_id"), F.col("source"), leaf(F.col("text")), claimed)
+    return found.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")

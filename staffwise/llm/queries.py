@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffwise.llm.alignment import align_tokenizers
 from staffwise.llm.columns import hex16
 from staffwise.llm.decontamination import find_contamination
 from staffwise.llm.html_text import extracted, fit_extractor
@@ -15,6 +16,7 @@ from staffwise.llm.manifest import manifest, row_digest
 from staffwise.llm.packing import pack_documents
 from staffwise.llm.repeats import repeated_passages
 from staffwise.llm.secrets import BASE_RULES, find_secrets
+from staffwise.llm.set_join import jaccard_components
 from staffwise.llm.simhash import near_duplicates
 from staffwise.llm.topk import top_k
 from staffwise.llm.toxicity import ToxicityModel, fit_toxicity
@@ -22,15 +24,16 @@ from staffwise.llm.url_filter import judge_urls
 from staffwise.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The vocabulary file; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+def tokenizer_file(folder: str | None = None, name: str = RANKS_FILE) -> str:
+    """A vocabulary file; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,3 +137,13 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     claimed = leaf(F.when(altered, F.translate("text", "\n", "")).otherwise(F.col("text")))
     found = manifest(docs, F.col("doc_id"), F.col("source"), leaf(F.col("text")), claimed)
     return found.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of a byte-pair and a SentencePiece vocabulary cover the same text."""
+    return align_tokenizers(_table(spark, folder, "documents"), tokenizer_file(), tokenizer_file(name=PIECES_FILE))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the smallest document it is linked to by a Jaccard similarity of 0.9 over shingles of three words."""
+    return jaccard_components(_table(spark, folder, "documents"), words=3, percent=90)

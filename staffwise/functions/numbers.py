@@ -61,17 +61,21 @@ def round_half_even(c: Column, decimals: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def exact_mean(c: Column) -> Column:
-    """Mean that does not depend on the order in which rows are added.
+def exact_sum(c: Column) -> Column:
+    """Sum that does not depend on the order in which rows are added; 0 if there are no values.
 
-    Values are summed as decimals with eight places and divided once. Those of
-    10**20 and more do not fit; they are added to the sum as DOUBLE, so only
-    with them can the last digits depend on the order. Nulls are left out.
+    Values are summed as decimals with eight places. What they have beyond these
+    is summed as DOUBLE: far too little to show in the result, save for values
+    of 10**20 and more, which do not fit and are added there as a whole.
     """
     exact = c.try_cast("decimal(28,8)")
-    rest = F.coalesce(F.sum(F.when(exact.isNull(), c)), F.lit(0.0))
-    total = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + rest
-    return F.when(F.count(c) > 0, total / F.count(c))
+    rest = F.sum(c - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
+
+
+def exact_mean(c: Column) -> Column:
+    """Mean of the known values, from their ``exact_sum``."""
+    return F.when(F.count(c) > 0, exact_sum(c) / F.count(c))
 
 
 def rounded_exact_mean(c: Column, value_decimals: int, decimals: int = 2) -> Column:

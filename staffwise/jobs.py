@@ -20,6 +20,7 @@ from staffwise.functions.dates import with_parsed_timestamp
 from staffwise.functions.numbers import with_parsed_decimal
 from staffwise.operators import distributions as dist
 from staffwise.operators import events as ev
+from staffwise.operators import hindsight, payroll, workforce
 from staffwise.operators import profiling as prof
 from staffwise.operators import reconciliation as rec
 from staffwise.operators import summaries as summ
@@ -29,6 +30,7 @@ from staffwise.operators.validation import (
 )
 from staffwise.plans.cleaning import Cleaning
 from staffwise.plans.etl import run_etl
+from staffwise.plans.refresh import refresh_employees
 from staffwise.plans.reporting import LONG_SCHEMA, full_run as run_full, report_bundle as bundle
 from staffwise.rules import CLEAN_COLUMNS, DEFAULT_AS_OF, Rules
 from staffwise.session import materialize
@@ -511,3 +513,46 @@ def salary_trend_by_department(spark: SparkSession, folder: str, as_of: _dt.date
 def hire_cohort_retention(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """For each month's new hires, how many are employed after each further month."""
     return trends.cohort_retention(_firsts(spark, folder), al)
+
+
+# ---------------------------------------------------------------- employee table and event feed together
+
+def refresh_employee_table(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF, table: str = TABLE) -> DataFrame:
+    """The clean employee table brought up to date with the personnel events.
+
+    Replaces table ``dipendenti`` and its summary views. Employees whose events
+    could not be applied, because several rows share their id, go to table
+    ``movimenti_da_rivedere``.
+    """
+    run = _cleaning(spark, folder, as_of)
+    refreshed = refresh_employees(run.survivors, _firsts_until(spark, folder, as_of), run.rules)
+    catalog.write_table(refreshed.review, "movimenti_da_rivedere")
+    stored = catalog.write_table(refreshed.clean, table)
+    catalog.register_views(spark, table)
+    return stored
+
+
+# ---------------------------------------------------------------- history analyses
+
+def _history_until(spark: SparkSession, folder: str, al: _dt.datetime) -> DataFrame:
+    return ev.history_intervals(_firsts_until(spark, folder, al))
+
+
+def payroll_cost_by_month(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly payroll cost per department, each salary counted for the time it was in force."""
+    return payroll.payroll_by_month(_history_until(spark, folder, al), al)
+
+
+def state_as_known_at(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """For every past month-end, the employees whose state late events have changed since."""
+    return hindsight.changed_in_hindsight(_firsts_until(spark, folder, al), al)
+
+
+def tenure_survival_by_department(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Estimated share of new hires still employed after any number of days, per department of hire."""
+    return workforce.tenure_survival(_firsts_until(spark, folder, al), al)
+
+
+def peak_headcount_by_department(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Highest headcount that each department and the company ever reached, when, and for how long."""
+    return workforce.peak_headcount(_history_until(spark, folder, al), al)

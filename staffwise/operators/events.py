@@ -66,9 +66,10 @@ def _sets_salary() -> Column:
     return F.col("tipo").isin(HIRE, SALARY_CHANGE) & F.coalesce(~F.isnan(s) & (s >= 0), F.lit(False))
 
 
-def field_updates(events: DataFrame) -> DataFrame:
+def field_updates(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each event as a partial state: the fields it sets, each stamped with the
-    event's order (null where the event does not set that field)."""
+    event's order (null where the event does not set that field). ``keep`` names
+    columns of the event to carry along."""
     order = event_order()
 
     def stamp(cond: Column) -> Column:
@@ -86,6 +87,7 @@ def field_updates(events: DataFrame) -> DataFrame:
         stamp(F.col("tipo").isin(HIRE, LEAVE)).alias("_o_in_forza"),
         F.col("evento_id").alias("ultimo_evento_id"),
         order.alias("_o_ultimo_evento_id"),
+        *keep,
     )
 
 
@@ -210,18 +212,22 @@ def delivery_report(events: DataFrame, firsts: DataFrame, late_hours: float = 48
     )
 
 
-def check_hires(firsts: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """Hire events checked with the employee-table rules; ``motivo`` is the first failure or null."""
-    rules = rules or Rules()
+def tagged_hires(firsts: DataFrame, rules: Rules) -> DataFrame:
+    """Hire events with their age as a number (``_age``) and ``motivo``, the first check of the employee table they fail."""
     hires = with_parsed_decimal(firsts.where(F.col("tipo") == HIRE), "eta", "_age")
     age = F.col("_age")
     age_ok = F.coalesce(age.between(F.lit(float(rules.age_min)), F.lit(float(rules.age_max))), F.lit(False))
     reason = F.when(~age_ok, F.lit("eta"))
     for c in rules.required_text:
         reason = reason.when(~has_text(F.col(c)), F.lit(c))
+    return hires.withColumn("motivo", reason)
+
+
+def check_hires(firsts: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Hire events checked with the employee-table rules; ``motivo`` is the first failure or null."""
     s = F.col("stipendio")
-    return hires.select(
-        "evento_id", "dipendente_id", reason.alias("motivo"),
+    return tagged_hires(firsts, rules or Rules()).select(
+        "evento_id", "dipendente_id", "motivo",
         F.coalesce(~F.isnan(s) & (s >= 0), F.lit(False)).alias("stipendio_valido"),
     )
 

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from staffwise.functions.dates import with_parsed_timestamp
 from staffwise.functions.numbers import with_parsed_decimal
+from staffwise.functions.text import has_text
 from staffwise.operators import distributions as dist
 from staffwise.operators import events as ev
-from staffwise.operators import hindsight, payroll, workforce
+from staffwise.operators import hindsight, payroll, persons, salary_periods, workforce
+from staffwise.operators.dependencies import column_dependencies as dependencies
 from staffwise.operators import profiling as prof
 from staffwise.operators import reconciliation as rec
 from staffwise.operators import summaries as summ
@@ -32,7 +34,7 @@ from staffwise.plans.cleaning import Cleaning
 from staffwise.plans.etl import run_etl
 from staffwise.plans.refresh import refresh_employees
 from staffwise.plans.reporting import LONG_SCHEMA, full_run as run_full, report_bundle as bundle
-from staffwise.rules import CLEAN_COLUMNS, DEFAULT_AS_OF, Rules
+from staffwise.rules import CLEAN_COLUMNS, DEFAULT_AS_OF, RAW_COLUMNS, Rules
 from staffwise.session import materialize
 from staffwise.sources import catalog
 from staffwise.sources.csv_lines import file_audit, ingest_lines
@@ -532,6 +534,29 @@ def refresh_employee_table(spark: SparkSession, folder: str, as_of: _dt.datetime
     return stored
 
 
+# ---------------------------------------------------------------- records of one person
+
+def consolidate_person_records(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One row per person found behind the raw records; which record belongs to whom goes to table ``persona_per_riga``."""
+    named = require_text(raw_employees(spark, folder), ("nome", "cognome"))
+    dated = nullify_after(with_parsed_timestamp(named, "data_assunzione", "data_assunzione"), "data_assunzione", as_of)
+    known = with_parsed_decimal(dated, "eta", "eta").withColumns({
+        "stipendio": valid_salary(F.col("stipendio")), "reparto": F.when(has_text(F.col("reparto")), F.col("reparto"))})
+    records = materialize(persons.person_of_each_record(known.drop("futura")))
+    catalog.write_table(records.select("riga", "persona"), "persona_per_riga")
+    return persons.consolidated(records)
+
+
+def fuzzy_name_duplicates(spark: SparkSession, folder: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of clean records with the same id or hire day whose names are one or two typing errors apart."""
+    return persons.misspelled_pairs(_cleaning(spark, folder, as_of).survivors)
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which raw columns, alone or together, determine another one, and how many rows break the rule."""
+    return dependencies(raw_employees(spark, folder), list(RAW_COLUMNS))
+
+
 # ---------------------------------------------------------------- history analyses
 
 def _history_until(spark: SparkSession, folder: str, al: _dt.datetime) -> DataFrame:
@@ -556,3 +581,10 @@ def tenure_survival_by_department(spark: SparkSession, folder: str, al: _dt.date
 def peak_headcount_by_department(spark: SparkSession, folder: str, al: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Highest headcount that each department and the company ever reached, when, and for how long."""
     return workforce.peak_headcount(_history_until(spark, folder, al), al)
+
+
+def salary_percentiles_by_period(spark: SparkSession, folder: str, table: str = "stipendi_per_mese") -> DataFrame:
+    """Percentiles of newly set salaries per month, quarter, year and in all, from summaries stored in ``table``."""
+    firsts = materialize(_firsts(spark, folder))
+    sketches = catalog.write_table(salary_periods.monthly_salary_sketches(firsts, ev.history_intervals(firsts)), table)
+    return salary_periods.salary_percentiles(sketches)

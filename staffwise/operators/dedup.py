@@ -29,13 +29,16 @@ def keep_first(
     key: tuple[str, ...] = COPY_KEY,
     order_cols: list[str] = ("riga",),
     carry: tuple[str, ...] = ("id",),
+    flags: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per group of copies: the key, the first row's order columns and
-    ``carry`` columns, and ``copie``, the size of the group."""
+    ``carry`` columns, and ``copie``, the size of the group. ``flags`` names
+    boolean columns; each becomes the number of the group's rows where it is true."""
     order_cols = list(order_cols)
     first = order_value(order_cols)
     aggs = [F.min(first).alias("_first"), F.count(F.lit(1)).alias("copie")]
     aggs += [F.min_by(F.col(c), first).alias(c) for c in carry]
+    aggs += [F.count_if(F.col(c)).alias(c) for c in flags]
     out = df.groupBy(*key).agg(*aggs)
     if len(order_cols) == 1:
         out = out.withColumnRenamed("_first", order_cols[0])

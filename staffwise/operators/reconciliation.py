@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.operators.dedup import COPY_KEY
-from staffwise.operators.profiling import spelling_form
+from staffwise.operators.profiling import add_spelling_form
+from staffwise.operators.ranking import global_rank
 from staffwise.operators.validation import check_rows
 from staffwise.rules import RAW_COLUMNS, Rules
+from staffwise.session import materialize
 
 
 def _same(a: DataFrame, b: DataFrame, columns: tuple[str, ...]) -> Column:
@@ -23,21 +25,21 @@ def reused_ids(raw: DataFrame, rules: Rules) -> DataFrame:
     Rows hold the same record when cleaning would treat them as copies.
     ``numero_record`` numbers an id's records by first appearance,
     ``record_distinti`` counts them and ``persone`` counts the different names.
-    Rows are reduced to distinct records before anything is gathered per id.
+    Rows are reduced to distinct records before they are counted, and records are
+    numbered over the whole table, so an id with very many of them spans many tasks.
     """
     stored = F.struct(*[c for c in RAW_COLUMNS if c != "id"])
     rows = check_rows(raw.withColumn("_stored", stored), rules).where(F.col("id").isNotNull())
     # Negative zero and zero are one salary when records are compared.
-    rows = rows.withColumn("stipendio", F.col("stipendio") + F.lit(0.0)).select("riga", "id", *COPY_KEY, "_stored")
-    records = rows.groupBy("id", *COPY_KEY).agg(F.min("riga").alias("_first"))
-    ids = records.groupBy("id").agg(F.count(F.lit(1)).alias("record_distinti"), F.sort_array(F.collect_list("_first")).alias("_firsts"))
-    records = records.join(ids.where("record_distinti > 1"), "id")
-    form = spelling_form()
-    named = records.select("id", F.coalesce(form("nome"), F.lit("")).alias("n"), F.coalesce(form("cognome"), F.lit("")).alias("c"))
-    people = named.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("persone"))
-    numbered = records.join(people, "id").select(
-        *[F.col(c).alias(f"_{c}") for c in ("id", *COPY_KEY)],
-        F.array_position("_firsts", F.col("_first")).cast("bigint").alias("numero_record"), "record_distinti", "persone")
+    rows = materialize(rows.withColumn("stipendio", F.col("stipendio") + F.lit(0.0)).select("riga", "id", *COPY_KEY, "_stored"))
+    records = materialize(rows.groupBy("id", *COPY_KEY).agg(F.min("riga").alias("_first")))
+    reused = records.groupBy("id").agg(F.count(F.lit(1)).alias("record_distinti")).where("record_distinti > 1")
+    records = add_spelling_form(add_spelling_form(records.join(reused, "id"), "nome", "_n"), "cognome", "_c")
+    ranked = materialize(global_rank(records, ["id", "_first"], "_rank"))
+    people = ranked.select("id", F.coalesce("_n", F.lit("")), F.coalesce("_c", F.lit(""))).distinct().groupBy("id").agg(F.count(F.lit(1)).alias("persone"))
+    starts = ranked.groupBy("id").agg(F.min("_rank").alias("_start"))
+    numbered = ranked.join(starts.join(people, "id"), "id").select(
+        *[F.col(c).alias(f"_{c}") for c in ("id", *COPY_KEY)], (F.col("_rank") - F.col("_start") + 1).alias("numero_record"), "record_distinti", "persone")
     found = rows.join(numbered, (rows["id"] == numbered["_id"]) & _same(rows, numbered, COPY_KEY))
     return found.select("riga", "id", "_stored.*", "numero_record", "record_distinti", "persone")
 
@@ -51,9 +53,10 @@ def reconcile(exported: DataFrame, state: DataFrame) -> DataFrame:
     counts = exported.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("righe_id"))
     events = state.select(F.col("dipendente_id").alias("id"), F.col("reparto").alias("reparto_eventi"), F.col("stipendio").alias("stipendio_eventi"))
     rows = exported.select("riga", "id", F.col("reparto").alias("reparto_export"), F.col("stipendio").alias("stipendio_export"))
-    form = spelling_form()
-    return rows.join(events.join(counts, "id"), "id").select(
-        "riga", "id", "righe_id", "reparto_export", "reparto_eventi", (form("reparto_export") == form("reparto_eventi")).alias("reparto_uguale"),
+    both = rows.join(events.join(counts, "id"), "id")
+    both = materialize(add_spelling_form(add_spelling_form(both, "reparto_export", "_export"), "reparto_eventi", "_eventi"))
+    return both.select(
+        "riga", "id", "righe_id", "reparto_export", "reparto_eventi", (F.col("_export") == F.col("_eventi")).alias("reparto_uguale"),
         "stipendio_export", "stipendio_eventi", (F.col("stipendio_export") == F.col("stipendio_eventi")).alias("stipendio_uguale"))
 
 

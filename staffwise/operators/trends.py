@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwise.functions.dates import ts_literal
@@ -43,10 +43,27 @@ def salary_trend(events: DataFrame, exported: DataFrame, as_of: _dt.datetime) ->
 
 
 def cohort_retention(events: DataFrame, al: _dt.datetime) -> DataFrame:
-    """Per month of first hire and number of months since: people hired, people employed then, and their share."""
+    """Per month of first hire and number of months since: people hired, people employed then, and their share.
+
+    Every interval in force adds one person to its cohort at the first month end it
+    covers and takes one away after the last. These changes are added up per cohort
+    and month before they are summed over the months, so no employee has a row per month.
+    """
     hired = events.where(F.col("tipo") == HIRE).groupBy("dipendente_id").agg(F.min("valido_dal").alias("_t"))
     hired = hired.select("dipendente_id", F.trunc(F.col("_t").cast("date"), "month").alias("coorte"))
-    states = month_end_states(events, al).join(hired, "dipendente_id").where(F.col("mese") >= F.col("coorte"))
-    months = F.months_between("mese", "coorte").cast("bigint").alias("mesi")
-    return states.groupBy("coorte", months).agg(F.count(F.lit(1)).alias("assunti"), F.count_if("in_forza").alias("in_forza")).withColumn(
-        "quota", F.col("in_forza") / F.col("assunti"))
+    last_month = F.add_months(F.trunc(ts_literal(al).cast("date"), "month"), -1)
+
+    present = history_intervals(events).where("in_forza").join(hired, "dipendente_id")
+    first = F.greatest(F.trunc(F.col("valido_da").cast("date"), "month"), "coorte")
+    last = F.add_months(F.trunc(F.least(F.coalesce("valido_a", ts_literal(al)), ts_literal(al)).cast("date"), "month"), -1)
+    present = present.select("coorte", first.alias("_first"), last.alias("_last")).where("_first <= _last")
+    changes = F.array(F.struct(F.col("_first").alias("mese"), F.lit(1).alias("variazione")), F.struct(F.add_months("_last", 1).alias("mese"), F.lit(-1).alias("variazione")))
+    changes = present.select("coorte", F.inline(changes))
+
+    cohorts = hired.groupBy("coorte").agg(F.count(F.lit(1)).alias("assunti")).where(F.col("coorte") <= last_month)
+    months = cohorts.select("coorte", F.explode(F.sequence("coorte", last_month, F.expr("INTERVAL 1 MONTH"))).alias("mese"), F.lit(0).alias("variazione"), "assunti")
+    monthly = changes.unionByName(months, allowMissingColumns=True).groupBy("coorte", "mese").agg(F.sum("variazione").alias("variazione"), F.max("assunti").alias("assunti"))
+    # One row per cohort and month; the month after the last has no row of its own.
+    upto = Window.partitionBy("coorte").orderBy("mese")
+    monthly = monthly.withColumn("in_forza", F.sum("variazione").over(upto)).where("assunti IS NOT NULL")
+    return monthly.select("coorte", F.months_between("mese", "coorte").cast("bigint").alias("mesi"), "assunti", "in_forza", (F.col("in_forza") / F.col("assunti")).alias("quota"))

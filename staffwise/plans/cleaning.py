@@ -5,7 +5,8 @@ Physical shape of the job, whatever the input size:
 * the scan stage applies every row check (salary, date, age, text) as fused
   built-in expressions;
 * one hash aggregate on the copy key, combined map-side, de-duplicates; its
-  output (one row per surviving record) is materialised because four later
+  output (one row per surviving record, and one per reason for the rejected
+  ones, with their counts) is materialised because the audit and four later
   steps read it;
 * the fill values and the department means after imputation are
   aggregated into tables of one row per department, which are broadcast back
@@ -39,21 +40,26 @@ AUDIT_COLUMNS = (
     "missing_stipendio_imputed_total", "missing_data_assunzione_imputed_total", "duplicati_rimossi",
 )
 
+GROUP_KEY = ("motivo", *COPY_KEY)
+
 REQUIRED_COLUMNS = ("eta", "stipendio", "data_assunzione", "reparto")
 
 
-def count_checks(checked: DataFrame) -> DataFrame:
-    """The audit counters taken over raw rows, from rows tagged by ``check_rows``."""
-    reason = F.col("motivo")
-    return checked.agg(
-        F.count(F.lit(1)).alias("initial_rows"),
-        F.count_if(F.col("negativo")).alias("negative_salaries_handled"),
-        F.count_if(F.col("futura")).alias("future_hire_dates_handled"),
-        F.count_if(reason == REASON_AGE).alias("invalid_ages_removed"),
-        F.count_if(reason == REASON_NAME).alias("invalid_names_removed"),
-        F.count_if(reason == REASON_SURNAME).alias("invalid_surnames_removed"),
-        F.count_if(reason == REASON_DEPARTMENT).alias("invalid_departments_removed"),
-    )
+def copy_groups(checked: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Rows tagged by ``check_rows`` as groups of copies, each with its first row in load order.
+
+    Rows that fail a check form one group per reason. So the groups also hold all
+    that the cleaning counters need, and the raw rows are read once.
+    """
+    key = [F.when(F.col("motivo").isNull(), F.col(c)).alias(c) for c in COPY_KEY]
+    rows = checked.select("motivo", "negativo", "futura", "id", *order_cols, *key)
+    return keep_first(rows, GROUP_KEY, order_cols, ("id",), flags=("negativo", "futura"))
+
+
+def merge_copy_groups(groups: DataFrame) -> DataFrame:
+    """Groups of copies from several parts of the input, each found once (first row wins, counts add up)."""
+    counts = [F.sum(c).alias(c) for c in ("copie", "negativo", "futura")]
+    return groups.groupBy(*GROUP_KEY).agg(F.min("riga").alias("riga"), F.min_by("id", "riga").alias("id"), *counts)
 
 
 class Cleaning:
@@ -89,7 +95,7 @@ class Cleaning:
     def from_survivors(
         cls, survivors: DataFrame, rules: Rules | None = None, order_cols: tuple[str, ...] = ("riga",)
     ) -> "Cleaning":
-        """Continue a run from already de-duplicated rows (as a stream keeps them)."""
+        """Continue a run from already de-duplicated rows."""
         run = cls.__new__(cls)
         run.rules = rules or Rules()
         run.order_cols = list(order_cols)
@@ -97,18 +103,12 @@ class Cleaning:
         run.__dict__["survivors"] = survivors
         return run
 
-    def raw_counts(self) -> DataFrame:
-        """The counters taken over raw rows (additive across parts of the input)."""
-        return count_checks(self.checked)
-
-    def survivor_counts(self) -> DataFrame:
-        """The counters taken over de-duplicated rows."""
-        return self.survivors.agg(
-            F.count(F.lit(1)).alias("rows_after_validation_and_cleaning"),
-            F.coalesce(F.sum(F.col("copie") - 1), F.lit(0)).cast("bigint").alias("duplicati_rimossi"),
-            F.count_if(F.col("stipendio").isNull()).alias("missing_stipendio_imputed_total"),
-            F.count_if(F.col("data_assunzione").isNull()).alias("missing_data_assunzione_imputed_total"),
-        )
+    @classmethod
+    def from_groups(cls, groups: DataFrame, rules: Rules | None = None) -> "Cleaning":
+        """Continue a run from stored ``copy_groups``, as a stream keeps them."""
+        run = cls.from_survivors(_survivors(groups), rules)
+        run.__dict__["groups"] = groups
+        return run
 
     @cached_property
     def checked(self) -> DataFrame:
@@ -122,10 +122,15 @@ class Cleaning:
             "id", *COPY_KEY, *self.order_cols
         )
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        """All raw rows as groups of copies; see ``copy_groups``."""
+        return materialize(copy_groups(self.checked, self.order_cols))
+
     @cached_property
     def survivors(self) -> DataFrame:
         """One row per group of copies: the first in load order, with ``copie``."""
-        return materialize(keep_first(self.validated, COPY_KEY, self.order_cols, ("id",)))
+        return _survivors(self.groups)
 
     @cached_property
     def staff(self) -> DataFrame:
@@ -160,13 +165,27 @@ class Cleaning:
         derived = add_derived(self.normalized, self.rules)
         return pay_position(derived, self.rules, rows=self.group_rows).select(*CLEAN_COLUMNS, *self.order_cols)
 
-    def audit(self, raw_counts: DataFrame | None = None) -> DataFrame:
-        """One row of the eleven cleaning counters (``raw_counts`` may be given
-        when the raw rows are no longer at hand)."""
-        raw_counts = raw_counts if raw_counts is not None else self.raw_counts()
-        # Two one-row tables with disjoint columns: stack them and keep each column's value.
-        both = raw_counts.unionByName(self.survivor_counts(), allowMissingColumns=True)
-        return both.agg(*[F.max(c).cast("bigint").alias(c) for c in AUDIT_COLUMNS])
+    def audit(self) -> DataFrame:
+        """One row of the eleven cleaning counters."""
+
+        def rows(reason: str | None) -> Column:
+            return F.sum(F.when(F.col("motivo").eqNullSafe(F.lit(reason)), F.col("copie")))
+
+        kept = F.col("motivo").isNull()
+        counters = {
+            "initial_rows": F.sum("copie"),
+            "rows_after_validation_and_cleaning": F.count_if(kept),
+            "negative_salaries_handled": F.sum("negativo"),
+            "future_hire_dates_handled": F.sum("futura"),
+            "invalid_ages_removed": rows(REASON_AGE),
+            "invalid_names_removed": rows(REASON_NAME),
+            "invalid_surnames_removed": rows(REASON_SURNAME),
+            "invalid_departments_removed": rows(REASON_DEPARTMENT),
+            "missing_stipendio_imputed_total": F.count_if(kept & F.col("stipendio").isNull()),
+            "missing_data_assunzione_imputed_total": F.count_if(kept & F.col("data_assunzione").isNull()),
+            "duplicati_rimossi": F.sum(F.when(kept, F.col("copie") - 1)),
+        }
+        return self.groups.agg(*[F.coalesce(counters[c], F.lit(0)).cast("bigint").alias(c) for c in AUDIT_COLUMNS])
 
     def duplicates(self) -> DataFrame:
         """Each validated row dropped as a copy, next to the row kept in its place."""
@@ -183,6 +202,10 @@ class Cleaning:
         return failed.unionByName(dropped)
 
 
+def _survivors(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col("motivo").isNull()).drop("motivo", "negativo", "futura")
+
+
 def clean_employees(raw: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Raw employee records to the clean table (fourteen columns plus ``riga``)."""
     return Cleaning(raw, rules).clean

@@ -94,17 +94,20 @@ _intermediates: set[str] = set()
 
 
 def _remove_at_exit(spark: SparkSession, folder: str) -> None:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
     def remove() -> None:
         # The JVM may have ended before; then the files stay.
         with contextlib.suppress(Exception):
-            files.delete(path, True)
+            remove_own_folder(spark, folder)
 
     atexit.register(remove)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of files that this process has written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 

@@ -1,118 +1,56 @@
 """Keeping the clean employee table and department headcounts current as raw rows arrive.
 
-Clean table. Each batch stores its groups of copies (first load position, its
-id, number of copies) and its raw-row counters. Readers merge the groups, so a
-copy that arrives before its original is corrected as soon as the original shows
-up, and derive the table from them: fill values and department means depend on
-all rows, so they are computed when the table is read, not after each batch.
-
-Headcount. Each batch stores its distinct records, and the headcount is the
-number of distinct ones over all batches. Copies collapse before every shuffle,
-so a record that arrives very often is no load for a single task.
+Every batch is reduced to its groups of copies, which are merged into a table of
+all groups so far. So a copy that arrives before its original is corrected as soon
+as the original shows up. Fill values and department means depend on all rows;
+the clean table and the cleaning counters are therefore derived from the groups
+anew and replaced after each batch.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffwise.operators.dedup import COPY_KEY, keep_first
+from staffwise.operators.dedup import COPY_KEY
 from staffwise.operators.summaries import department_headcount
 from staffwise.operators.validation import check_rows
-from staffwise.plans.cleaning import Cleaning, count_checks
+from staffwise.plans.cleaning import Cleaning, copy_groups, merge_copy_groups
 from staffwise.rules import CLEAN_COLUMNS, Rules
-from staffwise.session import materialize
-from staffwise.streaming.state import append_batch, read_batches, read_landing
+from staffwise.streaming.tables import current, read_landing, replace, run_batches, upsert
 
 RAW_SCHEMA = (
     "id BIGINT, nome STRING, cognome STRING, eta STRING, stipendio DOUBLE, "
     "data_assunzione STRING, reparto STRING, riga BIGINT"
 )
-RECORD_SCHEMA = "nome STRING, cognome STRING, reparto STRING, eta DOUBLE, stipendio DOUBLE, data_assunzione TIMESTAMP_NTZ"
-GROUP_SCHEMA = f"{RECORD_SCHEMA}, riga BIGINT, copie BIGINT, id BIGINT"
-RAW_COUNTERS = (
-    "initial_rows", "negative_salaries_handled", "future_hire_dates_handled", "invalid_ages_removed",
-    "invalid_names_removed", "invalid_surnames_removed", "invalid_departments_removed",
-)
-
-
-def merge_groups(groups: DataFrame) -> DataFrame:
-    """Groups of copies from several batches as one row each (first row wins, copies add up)."""
-    return groups.groupBy(*COPY_KEY).agg(
-        F.min("riga").alias("riga"),
-        F.sum("copie").cast("bigint").alias("copie"),
-        F.min_by("id", "riga").alias("id"),
-    )
-
-
-def add_counts(counts: DataFrame) -> DataFrame:
-    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in RAW_COUNTERS])
-
 
-def _valid(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("motivo").isNull())
 
+def start_clean_employees(spark: SparkSession, landing: str, table: str, checkpoint: str, rules: Rules | None = None, files_per_batch: int | None = None):
+    """Start the stream that keeps ``table`` equal to the clean table of all rows that have arrived.
 
-def start_clean_employees(
-    spark: SparkSession,
-    landing: str,
-    state: str,
-    checkpoint: str,
-    rules: Rules | None = None,
-    files_per_batch: int | None = None,
-):
-    """Start the stream that ``current_clean`` and ``current_audit`` read, with its parts under ``state``."""
+    ``<table>_pulizia`` holds the cleaning counters, ``<table>_gruppi`` the groups of copies.
+    """
     rules = rules or Rules()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        checked = check_rows(batch, rules)
-        groups = keep_first(_valid(checked).select("id", *COPY_KEY, "riga"), COPY_KEY, ["riga"], ("id",))
-        append_batch(count_checks(checked), os.path.join(state, "raw_counts"), batch_id, add_counts)
-        append_batch(groups, os.path.join(state, "groups"), batch_id, merge_groups)
-
-    raw = read_landing(spark, landing, RAW_SCHEMA, files_per_batch)
-    return (raw.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
-
-
-def current_cleaning(spark: SparkSession, state: str, rules: Rules | None = None) -> Cleaning:
-    """The cleaning run over every row that has arrived."""
-    groups = read_batches(spark, os.path.join(state, "groups"), GROUP_SCHEMA, merge_groups)
-    return Cleaning.from_survivors(materialize(groups), rules)
-
-
-def current_clean(spark: SparkSession, state: str, rules: Rules | None = None) -> DataFrame:
-    """The clean table as of the last finished batch."""
-    return current_cleaning(spark, state, rules).clean.select(*CLEAN_COLUMNS, "riga")
-
+        groups = upsert(copy_groups(check_rows(batch, rules), ["riga"]), f"{table}_gruppi", batch_id, merge_copy_groups)
+        run = Cleaning.from_groups(groups, rules)
+        replace(run.clean.select(*CLEAN_COLUMNS, "riga"), table)
+        replace(run.audit(), f"{table}_pulizia")
 
-def current_audit(spark: SparkSession, state: str, rules: Rules | None = None) -> DataFrame:
-    """One row of the eleven cleaning counters as of the last finished batch."""
-    counts = read_batches(spark, os.path.join(state, "raw_counts"), ", ".join(f"{c} BIGINT" for c in RAW_COUNTERS))
-    return current_cleaning(spark, state, rules).audit(add_counts(counts))
+    return run_batches(read_landing(spark, landing, RAW_SCHEMA, files_per_batch), update, checkpoint)
 
 
-def start_department_headcount(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    checkpoint: str,
-    rules: Rules | None = None,
-    files_per_batch: int | None = None,
-):
-    """Start the stream of distinct clean records that ``current_headcount`` reads."""
+def start_department_headcount(spark: SparkSession, landing: str, table: str, checkpoint: str, rules: Rules | None = None, files_per_batch: int | None = None):
+    """Start the stream of distinct clean records, kept in ``table``, that ``current_headcount`` counts."""
     rules = rules or Rules()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_valid(check_rows(batch, rules)).select(*COPY_KEY).distinct(), output, batch_id, DataFrame.distinct)
+        upsert(check_rows(batch, rules).where(F.col("motivo").isNull()).select(*COPY_KEY), table, batch_id, DataFrame.distinct)
 
-    raw = read_landing(spark, landing, RAW_SCHEMA, files_per_batch)
-    return (raw.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
+    return run_batches(read_landing(spark, landing, RAW_SCHEMA, files_per_batch), update, checkpoint)
 
 
-def current_headcount(spark: SparkSession, output: str) -> DataFrame:
-    """Distinct clean records per department as of the last finished batch, largest first."""
-    return department_headcount(read_batches(spark, output, RECORD_SCHEMA, DataFrame.distinct))
+def current_headcount(spark: SparkSession, table: str) -> DataFrame:
+    """Distinct clean records per department after the last finished batch, largest first."""
+    return department_headcount(current(spark, table))

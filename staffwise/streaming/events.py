@@ -1,102 +1,68 @@
 """Streaming jobs over the personnel event feed.
 
-Current state. Each batch stores its events as stamped partial states, one per
-employee, and readers merge them (each field from its latest-stamped event).
-The merge is idempotent and order-free, so late, early and redelivered events
-land in the right place.
-
-Monthly hires. Each batch stores the first delivery of every hire event in it,
-marked as on time or late by ``ricevuto_il - valido_dal``, and writes the late
-ones to a side folder too. Readers keep the first delivery over all batches, so
-a redelivery never counts, and add up the months.
+Current state. Each batch's events become stamped partial states, one per
+employee, which are merged into the table of all employees, each field from its
+latest-stamped event. So late, early and redelivered events land in the right
+place.
+
+Monthly hires. The table holds each hire event once, by its first delivery, marked
+as on time or late by ``ricevuto_il - valido_dal``; late ones are also kept in a
+table of their own.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwise.operators.events import EVENT_COLUMNS, HIRE, combine_states, current_state, finish_state, first_deliveries
-from staffwise.streaming.state import append_batch, read_batches, read_landing
+from staffwise.streaming.tables import current, read_landing, replace, run_batches, upsert
 
 EVENT_SCHEMA = (
     "evento_id BIGINT, dipendente_id BIGINT, tipo STRING, valido_dal TIMESTAMP_NTZ, ricevuto_il TIMESTAMP_NTZ, "
     "reparto STRING, stipendio DOUBLE, nome STRING, cognome STRING, eta STRING"
 )
-_STAMP = "STRUCT<t: TIMESTAMP_NTZ, id: BIGINT>"
-STATE_SCHEMA = (
-    f"dipendente_id BIGINT, reparto STRING, _o_reparto {_STAMP}, stipendio DOUBLE, _o_stipendio {_STAMP}, "
-    f"data_assunzione TIMESTAMP_NTZ, _o_data_assunzione {_STAMP}, in_forza BOOLEAN, _o_in_forza {_STAMP}, "
-    f"ultimo_evento_id BIGINT, _o_ultimo_evento_id {_STAMP}"
-)
-HIRE_SCHEMA = "evento_id BIGINT, ricevuto_il TIMESTAMP_NTZ, mese DATE, reparto STRING, in_ritardo BOOLEAN"
 
 
-def start_apply_events(spark: SparkSession, landing: str, state: str, checkpoint: str, files_per_batch: int | None = None):
-    """Start the stream of employee states that ``current_employees`` reads."""
+def start_apply_events(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None):
+    """Start the stream that merges employee states into ``table``, which ``current_employees`` reads."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_batch(current_state(first_deliveries(batch)), state, batch_id, combine_states)
-
-    events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch)
-    return (events.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start())
-
+        upsert(current_state(first_deliveries(batch)), table, batch_id, combine_states)
 
-def current_employees(spark: SparkSession, state: str) -> DataFrame:
-    """One row per employee as of the last finished batch."""
-    return finish_state(read_batches(spark, state, STATE_SCHEMA, combine_states))
+    return run_batches(read_landing(spark, landing, EVENT_SCHEMA, files_per_batch), update, checkpoint)
 
 
-def earliest_hires(hires: DataFrame) -> DataFrame:
-    """Hire events from several batches, each by its first delivery."""
-    rest = F.struct("ricevuto_il", "mese", "reparto", "in_ritardo")
-    return hires.groupBy("evento_id").agg(F.min_by(rest, "ricevuto_il").alias("_first")).select("evento_id", "_first.*")
+def current_employees(spark: SparkSession, table: str) -> DataFrame:
+    """One row per employee after the last finished batch."""
+    return finish_state(current(spark, table))
 
 
-def _earliest_events(events: DataFrame) -> DataFrame:
+def _earliest(events: DataFrame) -> DataFrame:
     return first_deliveries(events).select(*EVENT_COLUMNS)
 
 
-def start_monthly_hires(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    checkpoint: str,
-    max_delay: _dt.timedelta = _dt.timedelta(days=7),
-    files_per_batch: int | None = None,
-):
-    """Start the stream of hire events that ``monthly_hires`` reads; ``<output>/late`` holds the late events."""
-    limit_us = int(max_delay.total_seconds() * 1_000_000)
+def _with_delay(hires: DataFrame, max_delay: _dt.timedelta) -> DataFrame:
     delay = F.timestamp_diff("MICROSECOND", F.col("valido_dal"), F.col("ricevuto_il"))
+    return hires.withColumn("in_ritardo", delay > F.lit(int(max_delay.total_seconds() * 1_000_000)))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        hires = _earliest_events(batch).withColumns({
-            "mese": F.trunc(F.col("valido_dal").cast("date"), "month"), "in_ritardo": delay > F.lit(limit_us)}).persist()
-        append_batch(hires.where("in_ritardo").select(*EVENT_COLUMNS), os.path.join(output, "late"), batch_id, _earliest_events)
-        append_batch(hires.select("evento_id", "ricevuto_il", "mese", "reparto", "in_ritardo"),
-                     os.path.join(output, "hires"), batch_id, earliest_hires)
-        hires.unpersist()
 
-    events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch).where(F.col("tipo") == HIRE)
-    return (events.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start())
+def start_monthly_hires(spark: SparkSession, landing: str, table: str, checkpoint: str, max_delay: _dt.timedelta = _dt.timedelta(days=7),
+                        files_per_batch: int | None = None):
+    """Start the stream of hire events, kept in ``table``; those later than ``max_delay`` also go to ``<table>_in_ritardo``."""
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        hires = upsert(_earliest(batch), table, batch_id, _earliest)
+        replace(_with_delay(hires, max_delay).where("in_ritardo").drop("in_ritardo"), f"{table}_in_ritardo")
 
-def _hires(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, os.path.join(output, "hires"), HIRE_SCHEMA, earliest_hires)
+    events = read_landing(spark, landing, EVENT_SCHEMA, files_per_batch).where(F.col("tipo") == HIRE)
+    return run_batches(events, update, checkpoint)
 
 
-def monthly_hires(spark: SparkSession, output: str) -> DataFrame:
-    """On-time and late hires per month and department as of the last finished batch."""
-    return _hires(spark, output).groupBy("mese", "reparto").agg(
+def monthly_hires(spark: SparkSession, table: str, max_delay: _dt.timedelta = _dt.timedelta(days=7)) -> DataFrame:
+    """On-time and late hires per month and department after the last finished batch."""
+    month = F.trunc(F.col("valido_dal").cast("date"), "month").alias("mese")
+    return _with_delay(current(spark, table), max_delay).groupBy(month, "reparto").agg(
         F.count_if(~F.col("in_ritardo")).alias("assunzioni"), F.count_if(F.col("in_ritardo")).alias("in_ritardo"))
-
-
-def late_hires(spark: SparkSession, output: str) -> DataFrame:
-    """Hire events whose first delivery came later than allowed; late redeliveries of others are left out."""
-    late = read_batches(spark, os.path.join(output, "late"), EVENT_SCHEMA, _earliest_events)
-    return late.join(_hires(spark, output).where("in_ritardo").select("evento_id"), "evento_id", "left_semi")

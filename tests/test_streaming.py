@@ -22,7 +22,7 @@ from staffwise.sources.csv_lines import ingest_lines
 from staffwise.streaming import clean as sclean
 from staffwise.streaming import events as sevents
 from staffwise.streaming import ingest as singest
-from staffwise.streaming.state import append_batch, read_batches, stored_parts
+from staffwise.streaming.tables import current, upsert
 
 RULES = Rules(as_of=dt.datetime(2025, 1, 1))
 RAW_SCHEMA = pa.schema([("id", pa.int64()), ("nome", pa.string()), ("cognome", pa.string()), ("eta", pa.string()),
@@ -64,37 +64,33 @@ def drop_last_commit(checkpoint: str) -> None:
         os.remove(checksum)
 
 
-def test_parts_of_many_batches_are_merged_once(spark, tmp_path):
+def test_a_batch_that_runs_again_changes_nothing(spark):
     def total(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    root = str(tmp_path / "parts")
-    assert read_batches(spark, root, "k BIGINT, n BIGINT", total).count() == 0
-    for batch in (0, 1, 2, 2, 3, 4, 5, 5, 6):  # batches 2 and 5 run twice
-        rows = spark.createDataFrame([(batch % 2, 10**batch)], "k BIGINT, n BIGINT")
-        append_batch(rows, root, batch, total, fan_in=3)
-    assert [os.path.basename(os.path.dirname(p)) for p in stored_parts(spark, root)] == ["batches=0-2", "batches=3-5", "batches=6-6"]
-    assert {tuple(r) for r in read_batches(spark, root, "k BIGINT, n BIGINT", total).collect()} == {(0, 1010101), (1, 101010)}
-    os.remove(next((tmp_path / "parts" / "batches=6-6").rglob("_SUCCESS")))  # as if its write had not finished
-    assert len(stored_parts(spark, root)) == 2
+    for batch in (0, 1, 2, 2, 3, 3):
+        stored = upsert(spark.createDataFrame([(batch % 2, 10**batch)], "k BIGINT, n BIGINT"), "prova_lotti", batch, total)
+    assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in current(spark, "prova_lotti").drop("lotto").collect()} == {(0, 101), (1, 1010)}
 
 
 def test_clean_stream_ends_with_batch_result(spark, tmp_path):
-    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    landing, ckpt, table = str(tmp_path / "in"), str(tmp_path / "ckpt"), "prova_puliti"
     for i, part in enumerate(RAW_PARTS):
         land(landing, part, RAW_SCHEMA, i)
-        sclean.start_clean_employees(spark, landing, state, ckpt, RULES).awaitTermination()
+        sclean.start_clean_employees(spark, landing, table, ckpt, RULES).awaitTermination()
+        so_far = Cleaning(all_rows(spark, RAW_PARTS[:i + 1], RAW_DDL), RULES)
+        assert diff(current(spark, table).toPandas(), so_far.clean.toPandas()) == []
         if i == 1:
             drop_last_commit(ckpt)  # the next start replays this batch
     expected = Cleaning(all_rows(spark, RAW_PARTS, RAW_DDL), RULES)
-    got = sclean.current_clean(spark, state, RULES)
+    got = current(spark, table)
     assert diff(got.toPandas(), expected.clean.toPandas()) == []
-    assert diff(sclean.current_audit(spark, state, RULES).toPandas(), expected.audit().toPandas()) == []
+    assert diff(current(spark, f"{table}_pulizia").toPandas(), expected.audit().toPandas()) == []
     assert 5 not in {r.riga for r in got.collect()}
 
 
 def test_headcount_stream_counts_each_record_once(spark, tmp_path):
-    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing, out, ckpt = str(tmp_path / "in"), "prova_organico", str(tmp_path / "ckpt")
     for i, part in enumerate(RAW_PARTS):
         land(landing, part, RAW_SCHEMA, i)
         sclean.start_department_headcount(spark, landing, out, ckpt, RULES).awaitTermination()
@@ -127,7 +123,7 @@ EVENT_PARTS = [
 
 
 def test_event_state_stream_matches_batch(spark, tmp_path):
-    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    landing, state, ckpt = str(tmp_path / "in"), "prova_stato", str(tmp_path / "ckpt")
     for i, part in enumerate(EVENT_PARTS):
         land(landing, part, EVENT_SCHEMA, i)
         sevents.start_apply_events(spark, landing, state, ckpt).awaitTermination()
@@ -138,7 +134,7 @@ def test_event_state_stream_matches_batch(spark, tmp_path):
 
 
 def test_monthly_hires_stream(spark, tmp_path):
-    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing, out, ckpt = str(tmp_path / "in"), "prova_assunti", str(tmp_path / "ckpt")
     for i, part in enumerate(EVENT_PARTS):
         land(landing, part, EVENT_SCHEMA, i)
         sevents.start_monthly_hires(spark, landing, out, ckpt, max_delay=dt.timedelta(days=7)).awaitTermination()
@@ -146,7 +142,7 @@ def test_monthly_hires_stream(spark, tmp_path):
             drop_last_commit(ckpt)
     got = {(r.mese, r.reparto): (r.assunzioni, r.in_ritardo) for r in sevents.monthly_hires(spark, out).collect()}
     assert got == {(dt.date(2024, 1, 1), "IT"): (2, 0), (dt.date(2024, 1, 1), "HR"): (0, 1)}
-    assert [r.evento_id for r in sevents.late_hires(spark, out).collect()] == [2]
+    assert [r.evento_id for r in current(spark, f"{out}_in_ritardo").collect()] == [2]
 
 
 LINES_SCHEMA = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])

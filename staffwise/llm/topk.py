@@ -9,9 +9,11 @@ stops once that bound is below its k-th best score (the threshold algorithm).
 The best of each block are merged per query.
 
 Components are turned into integers, so scores are exact and ties are real:
-they go to the smaller id. Vectors that are null or empty, or hold a null, a
-non-finite component or one beyond 2**18, take no part. Vectors of different
-length are not compared.
+they go to the smaller id. Where products outgrow 64 bits they are added up with
+Python's integers; a score beyond 64 bits is given as the largest or smallest
+such number. Vectors that are null or empty, or hold a null or a non-finite
+component, take no part. Vectors of different length are not compared. An id that
+several rows bear stands for one vector, the smallest of theirs.
 """
 
 from __future__ import annotations
@@ -26,14 +28,32 @@ from staffwise.session import materialize
 SCALE = 1024
 BLOCK_ROWS = 8192
 FIRST_DEPTH = 32
+LIMIT = 1 << 63
 
 
 def scaled(vector: Column, scale: int = SCALE) -> Column:
-    """Components times ``scale``, rounded down; null for vectors that take no part."""
-    values = F.transform(vector, lambda x: x.cast("double"))
-    # A comparison with NaN is false for "<" as it counts as largest; a null one makes the result null.
-    usable = (F.size(vector) > 0) & F.forall(values, lambda x: F.coalesce(F.abs(x) <= 2.0**18, F.lit(False)))
-    return F.when(usable, F.transform(values, lambda x: F.floor(F.when(F.abs(x) <= 2.0**18, x * scale).otherwise(0.0)).cast("int")))
+    """Components times ``scale``, rounded down, as whole numbers held in DOUBLE; null for vectors that take no part."""
+    values = F.transform(vector, lambda x: x.cast("double") * scale)
+    # NaN counts as larger than any number; a comparison with null makes the result null.
+    usable = (F.size(vector) > 0) & F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    # Numbers from 2**52 on are whole already, and rounding down would first turn them into BIGINT.
+    return F.when(usable, F.transform(values, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(F.when(F.abs(x) < 2.0**52, x).otherwise(0.0)).cast("double")).otherwise(x)))
+
+
+def _exact(numbers: np.ndarray, largest: int) -> np.ndarray:
+    """Whole numbers in the fastest form in which sums up to ``largest`` are exact."""
+    if largest < 2**53:
+        return numbers.astype(np.float64)
+    if largest < LIMIT:
+        return numbers.astype(np.int64)
+    return np.array([[int(x) for x in row] for row in numbers.tolist()], object).reshape(numbers.shape)
+
+
+def _best_first(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Order by falling score, then by row."""
+    if scores.dtype == object:
+        return np.array(sorted(range(len(rows)), key=lambda k: (-scores[k], rows[k])), np.int64)
+    return np.lexsort((rows, -scores))
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
@@ -43,8 +63,8 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     sizes, dimensions = vectors.shape
     # Products of floating-point numbers are exact while all sums stay below 2**53.
     largest = int(np.abs(vectors).max(initial=0)) * int(np.abs(queries).max(initial=0)) * dimensions
-    vectors, queries = (m.astype(np.float64 if largest < 2**53 else np.int64) for m in (vectors, queries))
     rising = np.argsort(vectors.T, axis=1, kind="stable").astype(np.int32)
+    vectors, queries = (_exact(m, largest) for m in (vectors, queries))
     falling = np.ascontiguousarray(rising[:, ::-1])
     every = np.arange(dimensions)
     found: list[tuple[int, int, int]] = []
@@ -70,14 +90,14 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
             if len(rows) > k:
                 kept = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
                 # Rows are in id order, so among equal scores the smaller id comes first.
-                kept = kept[np.lexsort((rows[kept], -scores[kept]))[:k]]
+                kept = kept[_best_first(rows[kept], scores[kept])[:k]]
                 rows, scores = rows[kept], scores[kept]
             if depth < sizes and len(rows) == k:
                 bound = vectors[reached[:, -1], every] @ query
                 if scores.min() > bound:
                     break
-        best = np.lexsort((rows, -scores))
-        found.extend((query_id, i, s) for i, s in zip(ids[rows[best]].tolist(), scores[best].astype(np.int64).tolist()))
+        best = _best_first(rows, scores)
+        found.extend((query_id, i, max(-LIMIT, min(LIMIT - 1, int(s)))) for i, s in zip(ids[rows[best]].tolist(), scores[best].tolist()))
     return found
 
 
@@ -91,7 +111,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_i
 
     def prepared(df: DataFrame) -> DataFrame:
         rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("id"), scaled(F.col(vector)).alias("v"))
-        return materialize(rows.where(F.col("v").isNotNull()).withColumn("size", F.size("v")))
+        return materialize(rows.where(F.col("v").isNotNull()).groupBy("id").agg(F.min("v").alias("v")).withColumn("size", F.size("v")))
 
     def dealt(df: DataFrame, own: str, own_parts: int, other: str, other_parts: int, is_query: bool) -> DataFrame:
         """Each row once for every block of the other side."""
@@ -103,7 +123,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_i
         query = table.column("is_query").to_numpy()
         ids = table.column("id").to_numpy()
         values = table.column("v").combine_chunks()
-        values = values.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(ids), -1)
+        values = values.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         found = search_block(values[~query], ids[~query], values[query], ids[query], k) if query.any() and not query.all() else []
         columns = list(zip(*found)) if found else [[]] * 3
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "id", "score"), columns)})

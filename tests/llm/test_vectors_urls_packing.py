@@ -35,6 +35,20 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(df.limit(0), df).count() == 0
 
 
+def test_large_components_and_repeated_ids(spark):
+    rng = np.random.default_rng(2)
+    vectors = {i: [float(x) for x in rng.normal(size=4) * 10.0 ** choice] for i, choice in enumerate(rng.choice([0, 6, 12], 80))}
+    df = spark.createDataFrame([*vectors.items(), *list(vectors.items())[:20]], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in vectors.items()}
+    expected = set()
+    for q in range(0, 80, 10):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        expected |= {(q, n, i, max(-2**63, min(2**63 - 1, -s))) for n, (s, i) in enumerate(scores[:10], 1)}
+    # Scores beyond 64 bits are equal in the result, so only the ids of those within are compared.
+    got = {tuple(r) for r in top_k(df, df.where("vec_id % 10 = 0")).collect()}
+    assert {r for r in got if abs(r[3]) < 2**63 - 1} == {r for r in expected if abs(r[3]) < 2**63 - 1} and len(got) == 80
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     universe = spark.range(6000).select(F.concat(F.lit("h"), "id").alias("host"), (F.col("id") % 7 == 0).alias("listed"))
     levels = build_cascade(universe)

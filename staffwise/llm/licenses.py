@@ -34,8 +34,20 @@ NOTICES = {
     "licensed under the gnu general public license version 3": "gpl",
     "redistribution and use in source and binary forms with or without modification": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under a creative commons attribution": "cc",
+    "licensed under cc by": "cc-by",
+    "licensed under a creative commons attribution": "cc-by",
+    "spdx license identifier": "",
+}
+
+# Words behind some notices tell which license is meant. They must stand there as they are; the first that fits adds
+# what is beside it to the label.
+_TERMS = {" nc| non ?commercial": "-nc", " sa| share ?alike": "-sa", " nd| no ?deriv[a-z]*": "-nd"}
+_IDENTIFIERS = {" mit": "mit", " apache": "apache", " agpl": "agpl", " lgpl": "lgpl", " gpl": "gpl", " bsd": "bsd", " mpl": "mpl", " cc by": "cc-by",
+                " cc0": "cc0", " isc": "isc", " [^ ]+": "other"}
+DETAILS = {
+    "licensed under cc by": [_TERMS, _TERMS],
+    "licensed under a creative commons attribution": [_TERMS, _TERMS],
+    "spdx license identifier": [_IDENTIFIERS, _TERMS, _TERMS],
 }
 
 # One allowed edit for so many characters of a notice.
@@ -105,9 +117,10 @@ class LicenseFinder:
                 if m:
                     covered[k] = m.end() - edits
                     errors = sum(m.fuzzy_counts)
+                    label = _detailed(notice, label, line, m.end())
                     best[k, m.start()] = (m.start(), m.end(), label, errors, 1 - errors / len(notice))
         out, counted, word = [], 0, 0
-        for a, b, label, errors, similarity in sorted(best.values()):
+        for a, b, label, errors, similarity in sorted(found for found in best.values() if found[2]):
             a += len(line[a:b]) - len(line[a:b].lstrip())
             word += line.count(" ", counted, a)
             counted = a
@@ -116,6 +129,17 @@ class LicenseFinder:
         return out
 
 
+def _detailed(notice: str, label: str, line: str, at: int) -> str:
+    """The label of a notice that ends at ``at``, with what the words behind it add."""
+    for choices in DETAILS.get(notice, ()):
+        for words, added in choices.items():
+            m = regex.compile(f"(?:{words})(?= )").match(line, at)
+            if m:
+                label, at = label + added, m.end()
+                break
+    return label
+
+
 def license_marks(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> Column:
     """Number of words, places of the phrases and near matches of the notices; words count from 0."""
     return per_text(lambda: LicenseFinder(phrases, notices), FOUND, _ARROW_FOUND)(text)

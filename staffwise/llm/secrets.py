@@ -43,9 +43,9 @@ BASE_RULES = (
 # What stands between the lines of a key: line ends, also written as escapes, and marks of quoting.
 _GAP = r"""(?:[\x20\t\r\n"',>#*]|\\+[nrt])"""
 _KEY_HEADER = r"(?:(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)"
-# A key reaches to its END line. One that is cut off has its full lines and the run behind them.
+# A key reaches to its END line. One that is cut off has its full lines and a shorter last one if that is padded.
 KEY_LINES = (rf"(?:(?:{_GAP}|{_KEY_HEADER}|[A-Za-z0-9+/=])*-----END [A-Z ]*PRIVATE KEY-----"
-             rf"|(?:{_GAP}+{_KEY_HEADER})*(?:{_GAP}+[A-Za-z0-9+/]{{24,}}=*)+(?:{_GAP}+[A-Za-z0-9+/]+=*)?)")
+             rf"|(?:{_GAP}+{_KEY_HEADER})*(?:{_GAP}+[A-Za-z0-9+/]{{24,}}=*)+(?:{_GAP}+[A-Za-z0-9+/]+=+)?)")
 MORE_RULES = (
     Rule("private_key", "", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_LINES),
     Rule("web_token", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),

@@ -72,3 +72,18 @@ def test_licenses_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "GENERAL Public License " * 20_000)], "doc_id BIGINT, text STRING")
     got = sorted((r.found.n_words, len(r.found.phrases)) for r in find_licenses(docs).collect())
     assert got == [(0, 0), (0, 0), (60_000, 20_000)]
+
+
+def test_license_variants_are_told_apart():
+    texts = {"Licensed under CC BY-SA 4.0.": "cc-by-sa", "licensed under CC-BY-ND 4.0": "cc-by-nd", "Licensed under CC BY-NC-SA 3.0": "cc-by-nc-sa", "licensed under cc by 4.0": "cc-by",
+             "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives licence": "cc-by-nc-nd", "licensed under a creative comons attribution-sharealike": "cc-by-sa",
+             "# SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: GPL-2.0-only": "gpl", "SPDX-License-Identifier: CC-BY-NC-4.0": "cc-by-nc", "SPDX-License-Identifier: Zlib": "other"}
+    finder = LicenseFinder()
+    assert {t: {n["label"] for n in finder(t.encode())["notices"]} for t in texts} == {t: {label} for t, label in texts.items()}
+
+
+def test_a_key_without_its_end_takes_no_words(spark):
+    # A made-up key that was cut off.
+    text = "-----BEGIN PRIVATE KEY-----\n" + "A" * 64 + "\n" + "B" * 64 + "\nPlease keep it safe."
+    docs = spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING")
+    assert [s.end for s in find_secrets(docs).first().spans if s.kind == "private_key"] == [text.index("\nPlease")]

@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
 Texts become templates: words in lower case, with a typed placeholder for every
-number, name and unit. Windows of template words are hashed and joined with
+number, name and unit. Numbers may be written out, and neighbouring names or
+numbers are one, so "Mary Smith" has the placeholder of "Bob". Windows of template words are hashed and joined with
 those of the benchmark. A re-parameterised question keeps the template and
 swaps values consistently, so where windows line up, every value of the
 question must stand for the same value throughout the document's passage.
@@ -41,13 +42,32 @@ second seconds minute minutes hour hours day days week weeks month months year y
 cent cents dollar dollars euro euros percent degrees mph kmh watt watts volt volts
 """.split())
 
+NUMBER_WORDS = frozenset("""
+zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split())
+
+# Capitalised words that open a sentence and are no names.
+OPENERS = frozenset("""
+a an the this that these those i he she it we you they his her its our your their my there here
+and or but so if then when while after before because since until although though as at by for from in into of on to with without under over between
+how what which who whom whose why where is are was were do does did has have had can could will would should may might must let
+each every some any no not all both many most such only also now today yesterday tomorrow suppose given find calculate
+""".split())
+
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
 
 # Apostrophes and invisible characters do not part a word.
 JOINING = "'\u2018\u2019\u02bc\uff07"
 
-WINDOWS = "key bigint, position int, length int, window bigint, slots array<string>"
-_UNIT_HASHES = np.sort(read_words([u.encode() for u in sorted(UNITS)]).hashes)
+WINDOWS = "key bigint, position int, place int, length int, window bigint, slots array<string>"
+
+
+def _hashes(words: frozenset[str]) -> np.ndarray:
+    return np.sort(read_words([w.encode() for w in sorted(words)]).hashes)
+
+
+_UNIT_HASHES, _NUMBER_HASHES, _OPENER_HASHES = map(_hashes, (UNITS, NUMBER_WORDS, OPENERS))
 
 
 @lru_cache(maxsize=1)
@@ -76,24 +96,32 @@ def without_marks(data: bytes) -> bytes:
     return data.replace(b"'", b"")
 
 
-def template_codes(words: Words) -> np.ndarray:
-    """Word hashes with placeholders: for words with a digit, for units behind a number, and for
-    capitalised words inside a sentence."""
+def template_codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The templates' words, as hashes or placeholders, and the word at which each begins.
+
+    Numbers are words with a digit and written-out ones, units follow a number, and
+    names are capitalised words other than those that open sentences.
+    """
     codes = words.hashes.copy()
-    codes[words.capitalised_inside()] = NAME
-    numbers = np.flatnonzero(words.with_digit())
+    codes[words.capitalised() & ~np.isin(words.hashes, _OPENER_HASHES)] = NAME
+    numbers = np.flatnonzero(words.with_digit() | np.isin(words.hashes, _NUMBER_HASHES))
     behind = numbers[numbers + 1 < len(codes)] + 1
     codes[behind[np.isin(words.hashes[behind], _UNIT_HASHES)]] = UNIT
     codes[numbers] = NUMBER
-    return codes
+    goes_on = np.zeros(len(codes), bool)
+    goes_on[1:] = (codes[1:] == codes[:-1]) & (codes[1:] <= NAME) & (words.text[1:] == words.text[:-1])
+    begins = np.flatnonzero(~goes_on)
+    return codes[begins], begins
 
 
 def text_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_WORDS, wanted: np.ndarray | None = None,
                  shorter: list[int] | None = None) -> DataFrame:
     """The template and plain windows of every text, or only those whose hash is in ``wanted``.
 
-    ``position`` counts words from 0, ``length`` is how many the text has,
-    ``slots`` holds a template window's numbers, names and units in order. Plain
+    ``position`` is the window's first word, from 0, and ``place`` where it lies
+    among the words of the template, for a plain window the same; ``length`` is how
+    many words the text has, ``slots`` holds a template window's numbers, names and
+    units in order. Plain
     windows also have the lengths in ``shorter``; without it, a text of fewer
     than ``words`` words is one window.
     """
@@ -107,24 +135,35 @@ def text_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_WORD
         for batch in batches:
             for keys, group in grouped(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
                 read = read_words([without_marks(t) for t in group])
-                codes = template_codes(read)
-                template, plain = (run_hashes(c, words).view(np.int64) for c in (codes, read.hashes))
+                codes, begins = template_codes(read)
+                # Where each text's template begins.
+                first = np.searchsorted(begins, read.first)
+                text = read.text[begins]
+                count = max(0, len(codes) - words + 1)
+                template = np.flatnonzero(text[:count] == text[words - 1:words - 1 + count])
+                plain = run_hashes(read.hashes, words).view(np.int64)
                 at = read.runs(words)
                 # A window without numbers, names and units is its own template.
-                kinds = [(at, template, True), (at[template[at] != plain[at]], plain, False)]
+                filled = np.concatenate([[0], np.cumsum(np.isin(np.arange(len(read.hashes)), begins[codes > UNIT], invert=True))])
+                kinds = [(template, run_hashes(codes, words).view(np.int64), True), (at[filled[at + words] > filled[at]], plain, False)]
                 for length in range(1, words) if shorter is None else shorter:
                     at = read.runs(length)
                     if shorter is None:
                         at = at[np.diff(read.first)[read.text[at]] == length]
                     kinds.append((at, run_hashes(read.hashes, length).view(np.int64), False))
+                ends = np.append(begins[1:], len(read.hashes))
                 rows = []
                 for at, hashes, is_template in kinds:
                     if wanted is not None:
                         at = at[likely[hashes[at] & (len(likely) - 1)]]
                         at = at[np.isin(hashes[at], wanted)]
-                    for i, t in zip(at.tolist(), read.text[at].tolist()):
-                        slots = [read.data[read.starts[j]:read.ends[j]].decode().lower() for j in range(i, i + words) if codes[j] <= UNIT] if is_template else []
-                        rows.append((keys[t], i - int(read.first[t]), int(read.first[t + 1] - read.first[t]), int(hashes[i]), slots))
+                    for i in at.tolist():
+                        word = int(begins[i]) if is_template else i
+                        t = int(read.text[word])
+                        place = i - int(first[t]) if is_template else word - int(read.first[t])
+                        slots = [read.data[read.starts[begins[j]]:read.ends[ends[j] - 1]].decode("utf-8", "replace").lower()
+                                 for j in range(i, i + words) if codes[j] <= UNIT] if is_template else []
+                        rows.append((keys[t], word - int(read.first[t]), place, int(read.first[t + 1] - read.first[t]), int(hashes[i]), slots))
                 if rows:
                     yield _batch(rows)
 
@@ -132,8 +171,8 @@ def text_windows(texts: DataFrame, key: str, text: str, words: int = WINDOW_WORD
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["key", "position", "length", "window", "slots"])
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["key", "position", "place", "length", "window", "slots"])
 
 
 def _covered(positions: Column, words: Column) -> Column:
@@ -151,13 +190,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     wanted = asked.select("window").distinct().limit(FILTER_WINDOWS + 1).toPandas()["window"].to_numpy(np.int64)
     shorter = sorted(r["length"] for r in asked.where(F.col("length") < words).select("length").distinct().collect())
     found = text_windows(docs, key, text, words, wanted if len(wanted) <= FILTER_WINDOWS else None, shorter)
-    asked = asked.select(F.col("key").alias("item"), F.col("position").alias("at"), F.col("length").alias("item_words"), "window",
+    asked = asked.select(F.col("key").alias("item"), F.col("position").alias("at"), F.col("place").alias("item_place"), F.col("length").alias("item_words"), "window",
                          F.col("slots").alias("item_slots"))
     if len(wanted) <= FILTER_WINDOWS // 40:
         asked = F.broadcast(asked)
     pairs = found.join(asked, "window").withColumn("swaps", F.arrays_zip("item_slots", "slots"))
-    # One alignment: windows of a document and a question that lie equally far apart.
-    aligned = pairs.groupBy("key", "item", "item_words", (F.col("position") - F.col("at")).alias("shift")).agg(
+    # One alignment: windows of a document and a question that lie equally far apart in their templates.
+    aligned = pairs.groupBy("key", "item", "item_words", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set("swaps"))).alias("swaps"))
     consistent = F.size("swaps") == F.size(F.array_distinct("swaps.item_slots"))
     whole = aligned.where(consistent).groupBy("key", "item", "item_words").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))

@@ -16,7 +16,6 @@ _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 _WORD = _UPPER | _DIGIT | (_BYTES >= 97) & (_BYTES <= 122) | (_BYTES >= 128)
-_ENDS = np.isin(_BYTES, list(b".!?:\n"))
 _FOLDED = np.where(_UPPER, _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(1)
 
 BASE = 0x9E3779B97F4A7C15
@@ -66,13 +65,10 @@ class Words:
         marked[self.of(np.flatnonzero(_DIGIT[self.bytes]))] = True
         return marked
 
-    def capitalised_inside(self) -> np.ndarray:
-        """Words with one capital, at their start, that do not begin a sentence."""
+    def capitalised(self) -> np.ndarray:
+        """Words with one capital, at their start."""
         upper = np.bincount(self.of(np.flatnonzero(_UPPER[self.bytes])), minlength=len(self.starts))
-        begins = np.zeros(len(self.starts) + 1, bool)
-        begins[0] = True
-        begins[np.searchsorted(self.starts, np.flatnonzero(_ENDS[self.bytes]))] = True
-        return (upper == 1) & _UPPER[self.bytes[self.starts]] & ~begins[:-1]
+        return (upper == 1) & _UPPER[self.bytes[self.starts]]
 
     @property
     def bytes(self) -> np.ndarray:

@@ -123,3 +123,22 @@ def test_copies_are_dropped_by_row(spark):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], DOCS)
     kept = sorted((r.doc_id or 0, r.text) for r in drop_near_duplicates(docs).collect())
     assert kept == sorted([(0, one), (1, one), (5, two), (5, three), (6, four)])
+
+
+def test_most_changed_questions_are_found(spark):
+    # Made-up questions, each told again with other names, numbers and units.
+    choose = random.Random(6)
+    names = ["Tom", "Sara", "Mary Smith", "Bob", "Li Wei", "Ann", "Juan Carlos Ortega", "Eve"]
+    numbers = ["5", "twelve", "1,200", "3.5", "twenty five", "40", "nine"]
+    plots = ["{a} has {n} {x}. {a} eats {m} and gives the rest to {b}. How many {x} does {b} get in the end?",
+             "A train that {a} takes covers {n} miles in {m} hours, while {b} drives at half that speed. How long does {b} need for the same {x}?",
+             "{a} and {b} share {n} {x} fairly. After {m} days {b} wants two thirds of what is left. How much is that for {a}?",
+             "If {a} pays {n} euros for {x} and sells them to {b} for {m} dollars, what does {a} earn or lose on the whole deal?"]
+    items, docs = [], []
+    for k in range(120):
+        plot, things = choose.choice(plots), " ".join(words(k, choose.randint(1, 3)))
+        for told, rows in (("", items), ("Before that came other words. ", docs)):
+            (a, b), (n, m) = choose.sample(names, 2), choose.sample(numbers, 2)
+            rows.append((k, told + plot.format(a=a, b=b, n=n, m=m, x=things)))
+    found = find_contamination(spark.createDataFrame(docs, "doc_id BIGINT, text STRING"), spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()
+    assert sum(r.doc_id == r.item_id for r in found) >= 0.9 * len(docs)

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from staffwise.llm.columns import SLICE_ROWS, per_text, utf8_texts
 from staffwise.session import materialize
 
-# At most so many labelled documents are used to learn weights, and so many word beginnings get one.
+# At most so many labelled documents are used to learn weights.
 TRAINING_DOCUMENTS = 20_000
-TRAINED_UNITS = 5_000
+# A task hands on its counts when it holds so many word beginnings.
+HELD_UNITS = 50_000
 
 # Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -123,7 +124,7 @@ def units(word: str) -> tuple[str, ...]:
 class Reader:
     """The known units in a text; ``known`` maps units to numbers, or is None to return all units."""
 
-    CACHED_WORDS = 200_000
+    CACHED_WORDS = 20_000
 
     def __init__(self, model: np.ndarray, known: dict[str, int] | None = None):
         self.model = model.tolist()
@@ -153,6 +154,13 @@ class Reader:
         return found
 
 
+def _unit_counts(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+    """In how many clean and toxic documents each unit occurs; one that only clean ones hold here may occur in toxic ones elsewhere."""
+    names = list(clean | toxic)
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[u] for u in names], pa.int64()) for c in (clean, toxic))],
+                                      names=["unit", "clean", "toxic"])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     letters: np.ndarray
@@ -171,19 +179,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 most: int = TRAINING_DOCUMENTS, most_units: int = TRAINED_UNITS) -> ToxicityModel:
+                 most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn from ``labels`` (``key`` and a 0/1 column ``label``).
 
     The letter model covers all documents. Weights are fitted on at most
     ``most`` labelled documents, chosen by a hash of their key; copies of a text
-    count once. Rows with a null key or label are ignored.
+    count once, as toxic if any of them is. Rows with a null key or label are ignored.
     """
     letters = letter_model(docs, text)
     chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     chosen = chosen.orderBy(F.xxhash64("_key"), "_key").limit(most)
     texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("text"))
     train = texts.join(F.broadcast(chosen), F.col("_id") == F.col("_key")).select("text", F.col("_label").alias("label"))
-    train = materialize(train.withColumn("h", F.xxhash64("text")).dropDuplicates(["h"]).drop("h").repartition(F.xxhash64("text")))
+    train = materialize(train.groupBy(F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"), F.max("label").alias("label")).drop("h"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         reader = Reader(letters)
@@ -191,18 +199,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         for batch in batches:
             for data, toxic in zip(utf8_texts(batch.column(0)), batch.column(1).to_pylist()):
                 seen[toxic > 0].update(reader(data))
-        # A unit that no toxic document of this task holds may still occur in those of others.
-        names = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[u] for u in names], pa.int64()) for c in seen)],
-                                         names=["unit", "clean", "toxic"])
+                if len(seen[0]) + len(seen[1]) > HELD_UNITS:
+                    yield _unit_counts(*seen)
+                    seen = Counter(), Counter()
+        yield _unit_counts(*seen)
 
     sizes = {r["label"] > 0: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n0, n1 = sizes.get(False, 0) + 1, sizes.get(True, 0) + 1
     rates = F.log((F.col("toxic") + 0.5) / n1) - F.log((F.col("clean") + 0.5) / n0)
     counted = train.select("text", "label").mapInArrow(count, "unit string, clean bigint, toxic bigint")
     counted = counted.groupBy("unit").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    telling = counted.where("toxic >= 2").withColumn("gain", F.col("toxic") * rates).where(rates > 1)
-    names = [r["unit"] for r in telling.orderBy(F.desc("gain"), "unit").limit(most_units).collect()]
+    # The words of the documents learned from are a bounded number.
+    names = [r["unit"] for r in counted.where("toxic >= 2").where(rates > 1).orderBy("unit").collect()]
     known = {u: k for k, u in enumerate(names)}
 
     held = per_text(lambda: (lambda r: lambda data: sorted(r(data)))(Reader(letters, known)), "array<int>", pa.list_(pa.int32()))
@@ -212,17 +220,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 
 def _logistic(rows: list[list[int]], y: np.ndarray, size: int, steps: int = 300, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Ridge-penalised logistic regression on sets of units, by gradient steps of adapted length."""
+    """Ridge-penalised logistic regression on sets of units, by gradient steps of adapted length.
+
+    Toxic texts are few; each weighs as much more as the square root of how much rarer they are.
+    """
     if not len(y) or not size:
         return np.zeros(size), -2.0
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     unit = np.array([u for r in rows for u in r], dtype=int)
+    weight = np.where(y > 0, max(1.0, (len(y) - y.sum()) / max(1.0, y.sum())) ** 0.5, 1.0)
     w, pace, speed = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     w[-1] = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
     for step in range(1, steps + 1):
         z = np.bincount(row, w[unit], len(rows)) + w[-1]
-        error = 1 / (1 + np.exp(-z)) - y
-        slope = np.append(np.bincount(unit, error[row], size), error.sum()) / len(y) + penalty * np.append(w[:-1], 0) / 10
+        error = (1 / (1 + np.exp(-z)) - y) * weight
+        slope = np.append(np.bincount(unit, error[row], size), error.sum()) / weight.sum() + penalty * np.append(w[:-1], 0) / 10
         pace = 0.9 * pace + 0.1 * slope
         speed = 0.99 * speed + 0.01 * slope**2
         w = w - 0.1 * (pace / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)

@@ -23,6 +23,7 @@ and sets are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 
 from staffwise.llm.columns import utf8_texts
 from staffwise.operators.components import smallest_reachable
-from staffwise.llm.words import mixed
+from staffwise.llm.words import UNBROKEN, grouped, mixed, read_words, run_hashes
 from staffwise.session import materialize
 
 # An index holds about so many shingles.
@@ -45,20 +46,24 @@ INDEX_SHINGLES = 1 << 20
 # What a binary search costs against a merging step, as DivideSkip weighs them.
 PROBE_WEIGHT = 0.0085
 PROBES = 1 << 20
-OUT_ROWS = 2048
+# So many times may the largest set of a size class be as large as one linked with the smallest.
+CLASS_STEPS = 4
+_HALF = np.uint64(32)
 
 
-def shingle_set(data: bytes, words: int) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of a text. White space and capitals are those of ASCII."""
-    parts = data.lower().split()
-    if not parts:
-        return np.zeros(0, np.uint64)
-    line = b" ".join(parts)
-    if len(parts) < words:
-        return np.array([xxhash.xxh64_intdigest(line)], np.uint64)
-    gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32).tolist()
-    digest = xxhash.xxh64_intdigest
-    return np.unique(np.array([digest(line[a:b]) for a, b in zip([0, *(g + 1 for g in gaps)], [*gaps[words - 1:], len(line)])], np.uint64))
+def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
+    """Sorted hashes of the distinct shingles of each text. White space and capitals are those of ASCII."""
+    read = read_words(texts, UNBROKEN)
+    counts = np.diff(read.first)
+    runs = run_hashes(read.hashes, words)
+    found = []
+    for first, count in zip(read.first.tolist(), counts.tolist()):
+        if count >= words:
+            shingles = np.sort(runs[first:first + count - words + 1])
+            found.append(shingles[np.diff(shingles, prepend=~shingles[:1]) != 0])
+        else:
+            found.append(run_hashes(read.hashes[first:first + count], count)[:1] if count else np.zeros(0, np.uint64))
+    return found
 
 
 def set_number(shingles: np.ndarray) -> int:
@@ -71,34 +76,40 @@ def size_classes(percent: int) -> list[int]:
     """First sizes of classes such that linked sets lie in the same class or in neighbouring ones."""
     firsts = [1]
     while firsts[-1] < 1 << 40:
-        firsts.append(firsts[-1] * 100 // percent + 1)
+        following = firsts[-1]
+        for _ in range(CLASS_STEPS):
+            following = following * 100 // percent + 1
+        firsts.append(following)
     return firsts
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key for the shingles in each part of a set. Two different linked sets have a key in common.
+    """One key for the shingles in each part of a sorted set. Two different linked sets have a key in common.
 
-    A set deals its shingles as its own size class does and as the next one does,
-    so that any two linked ones have a way of dealing in common. They differ in at
-    most ``most`` shingles, hence in so many parts. Should a set fill no more parts
-    than that, it is dealt once more with another seed.
+    Parts are ranges of hashes. A set is dealt as its own size class is and, if it may be linked
+    with sets of the next one, as that is too, so that any two linked ones have a way of dealing
+    in common. A set differs from linked ones in at most ``most`` shingles, hence in so many parts.
+    Should it fill no more parts than that, it is dealt once more with other hashes.
     """
     size = len(shingles)
     firsts = size_classes(percent)
-    own = int(np.searchsorted(firsts, size, "right"))
+    own = bisect_right(firsts, size)
+    partner = size * 100 // percent
     found = []
-    for top in (own, own + 1):
-        most = 2 * (firsts[top] - 1) * (100 - percent) // (100 + percent)
-        seed, filled = 0, 0
-        while size and most and filled <= most:
-            salt = np.uint64(top << 8 | seed)
-            hashes = mixed(shingles ^ mixed(np.array([salt + np.uint64(1)])))
-            part = (hashes >> np.uint64(32)) % np.uint64(most + most // 8 + 2)
-            order = np.argsort(part)
-            begins = np.flatnonzero(np.diff(part[order], prepend=np.uint64(1 << 40)))
-            sums = np.add.reduceat(hashes[order], begins)
-            found.append(mixed(sums ^ mixed(part[order][begins] << np.uint64(20) ^ salt)))
+    for top in (own, own + 1) if partner >= firsts[own] else (own,):
+        most = (size + min(partner, firsts[top] - 1)) * (100 - percent) // (100 + percent)
+        widest = 2 * (firsts[top] - 1) * (100 - percent) // (100 + percent)
+        if not most:
+            continue
+        parts = np.uint64(widest + widest // 256 + 2)
+        seed, filled, hashes = 0, 0, shingles
+        while filled <= most:
+            part = (hashes >> _HALF) * parts >> _HALF
+            begins = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+            found.append(mixed(np.add.reduceat(hashes, begins) ^ mixed(part[begins] << np.uint64(20) ^ np.uint64(top << 8 | seed))))
             filled, seed = len(begins), seed + 1
+            if filled <= most:
+                hashes = np.sort(mixed(shingles + np.uint64(seed)))
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
@@ -235,13 +246,12 @@ def _described(texts: DataFrame, words: int, percent: int, whole: bool) -> DataF
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), OUT_ROWS):
-                some = batch.slice(start, OUT_ROWS)
-                sets = [shingle_set(t, words) for t in utf8_texts(some.column(1))]
+            for keys, some in grouped(batch.column(0).to_pylist(), utf8_texts(batch.column(1))):
+                sets = shingle_sets(some, words)
                 lists = [s.view(np.int64) if whole else part_keys(s, percent) for s in sets]
                 ends = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_number(s) for s in sets], pa.int64()),
+                    [pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_number(s) for s in sets], pa.int64()),
                      pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))],
                     names=["key", "size", "number", "list"])
 

@@ -16,6 +16,8 @@ _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 _WORD = _UPPER | _DIGIT | (_BYTES >= 97) & (_BYTES <= 122) | (_BYTES >= 128)
+# Words of another kind: all that white space parts.
+UNBROKEN = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 _FOLDED = np.where(_UPPER, _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(1)
 
 BASE = 0x9E3779B97F4A7C15
@@ -24,9 +26,12 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 GROUP_BYTES = 1 << 17
 
 
-@lru_cache(maxsize=2)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64; ``count`` is a power of two."""
+    return _kept_powers(count) if count <= 4 * GROUP_BYTES else _new_powers(count)
+
+
+def _new_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
         powers = np.ones(1, np.uint64)
@@ -37,6 +42,9 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+_kept_powers = lru_cache(_new_powers)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the differences between 64-bit numbers over all their bits."""
     values = (values ^ values >> np.uint64(32)) * MIX
@@ -80,11 +88,12 @@ class Words:
         return np.flatnonzero(self.text[:count] == self.text[length - 1:length - 1 + count])
 
 
-def read_words(texts: list[bytes]) -> Words:
+def read_words(texts: list[bytes], kind: np.ndarray = _WORD) -> Words:
+    """The words of ``texts``; ``kind`` tells which bytes may stand in a word, a line break never."""
     data = b"\n".join(texts) + b"\n"
     text_starts = np.cumsum([0] + [len(t) + 1 for t in texts])
     raw = np.frombuffer(data, np.uint8)
-    inside = _WORD[raw]
+    inside = kind[raw]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
         edges = np.concatenate([[0], edges])

@@ -44,8 +44,9 @@ from staffwise.session import materialize
 # An index holds about so many shingles.
 INDEX_SHINGLES = 1 << 20
 # What a binary search costs against a merging step, as DivideSkip weighs them.
-PROBE_WEIGHT = 0.0085
-PROBES = 1 << 20
+PROBE_WEIGHT = 0.0005
+# So many long lists are looked up before the next sets are given up.
+PROBED_LISTS = 16
 # So many times may the largest set of a size class be as large as one linked with the smallest.
 CLASS_STEPS = 4
 _HALF = np.uint64(32)
@@ -135,38 +136,49 @@ class Index:
         tokens = self.tokens[self.first[which]:self.first[which + 1]]
         lengths = self.begins[tokens + 1] - self.begins[tokens]
         tokens = tokens[np.argsort(lengths, kind="stable")]
-        least = -(-percent * size // 100)
+        # The fewest shingles in common with any linked set: all of a set of nine tenths, say, or more with larger ones.
+        smallest = max(int(self.sizes[among].min()), -(-percent * size // 100))
+        least = -(-percent * (size + smallest) // (100 + percent))
         long = min(least - 1, int(least / (PROBE_WEIGHT * log2(lengths.max() + 1) + 1)))
         short = len(tokens) - long
         lists = (self.owners[a:b] for a, b in zip(self.begins[tokens[:short]].tolist(), self.begins[tokens[:short] + 1].tolist()))
         seen = Counter(merge(*(owners[among[owners]].tolist() for owners in lists)))
-        often = [(k, n) for k, n in seen.items() if n >= least - long]
-        if not often:
+        if not seen:
             return np.zeros(0, np.int64)
-        found, shared = np.array(often).T
-        step = max(1, PROBES // max(1, long))
-        for at in range(0, len(found) if long else 0, step):
-            wanted = tokens[short:, None] * self.count + found[None, at:at + step]
+        found, shared = np.array(list(seen.items())).T
+        # So many shingles a linked set of that size has in common; sets that cannot get there are given up early.
+        needed = -(-percent * (size + self.sizes[found]) // (100 + percent))
+        for at in range(short, len(tokens) + PROBED_LISTS, PROBED_LISTS):
+            likely = shared + max(0, len(tokens) - at) >= needed
+            found, shared, needed = found[likely], shared[likely], needed[likely]
+            if not len(found):
+                break
+            wanted = tokens[at:at + PROBED_LISTS, None] * self.count + found
             places = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
-            shared[at:at + step] += (self.entries[places] == wanted).sum(axis=0)
-        return found[100 * shared >= percent * (size + self.sizes[found] - shared)]
+            shared += (self.entries[places] == wanted).sum(axis=0)
+        return found
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets which are linked directly or through others."""
+    """Links that connect all sets which are linked directly or through others.
+
+    Sets with rare shingles come first: their short lists rule out most others at once. A set
+    looks only for later ones that it is not yet connected with.
+    """
     index = Index(sets, percent)
-    left = np.ones(len(sets), bool)
-    for start in range(len(sets)):
-        if not left[start]:
+    lengths = np.diff(index.begins)[index.tokens]
+    order = np.argsort(np.add.reduceat(lengths, index.first[:-1]) / index.sizes, kind="stable")
+    part = np.arange(len(sets))
+    later = np.ones(len(sets), bool)
+    for which in order.tolist():
+        later[which] = False
+        among = later & (part != part[which])
+        if not among.any():
             continue
-        left[start] = False
-        queue = [start]
-        while queue and left.any():
-            here = queue.pop()
-            for other in index.linked(here, left).tolist():
-                left[other] = False
-                queue.append(other)
-                yield here, other
+        for other in index.linked(which, among).tolist():
+            if part[other] != part[which]:
+                part[part == part[other]] = part[which]
+                yield which, other
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

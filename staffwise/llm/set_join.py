@@ -139,6 +139,8 @@ class Index:
         # The fewest shingles in common with any linked set: all of a set of nine tenths, say, or more with larger ones.
         smallest = max(int(self.sizes[among].min()), -(-percent * size // 100))
         least = -(-percent * (size + smallest) // (100 + percent))
+        if least > size:
+            return np.zeros(0, np.int64)
         long = min(least - 1, int(least / (PROBE_WEIGHT * log2(lengths.max() + 1) + 1)))
         short = len(tokens) - long
         lists = (self.owners[a:b] for a, b in zip(self.begins[tokens[:short]].tolist(), self.begins[tokens[:short] + 1].tolist()))

@@ -124,12 +124,14 @@ def units(word: str) -> tuple[str, ...]:
 class Reader:
     """The known units in a text; ``known`` maps units to numbers, or is None to return all units."""
 
-    CACHED_WORDS = 20_000
+    # Words kept with all their units take more memory than those kept with a few numbers.
+    CACHED_WORDS, CACHED_NUMBERS = 20_000, 100_000
 
     def __init__(self, model: np.ndarray, known: dict[str, int] | None = None):
         self.model = model.tolist()
         self.known = known
         self.cache: dict[str, tuple] = {}
+        self.most = self.CACHED_WORDS if known is None else self.CACHED_NUMBERS
 
     def _of_word(self, word: str) -> tuple:
         plain = word.strip(EDGES)
@@ -142,7 +144,7 @@ class Reader:
         text = data.decode("utf-8", "replace").lower()
         words = set(text.split())
         words.update(re.sub(r"[ .\-_*]", "", m.group()) for m in _SPACED.finditer(text))
-        if len(self.cache) > self.CACHED_WORDS:
+        if len(self.cache) > self.most:
             self.cache.clear()
         found, cache = set(), self.cache
         for word in words:

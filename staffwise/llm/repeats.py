@@ -10,7 +10,7 @@ again, one place per document is sorted; the others are then aligned with the
 document that the first was, or else with the place before them.
 
 Every passage of 51 or more words that two documents share is found, and no
-reported passage is shorter than 44 words. Within one document, copies lie at
+shorter one is reported. Within one document, copies lie at
 least 44 words apart, so a short phrase said over and over is none. Words are compared in lower case
 without punctuation. A null text is empty; rows without a key take no part.
 """
@@ -30,6 +30,8 @@ from staffwise.llm.columns import utf8_texts
 from staffwise.llm.words import grouped, read_words, run_hashes
 from staffwise.session import lookup_join, materialize
 
+# Shorter passages are found by chance only and are not reported.
+REPORTED_WORDS = 51
 MATCH_WORDS = 44
 SPACING = 8
 # Words whose hash decides which suffixes are kept.
@@ -116,7 +118,7 @@ def _extend(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
                     k = int(np.searchsorted(breaks, place))
                     first = int(breaks[k - 1]) + 1 if k else low
                     done = int(breaks[k]) if k < len(breaks) else high
-                    if done - first >= MATCH_WORDS:
+                    if done - first >= REPORTED_WORDS:
                         spans = [_span(one, first, done), _span(two, first - shift, done - shift)]
                         rows.append((id_, *spans[0], done - first, other, *spans[1]))
                         rows.append((other, *spans[1], done - first, id_, *spans[0]))

@@ -29,10 +29,9 @@ def changed_in_hindsight(firsts: DataFrame, al: _dt.datetime) -> DataFrame:
     last = F.add_months(F.trunc(F.least("ricevuto_il", ts_literal(al)).cast("date"), "month"), -1)
     late = firsts.select("dipendente_id", first.alias("da"), last.alias("a")).where("da <= a")
     late = late.select("dipendente_id", F.explode(F.expr("sequence(da, a, INTERVAL 1 MONTH)")).alias("mese")).distinct()
-    late = late.withColumn("fine", F.add_months("mese", 1).cast("timestamp_ntz"))
 
-    then = F.col("ricevuto_il") < F.col("fine")
-    states = field_updates(firsts, keep=("valido_dal", "ricevuto_il")).join(late, "dipendente_id").where("valido_dal < fine")
+    then = F.col("noto") <= F.col("mese")
+    states = _monthly_updates(firsts).join(late, "dipendente_id").where("dal <= mese")
     latest = [F.max_by(F.col(f), F.when(known, F.col(f"_o_{f}"))).alias(f"{f}_{name}")
               for name, known in (("allora", then), ("oggi", F.lit(True))) for f in FIELDS]
     states = states.groupBy("mese", "dipendente_id").agg(F.bool_or(then).alias("noto_allora"), *latest)
@@ -45,3 +44,15 @@ def changed_in_hindsight(firsts: DataFrame, al: _dt.datetime) -> DataFrame:
     for f in FIELDS:
         same = same & F.col(f"{f}_allora").eqNullSafe(F.col(f"{f}_oggi"))
     return states.where(~same).select("mese", "dipendente_id", "noto_allora", *[f"{f}_{when}" for f in FIELDS for when in ("allora", "oggi")])
+
+
+def _monthly_updates(firsts: DataFrame) -> DataFrame:
+    """What each employee's events of a month (``dal``) that became known in the same month (``noto``) set together.
+
+    Only month ends are looked at, so these events count at the same ones. An employee
+    has few such pairs of months, however many events.
+    """
+    updates = field_updates(firsts, keep=("valido_dal", "ricevuto_il"))
+    months = [F.trunc(F.col(t).cast("date"), "month").alias(m) for t, m in (("valido_dal", "dal"), ("ricevuto_il", "noto"))]
+    latest = [c for f in FIELDS for c in (F.max_by(f, f"_o_{f}").alias(f), F.max(f"_o_{f}").alias(f"_o_{f}"))]
+    return updates.groupBy("dipendente_id", *months).agg(*latest)

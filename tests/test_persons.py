@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staged import data_root
 
 from staffwise import jobs
+from staffwise.operators import dependencies
 from staffwise.operators.dependencies import column_dependencies
 from staffwise.operators.persons import misspelled_pairs
 from staffwise.operators.profiling import BLANK_RUN
@@ -132,3 +133,17 @@ def test_percentiles_stay_within_their_rank_error(spark):
             wanted, value = (len(values) - 1) * share / 100, r[f"p{share}"]
             ranks = [k for k, v in enumerate(values) if v == value]
             assert min(abs(k - wanted) for k in ranks) <= max(0.01 * len(values), 1)
+
+
+@pytest.mark.parametrize("tolerance", [0.0, 0.01, 0.05])
+def test_dependencies_of_a_large_table_equal_those_counted_at_once(spark, monkeypatch, tolerance):
+    n = F.col("id")
+    rows = spark.range(3000).select((n % 1500).alias("a"), (n % 7).alias("b"), F.when(n % 40 == 0, -1).otherwise(n % 7).alias("c"), (n % 11 / 2).alias("d"))
+    at_once = {tuple(r) for r in dependencies.column_dependencies(rows, rows.columns, tolerance).collect()}
+    parts, counted = [], dependencies._exceptions
+    monkeypatch.setattr(dependencies, "PART_FROM_ROWS", 100)
+    monkeypatch.setattr(dependencies, "TASK_ROWS", 500)
+    monkeypatch.setattr(dependencies, "_exceptions", lambda table, names, rules, part, total: parts.append((part, len(rules))) or counted(table, names, rules, part, total))
+    assert {tuple(r) for r in dependencies.column_dependencies(rows, rows.columns, tolerance).collect()} == at_once != set()
+    # Most rules are refuted by some of the rows.
+    assert sum(k for part, k in parts if part == "all") < sum(k for part, k in parts if part == "rows")

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffwise.operators.components import smallest_reachable
+from staffwise.operators.near_names import MOST_ERRORS, near_rows
 from staffwise.operators.profiling import add_spelling_form
 from staffwise.session import lookup_join, materialize
 
 NAMES = ("nome", "cognome")
 KNOWN = ("id", "eta", "stipendio", "data_assunzione", "reparto")
 
-# Names are compared where so many first letters agree but for the errors allowed.
-INDEXED_LETTERS = 10
-MOST_ERRORS = 2
+# Records whose names one task compares, and the most of one id or day that are not dealt into blocks.
+TASK_ROWS = 100_000
+BLOCK_ROWS = 50_000
 
 
 def person_of_each_record(records: DataFrame) -> DataFrame:
@@ -55,58 +54,41 @@ def consolidated(records: DataFrame) -> DataFrame:
 def misspelled_pairs(records: DataFrame) -> DataFrame:
     """Pairs of records with the same id or hire day whose names are one or two typing errors apart.
 
-    Two texts at most two errors apart become equal when up to two letters are
-    deleted from each. So every name is indexed by what its first letters leave
-    when some are deleted, together with the id or day, and names that meet there
-    are compared in full. Equal names are looked up once however many records bear them.
+    Every record is sent once for its id and once for its day. A task finds the near
+    names among its records by an index of its own, so only records are
+    exchanged. The records of an id or day that has very many are dealt into blocks, and
+    every two blocks meet in a task.
     """
+    day = F.unix_date(F.col("data_assunzione").cast("date"))
+    keys = F.inline(F.array(*[F.struct(F.lit(by_day).alias("_by_day"), key.cast("bigint").alias("_key")) for by_day, key in ((False, F.col("id")), (True, day))]))
+    sizes = records.select(keys).where("_key IS NOT NULL").groupBy("_by_day", "_key").agg(F.count(F.lit(1)).alias("n"))
+    large = materialize(sizes.where(F.col("n") > BLOCK_ROWS).select("_by_day", "_key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("_blocks"), "n"))
+    many, sent = large.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("n") * F.col("_blocks")), F.lit(0))).first()
+
     named = records
     for c in (*NAMES, "reparto"):
         named = add_spelling_form(named, c, f"_{c}")
-    named = materialize(named.withColumn("_giorno", F.col("data_assunzione").cast("date")))
-    # An id and a day number are told apart by which of the two columns is known.
-    keys = F.array(F.struct(F.col("id").alias("_id"), F.lit(None).cast("date").alias("_g")), F.struct(F.lit(None).cast("bigint").alias("_id"), F.col("_giorno").alias("_g")))
-    keyed = materialize(named.select("*", F.inline(keys)).where("_id IS NOT NULL OR _g IS NOT NULL"))
-
-    names = keyed.select("_id", "_g", "_nome", "_cognome").distinct()
+    row = F.struct("riga", "id", day.alias("_day"), *NAMES, *[f"_{c}" for c in NAMES], "eta", "stipendio", "_reparto")
+    keyed = named.select(row.alias("row"), keys).where("_key IS NOT NULL")
+    keyed = lookup_join(keyed, large.drop("n"), ["_by_day", "_key"], rows=many).withColumn("block", F.pmod(F.xxhash64("row.riga"), F.coalesce("_blocks", F.lit(1))).cast("int"))
+    keyed = keyed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)))
+    place = F.xxhash64("_by_day", "_key", F.least("block", "_other"), F.greatest("block", "_other"))
+    # Rows of one block meet where it is paired with itself; elsewhere only rows of different blocks do.
+    keyed = keyed.select("row", "block", place.alias("place"), (F.col("block") != F.col("_other")).alias("across"), "_by_day")
+    keyed = keyed.withColumn("row", F.col("row").withField("_by_day", F.col("_by_day"))).drop("_by_day")
+    tasks = 1 + (2 * records.count() + sent) // TASK_ROWS
+    kind = keyed.schema["row"].dataType.simpleString()
     # The two names as one text; the errors of both add up to those of the whole.
-    start = F.substring(F.concat_ws("\n", "_cognome", "_nome"), 1, INDEXED_LETTERS)
-    indexed = names.withColumn("_text", start).withColumn("_left", F.explode(F.array_distinct(_deletions(F.col("_text")))))
-    indexed = indexed.select(F.xxhash64("_id", "_g", "_left").alias("_h"), "_id", "_g", "_nome", "_cognome")
-    other = indexed.select(*[F.col(c).alias(f"{c}_b") for c in indexed.columns])
-    errors = F.levenshtein("_nome", "_nome_b") + F.levenshtein("_cognome", "_cognome_b")
-    near = indexed.join(other, (F.col("_h") == F.col("_h_b")) & F.col("_id").eqNullSafe(F.col("_id_b")) & F.col("_g").eqNullSafe(F.col("_g_b")))
-    near = near.where(F.struct("_cognome", "_nome") < F.struct("_cognome_b", "_nome_b")).withColumn("errori", errors).where(F.col("errori") <= MOST_ERRORS)
-    near = materialize(near.select("_id", "_g", "_nome", "_cognome", "_nome_b", "_cognome_b", "errori").distinct())
-
-    sides = [keyed.select(F.xxhash64("_id", "_g", "_nome", "_cognome").alias(f"_k{s}"), F.struct(*_compared(keyed.columns)).alias(s)) for s in ("x", "y")]
-    near = near.select("errori", F.xxhash64("_id", "_g", "_nome", "_cognome").alias("_kx"), F.xxhash64("_id", "_g", "_nome_b", "_cognome_b").alias("_ky"),
-                       F.col("_id").isNull().alias("_by_day"))
-    pairs = near.join(sides[0], "_kx").join(sides[1], "_ky")
+    dealt = keyed.repartition(tasks, "place").withColumn("text", F.concat_ws("\n", "row._cognome", "row._nome"))
+    pairs = dealt.mapInArrow(near_rows, f"x {kind}, y {kind}")
+
+    same_id = F.coalesce(F.col("x.id") == F.col("y.id"), F.lit(False))
     # A pair that shares both id and day is found twice; the id's finding stays.
-    pairs = pairs.where(~F.col("_by_day") | ~F.coalesce(F.col("x.id") == F.col("y.id"), F.lit(False)))
+    pairs = pairs.where(F.when(F.col("x._by_day"), ~same_id & (F.col("x._day") == F.col("y._day"))).otherwise(same_id))
+    errors = F.levenshtein("x._nome", "y._nome") + F.levenshtein("x._cognome", "y._cognome")
+    pairs = pairs.withColumn("errori", errors).where(F.col("errori").between(1, MOST_ERRORS))
     swap = F.col("x.riga") > F.col("y.riga")
     pairs = pairs.select("errori", F.when(swap, F.col("y")).otherwise(F.col("x")).alias("a"), F.when(swap, F.col("x")).otherwise(F.col("y")).alias("b"))
     equal = sum(F.coalesce(F.col(f"a.{c}") == F.col(f"b.{c}"), F.lit(False)).cast("int") for c in ("eta", "stipendio", "_reparto"))
     return pairs.select(F.col("a.riga").alias("riga_a"), F.col("b.riga").alias("riga_b"), *[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in NAMES],
                         "errori", equal.cast("int").alias("campi_uguali"))
-
-
-def _compared(columns: Sequence[str]) -> list[str]:
-    return [c for c in columns if c in ("riga", "id", *NAMES, "eta", "stipendio", "_reparto")]
-
-
-def _deletions(text: Column) -> Column:
-    """What ``text`` leaves when up to two letters are deleted, cut to two letters less than are indexed.
-
-    After deleting the letters in which they differ, two near names begin alike.
-    The cut keeps that common beginning within the letters indexed of both.
-    """
-
-    def without(t: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(t)), lambda k: F.concat(F.substring(t, F.lit(1), k - 1), F.substring(t, k + 1, F.length(t))))
-
-    once = F.array_distinct(without(text))
-    twice = F.flatten(F.transform(once, lambda t: F.when(F.length(t) > 0, without(t)).otherwise(F.array(t))))
-    every = F.concat(F.array(text), once, twice)
-    return F.transform(every, lambda t: F.substring(t, 1, INDEXED_LETTERS - MOST_ERRORS))

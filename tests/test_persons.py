@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staged import data_root
 
 from staffwise import jobs
-from staffwise.operators import dependencies
+from staffwise.operators import dependencies, persons
 from staffwise.operators.dependencies import column_dependencies
 from staffwise.operators.persons import misspelled_pairs
 from staffwise.operators.profiling import BLANK_RUN
@@ -135,6 +135,22 @@ def test_percentiles_stay_within_their_rank_error(spark):
             assert min(abs(k - wanted) for k in ranks) <= max(0.01 * len(values), 1)
 
 
+def test_near_names_of_a_common_day_are_found_block_by_block(spark, monkeypatch):
+    rows = [(k, "Anna" if k % 3 else "Ana", f"Rossi{'abcdefgh'[k % 8]}", 30.0, 1.0, "x", k) for k in range(60)]
+    records = spark.createDataFrame(rows, "id BIGINT, nome STRING, cognome STRING, eta DOUBLE, stipendio DOUBLE, reparto STRING, riga BIGINT")
+    records = records.withColumn("data_assunzione", F.lit("2020-01-01").cast("timestamp_ntz"))
+    expected = sorted((a[6], b[6]) for a, b in combinations(rows, 2) if 1 <= errors(a[1].lower(), b[1].lower()) + errors(a[2].lower(), b[2].lower()) <= 2)
+    monkeypatch.setattr(persons, "BLOCK_ROWS", 7)
+    assert sorted((r.riga_a, r.riga_b) for r in misspelled_pairs(records).collect()) == expected
+
+
+def test_near_names_exchange_records_and_not_what_names_leave(spark):
+    records = spark.range(2000).select("id", F.lit("Anna").alias("nome"), F.concat(F.lit("Rossi"), "id").alias("cognome"), F.lit(30.0).alias("eta"), F.lit(1.0).alias("stipendio"),
+                                       F.lit("x").alias("reparto"), F.col("id").alias("riga"), F.lit(None).cast("timestamp_ntz").alias("data_assunzione"))
+    plan = misspelled_pairs(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan
+
+
 @pytest.mark.parametrize("tolerance", [0.0, 0.01, 0.05])
 def test_dependencies_of_a_large_table_equal_those_counted_at_once(spark, monkeypatch, tolerance):
     n = F.col("id")

@@ -19,7 +19,7 @@ BLOCK_ROWS = 50_000
 
 
 def person_of_each_record(records: DataFrame) -> DataFrame:
-    """``records`` with ``persona``, the smallest ``riga`` of all records of the same person.
+    """``records`` with ``persona``, the smallest ``riga`` of all records of the same person, and ``collegato``, whether there are others.
 
     Two records are linked if their names have the same normal form and they share
     a known id or the day of a known hire date. Within each such group it is
@@ -38,7 +38,8 @@ def person_of_each_record(records: DataFrame) -> DataFrame:
         found = named.join(firsts, key).select("a", F.col("riga").alias("b"))
         links = found if links is None else links.unionByName(found)
     persons = smallest_reachable(links).select(F.col("node").alias("riga"), F.col("component").alias("persona"))
-    return named.drop(*forms, "_giorno").join(persons, "riga", "left").withColumn("persona", F.coalesce("persona", "riga"))
+    found = named.drop(*forms, "_giorno").join(persons, "riga", "left")
+    return found.withColumn("collegato", F.col("persona").isNotNull()).withColumn("persona", F.coalesce("persona", "riga"))
 
 
 def consolidated(records: DataFrame) -> DataFrame:
@@ -47,8 +48,11 @@ def consolidated(records: DataFrame) -> DataFrame:
     def first_known(c: str) -> Column:
         return F.min_by(c, F.when(F.col(c).isNotNull(), F.col("riga"))).alias(c)
 
-    return records.groupBy("persona").agg(F.count(F.lit(1)).alias("numero_record"), *[F.min_by(c, "riga").alias(c) for c in NAMES], *[first_known(c) for c in KNOWN]).select(
-        "persona", "numero_record", "id", *NAMES, *KNOWN[1:])
+    columns = ("persona", "numero_record", "id", *NAMES, *KNOWN[1:])
+    merged = records.where("collegato").groupBy("persona").agg(F.count(F.lit(1)).alias("numero_record"), *[F.min_by(c, "riga").alias(c) for c in NAMES], *[first_known(c) for c in KNOWN])
+    # Most records are their person's only one and need no exchange.
+    alone = records.where(~F.col("collegato")).withColumn("numero_record", F.lit(1).cast("bigint"))
+    return merged.select(*columns).unionByName(alone.select(*columns))
 
 
 def misspelled_pairs(records: DataFrame) -> DataFrame:

@@ -163,3 +163,12 @@ def test_dependencies_of_a_large_table_equal_those_counted_at_once(spark, monkey
     assert {tuple(r) for r in dependencies.column_dependencies(rows, rows.columns, tolerance).collect()} == at_once != set()
     # Most rules are refuted by some of the rows.
     assert sum(k for part, k in parts if part == "all") < sum(k for part, k in parts if part == "rows")
+
+
+def test_only_records_of_the_same_person_are_merged(spark):
+    rows = [(1, "Anna", "Rossi", 1), (1, "ANNA", "Rossi", 2), (2, "Anna", "Rossi", 3), (None, "Ugo", "Neri", 4)]
+    records = spark.createDataFrame(rows, "id BIGINT, nome STRING, cognome STRING, riga BIGINT").selectExpr(
+        "*", "30.0D AS eta", "1.0D AS stipendio", "CAST(NULL AS TIMESTAMP_NTZ) AS data_assunzione", "'x' AS reparto")
+    found = persons.person_of_each_record(records)
+    assert {r.riga: (r.persona, r.collegato) for r in found.collect()} == {1: (1, True), 2: (1, True), 3: (3, False), 4: (4, False)}
+    assert {(r.persona, r.numero_record, r.nome) for r in persons.consolidated(found).collect()} == {(1, 2, "Anna"), (3, 1, "Anna"), (4, 1, "Ugo")}

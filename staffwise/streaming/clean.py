@@ -1,7 +1,7 @@
 """Keeping the clean employee table and department headcounts current as raw rows arrive.
 
-Every batch is reduced to its groups of copies, which are merged into a table of
-all groups so far. So a copy that arrives before its original is corrected as soon
+The rows of every batch are merged into a table of all groups of copies so far, in
+one exchange. So a copy that arrives before its original is corrected as soon
 as the original shows up. Fill values and department means depend on all rows;
 the clean table and the cleaning counters are therefore derived from the groups
 anew and replaced after each batch.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffwise.operators.dedup import COPY_KEY
 from staffwise.operators.summaries import department_headcount
 from staffwise.operators.validation import check_rows
-from staffwise.plans.cleaning import Cleaning, copy_groups, merge_copy_groups
+from staffwise.plans.cleaning import Cleaning, groups_of_one, merge_copy_groups
 from staffwise.rules import CLEAN_COLUMNS, Rules
 from staffwise.streaming.tables import current, read_landing, replace, run_batches, upsert
 
@@ -33,7 +33,7 @@ def start_clean_employees(spark: SparkSession, landing: str, table: str, checkpo
     rules = rules or Rules()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        groups = upsert(copy_groups(check_rows(batch, rules), ["riga"]), f"{table}_gruppi", batch_id, merge_copy_groups)
+        groups = upsert(groups_of_one(check_rows(batch, rules)), f"{table}_gruppi", batch_id, merge_copy_groups)
         run = Cleaning.from_groups(groups, rules)
         replace(run.clean.select(*CLEAN_COLUMNS, "riga"), table)
         replace(run.audit(), f"{table}_pulizia")

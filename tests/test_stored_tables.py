@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from frames import rows_of
 from pyspark.sql import functions as F
@@ -43,6 +45,25 @@ def test_fill_values_of_no_rows_have_a_global_row(spark):
     assert [(r.reparto, r.stipendio_medio, r.stipendio_mancanti, r.globale) for r in rows] == [(None, None, 0, True)]
 
 
+def test_fill_values_read_each_row_once(spark):
+    # Made-up salaries and dates.
+    day = dt.datetime(2020, 1, 1)
+    records = [("IT", 10.0, day), ("IT", 20.5, day), ("IT", None, dt.datetime(2020, 1, 5)), ("HR", None, None), (None, 7.0, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(record):
+        read.add(1)
+        return record
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(records, 2).map(counted),
+                                 "reparto STRING, stipendio DOUBLE, data_assunzione TIMESTAMP_NTZ")
+    got = {(r.reparto, r.globale): (r.stipendio_medio, r.data_mediana, r.stipendio_mancanti, r.date_mancanti)
+           for r in fill_values(rows).collect()}
+    assert got == {("IT", False): (15.25, day, 1, 0), ("HR", False): (None, None, 1, 1), (None, False): (7.0, None, 0, 1),
+                   (None, True): (12.5, day, 2, 2)}
+    assert read.value == len(records)
+
+
 def test_large_files_are_read_in_splits_and_equal_names_stay_apart(spark, tmp_path):
     for folder, count in (("a", 3000), ("b", 2)):
         (tmp_path / folder).mkdir()
